@@ -54,3 +54,17 @@ def keyed_upsert(results: DataFrame) -> DataFrame:
     aggregation instead of a sequential loop.
     """
     return _pick(results, upsert_order_key())
+
+
+def keyed_upsert_rows(results: DataFrame) -> DataFrame:
+    """Winning row per stop with its frame order kept (for stored state)."""
+    cols = RESULT_FIELDS + ["received_at", "frame_id", "position"]
+    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), upsert_order_key())
+    return (results.where(F.col("stopId").isNotNull())
+            .groupBy("stopId").agg(winner.alias("w"))
+            .select(*[F.col(f"w.{c}").alias(c) for c in cols]))
+
+
+def stored_upsert_key():
+    """Ordering key of a stored upsert row (same order as ``upsert_order_key``)."""
+    return upsert_order_key()
