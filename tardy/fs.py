@@ -36,3 +36,14 @@ def versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
         if name.startswith(prefix) and name[len(prefix):].isdigit():
             out.append(int(name[len(prefix):]))
     return sorted(out)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote itself (recursive)."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
