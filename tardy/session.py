@@ -72,3 +72,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tardy`` importable in Python workers (once per Spark application).
+
+    Steps that run Python on executors (snapshot decoding) need the package
+    there.  It is zipped from the installed location and distributed with
+    ``addPyFile``, Spark's standard way to ship Python code.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped_to:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tardy-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tardy"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tardy")
+    sc.addPyFile(archive)
+    _shipped_to.add(sc.applicationId)

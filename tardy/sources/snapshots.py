@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.schemas import SNAPSHOT_FILE_SCHEMA
+from tardy.session import ship_package
 
 _EVENT = pa.struct([("delay", pa.int32()), ("time", pa.int64()), ("uncertainty", pa.int32())])
 _UPDATE = pa.struct([
@@ -176,6 +177,7 @@ def decode_entities(snapshots: DataFrame, with_updates: bool = True) -> DataFram
     views that only need counts and trip identity.  The columns
     ``modificationTime`` and ``feed_ts`` are added as timestamps.
     """
+    ship_package(snapshots.sparkSession)
     inp = snapshots.select(
         "path", "length",
         F.unix_micros(F.col("modificationTime")).alias("modified_us"), "content")
