@@ -27,7 +27,20 @@ def event_delay(event_json: Column, missing_default: int | None = 0) -> Column:
     * anything else (fraction, text, object,
       out of range)                           -> NULL
     """
-    raw = F.get_json_object(event_json, "$.delay")
+    return delay_from_text(event_json, delay_text(event_json), missing_default)
+
+
+def delay_text(event_json: Column) -> Column:
+    """Raw text of the event's ``delay`` member (NULL if absent or null)."""
+    return F.get_json_object(event_json, "$.delay")
+
+
+def delay_from_text(event_json: Column, raw: Column, missing_default: int | None = 0) -> Column:
+    """``event_delay`` given the raw delay text already extracted.
+
+    Keeping the extraction in its own column lets the planner evaluate it
+    once per event instead of once per branch.
+    """
     default = F.lit(missing_default).cast("int")
     return (F.when(event_json.isNull(), F.lit(None).cast("int"))
             .when(raw.isNull(), default)

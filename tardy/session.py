@@ -94,3 +94,22 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="tardy")
     sc.addPyFile(archive)
     _shipped_to.add(sc.applicationId)
+
+
+def spread_small_input(df, min_partitions: int | None = None):
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    A table stored as one unsplittable file (one Parquet row group) is
+    read by a single task, which leaves the CPU-heavy parsing that follows
+    on one core.  Such inputs are round-robined over the default
+    parallelism first.  Inputs that already have enough partitions -- any
+    large table -- are returned unchanged, so this never adds a shuffle at
+    scale.
+    """
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            return df.repartition(target)
+    except Exception:
+        pass
+    return df

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.functions.json_forms import parse_result_time
+from tardy.session import spread_small_input
 from tardy.schemas import CORRUPT, ENVELOPE_DDL, FRAMES_SCHEMA, RESULT_MESSAGE_DDL, STOP_DELAY_COLUMNS
 
 TEXT_FIELDS = STOP_DELAY_COLUMNS[:6]
 
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FRAMES_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(FRAMES_SCHEMA).parquet(path))
 
 
 def envelope_elements(frames: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.schemas import SNAPSHOT_FILE_SCHEMA
-from tardy.session import ship_package
+from tardy.session import ship_package, spread_small_input
 
 _EVENT = pa.struct([("delay", pa.int32()), ("time", pa.int64()), ("uncertainty", pa.int32())])
 _UPDATE = pa.struct([
@@ -65,7 +65,7 @@ OUTPUT_BATCH_ROWS = 2048
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
     """Snapshots stored as a table laid out like a binary-file scan."""
-    return spark.read.schema(SNAPSHOT_FILE_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(SNAPSHOT_FILE_SCHEMA).parquet(path))
 
 
 def read_snapshot_files(spark: SparkSession, folder: str, glob: str = "*.pb") -> DataFrame:

@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.functions.delays import event_delay, event_object
+from tardy.functions.delays import delay_from_text, delay_text, event_object
 from tardy.schemas import CORRUPT, UPDATE_LOG_SCHEMA, UPDATE_RECORD_DDL
+from tardy.session import spread_small_input
 
 LOG_COLUMNS = [f.name for f in UPDATE_LOG_SCHEMA.fields]
 
 
 def read_update_log(spark: SparkSession, path: str) -> DataFrame:
     """Scan the stored update log (Parquet) with its declared columns."""
-    return spark.read.schema(UPDATE_LOG_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(UPDATE_LOG_SCHEMA).parquet(path))
 
 
 def with_record(log: DataFrame) -> DataFrame:
@@ -31,8 +32,13 @@ def with_record(log: DataFrame) -> DataFrame:
     """
     rec = F.from_json(F.col("value"), UPDATE_RECORD_DDL,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return (log.withColumn("rec", rec)
-               .withColumn("is_record", F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull()))
+    # The parse is the costliest step of every job.  Producing it through a
+    # one-element explode keeps it to one evaluation per record: filters on a
+    # generated column stay above the generator, whereas a filter on a plain
+    # projection would be pushed below it with the parse copied into it.
+    parsed = log.select(*log.columns, F.explode(F.array(rec)).alias("rec"))
+    return parsed.withColumn(
+        "is_record", F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull())
 
 
 def is_record() -> Column:
@@ -59,9 +65,12 @@ def quarantined_records(log: DataFrame) -> DataFrame:
 
 def with_delays(records: DataFrame, missing_default: int | None = 0) -> DataFrame:
     """Add integer ``arrival_delay`` and ``departure_delay`` to typed records."""
-    return (records
-            .withColumn("arrival_delay", event_delay(F.col("arrival"), missing_default))
-            .withColumn("departure_delay", event_delay(F.col("departure"), missing_default)))
+    raw = records.select(*records.columns, delay_text(F.col("arrival")).alias("_arr_raw"),
+                         delay_text(F.col("departure")).alias("_dep_raw"))
+    return raw.select(
+        *records.columns,
+        delay_from_text(F.col("arrival"), F.col("_arr_raw"), missing_default).alias("arrival_delay"),
+        delay_from_text(F.col("departure"), F.col("_dep_raw"), missing_default).alias("departure_delay"))
 
 
 def stop_updates(log: DataFrame, missing_default: int | None = 0) -> DataFrame:
