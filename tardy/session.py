@@ -17,15 +17,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC event time, adaptive execution (runtime
 # partition coalescing and skew-join splitting), and Arrow batches small
-# enough for multi-megabyte snapshot rows.
+# enough for multi-megabyte snapshot rows.  Streaming state stays in the
+# default in-memory store: every stateful job here is bounded by its
+# watermark (a few open windows times the stops of the registry).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

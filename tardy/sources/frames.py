@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.functions.json_forms import parse_result_time
+from tardy.functions.parsing import with_parsed
 from tardy.session import spread_small_input
 from tardy.schemas import CORRUPT, ENVELOPE_DDL, FRAMES_SCHEMA, RESULT_MESSAGE_DDL, STOP_DELAY_COLUMNS
 
@@ -25,7 +26,7 @@ def read_frames(spark: SparkSession, path: str) -> DataFrame:
 def envelope_elements(frames: DataFrame) -> DataFrame:
     """One row per array element of every parsable frame, with position."""
     env = F.from_json(F.col("payload"), ENVELOPE_DDL)
-    return (frames.select("frame_id", "received_at", env.alias("env"))
+    return (with_parsed(frames.select("frame_id", "received_at", "payload"), env, "env")
             .select("frame_id", "received_at",
                     F.posexplode("env").alias("position", "element"))
             .where(F.col("element").isNotNull())
@@ -37,7 +38,7 @@ def envelope_elements(frames: DataFrame) -> DataFrame:
 def _parsed(elements: DataFrame) -> DataFrame:
     msg = F.from_json(F.col("message"), RESULT_MESSAGE_DDL,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return (elements.withColumn("m", msg)
+    return (with_parsed(elements, msg, "m")
             .withColumn("parsable", F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull()))
 
 
@@ -66,7 +67,7 @@ def parse_result_log(log: DataFrame, column: str = "value") -> DataFrame:
     """Typed stop-delay rows from result-log JSON records."""
     msg = F.from_json(F.col(column), RESULT_MESSAGE_DDL,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return (log.select(msg.alias("m"))
+    return (with_parsed(log.select(column), msg, "m")
             .where(F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull())
             .select(*[F.col(f"m.{c}").alias(c) for c in TEXT_FIELDS],
                     F.col("m.avg_departure_delay").alias("avg_departure_delay"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy.functions.parsing import with_parsed
 from tardy.functions.delays import delay_from_text, delay_text, event_object
 from tardy.schemas import CORRUPT, UPDATE_LOG_SCHEMA, UPDATE_RECORD_DDL
 from tardy.session import spread_small_input
@@ -32,11 +33,9 @@ def with_record(log: DataFrame) -> DataFrame:
     """
     rec = F.from_json(F.col("value"), UPDATE_RECORD_DDL,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    # The parse is the costliest step of every job.  Producing it through a
-    # one-element explode keeps it to one evaluation per record: filters on a
-    # generated column stay above the generator, whereas a filter on a plain
-    # projection would be pushed below it with the parse copied into it.
-    parsed = log.select(*log.columns, F.explode(F.array(rec)).alias("rec"))
+    # The parse is the costliest step of every job; keep it to one
+    # evaluation per record.
+    parsed = with_parsed(log, rec, "rec")
     return parsed.withColumn(
         "is_record", F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull())
 

@@ -26,12 +26,18 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table ``<tables_dir>/<table>.parquet`` (file or folder) as a stream."""
+    """A stored table ``<tables_dir>/<table>.parquet`` (file or folder) as a stream.
+
+    A table stored as a single file arrives as one micro-batch partition;
+    its rows are spread over the default parallelism so parsing uses every
+    core.  Folders of files are read as they are.
+    """
     path = f"{tables_dir.rstrip('/')}/{table}.parquet"
     if fs.is_dir(spark, path):
         return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
-    return file_stream(spark, tables_dir, schema, glob=f"{table}.parquet",
-                       max_files_per_trigger=max_files_per_trigger)
+    single = file_stream(spark, tables_dir, schema, glob=f"{table}.parquet",
+                         max_files_per_trigger=max_files_per_trigger)
+    return single.repartition(spark.sparkContext.defaultParallelism)
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
