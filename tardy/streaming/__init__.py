@@ -5,3 +5,10 @@ file sink or ``foreachBatch`` writers that overwrite the folder of their
 batch id, so a batch replayed after a crash replaces its own output instead
 of adding to it.
 """
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB statement of what continuous query ``name`` holds after one increment."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
