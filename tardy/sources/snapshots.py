@@ -80,55 +80,118 @@ def _opt(msg, field):
     return getattr(msg, field) if msg.HasField(field) else None
 
 
-def _enum(msg, field, enum):
-    from tardy.sources.feed_proto import enum_name
-    return enum_name(enum, getattr(msg, field)) if msg.HasField(field) else None
+_ENUM_NAMES: dict[str, dict[int, str]] = {}
 
 
-def _event(msg, field):
+def _enum(msg, field, enum):
     if not msg.HasField(field):
         return None
-    ev = getattr(msg, field)
-    return {"delay": _opt(ev, "delay"), "time": _opt(ev, "time"),
-            "uncertainty": _opt(ev, "uncertainty")}
-
+    names = _ENUM_NAMES.get(enum)
+    if names is None:
+        from tardy.sources.feed_proto import ENUMS
+        names = _ENUM_NAMES[enum] = {n: name for name, n in ENUMS[enum]}
+    return names.get(getattr(msg, field))
 
-def _update(u) -> dict:
-    return {"stop_sequence": _opt(u, "stop_sequence"), "stop_id": _opt(u, "stop_id"),
-            "arrival": _event(u, "arrival"), "departure": _event(u, "departure"),
-            "schedule_relationship": _enum(u, "schedule_relationship", "StopScheduleRelationship")}
 
+class _Columns:
+    """Column buffers for one Arrow batch of decoded entity rows.
 
-def _trip(t) -> dict:
-    return {"trip_id": _opt(t, "trip_id"), "route_id": _opt(t, "route_id"),
-            "direction_id": _opt(t, "direction_id"), "start_time": _opt(t, "start_time"),
-            "start_date": _opt(t, "start_date"),
-            "schedule_relationship": _enum(t, "schedule_relationship", "TripScheduleRelationship")}
-
+    Values are appended column by column and turned into Arrow arrays at
+    the end, which is far cheaper than converting nested Python dicts.
+    """
 
-def _entity_rows(base: dict, feed, with_updates: bool) -> Iterator[dict]:
-    for i, ent in enumerate(feed.entity):
-        row = dict(base, entity_index=i, entity_id=_opt(ent, "id"),
-                   is_deleted=_opt(ent, "is_deleted"),
-                   has_trip_update=ent.HasField("trip_update"),
-                   has_vehicle=ent.HasField("vehicle"), has_alert=ent.HasField("alert"))
-        if ent.HasField("trip_update"):
-            tu = ent.trip_update
-            row.update(
-                trip=_trip(tu.trip) if tu.HasField("trip") else None,
-                trip_vehicle=({"id": _opt(tu.vehicle, "id"), "label": _opt(tu.vehicle, "label"),
-                               "license_plate": _opt(tu.vehicle, "license_plate")}
-                              if tu.HasField("vehicle") else None),
-                trip_timestamp=_opt(tu, "timestamp"), trip_delay=_opt(tu, "delay"),
-                n_stop_updates=len(tu.stop_time_update),
-                stop_time_update=[_update(u) for u in tu.stop_time_update] if with_updates else None)
-        yield row
-
-
-def _decode_one(path, length, modified_us, content, with_updates: bool) -> Iterator[dict]:
+    SCALARS = ["path", "length", "modified_us", "decodable", "feed_version", "incrementality",
+               "feed_timestamp", "n_entities", "bad_content", "entity_index", "entity_id",
+               "is_deleted", "has_trip_update", "has_vehicle", "has_alert", "trip_timestamp",
+               "trip_delay", "n_stop_updates"]
+    TRIP = ["trip_id", "route_id", "direction_id", "start_time", "start_date",
+            "schedule_relationship"]
+    VEHICLE = ["id", "label", "license_plate"]
+    EVENT = ["delay", "time", "uncertainty"]
+
+    def __init__(self):
+        self.rows = 0
+        self.col = {c: [] for c in self.SCALARS}
+        self.trip = {c: [] for c in self.TRIP}
+        self.trip_valid: list[bool] = []
+        self.vehicle = {c: [] for c in self.VEHICLE}
+        self.vehicle_valid: list[bool] = []
+        self.offsets = [0]
+        self.updates_valid: list[bool] = []
+        self.u = {c: [] for c in ("stop_sequence", "stop_id", "schedule_relationship")}
+        self.ev = {side: ({c: [] for c in self.EVENT}, []) for side in ("arrival", "departure")}
+
+    def add(self, base: dict, trip_update=None, with_updates: bool = True) -> None:
+        self.rows += 1
+        for c in self.SCALARS:
+            self.col[c].append(base.get(c))
+        tu = trip_update
+        has_trip = tu is not None and tu.HasField("trip")
+        self.trip_valid.append(has_trip)
+        t = tu.trip if has_trip else None
+        for c in self.TRIP:
+            if c == "schedule_relationship":
+                self.trip[c].append(_enum(t, c, "TripScheduleRelationship") if has_trip else None)
+            else:
+                self.trip[c].append(_opt(t, c) if has_trip else None)
+        has_vehicle = tu is not None and tu.HasField("vehicle")
+        self.vehicle_valid.append(has_vehicle)
+        for c in self.VEHICLE:
+            self.vehicle[c].append(_opt(tu.vehicle, c) if has_vehicle else None)
+        if tu is None or not with_updates:
+            self.updates_valid.append(False)
+            self.offsets.append(self.offsets[-1])
+            return
+        self.updates_valid.append(True)
+        seq, sid, rel = self.u["stop_sequence"], self.u["stop_id"], self.u["schedule_relationship"]
+        for u in tu.stop_time_update:
+            seq.append(u.stop_sequence if u.HasField("stop_sequence") else None)
+            sid.append(u.stop_id if u.HasField("stop_id") else None)
+            rel.append(_enum(u, "schedule_relationship", "StopScheduleRelationship"))
+            for side in ("arrival", "departure"):
+                values, valid = self.ev[side]
+                if u.HasField(side):
+                    e = getattr(u, side)
+                    valid.append(True)
+                    values["delay"].append(e.delay if e.HasField("delay") else None)
+                    values["time"].append(e.time if e.HasField("time") else None)
+                    values["uncertainty"].append(e.uncertainty if e.HasField("uncertainty") else None)
+                else:
+                    valid.append(False)
+                    for c in self.EVENT:
+                        values[c].append(None)
+        self.offsets.append(len(seq))
+
+    @staticmethod
+    def _struct(children: dict, struct_type: pa.StructType, valid: list[bool]) -> pa.StructArray:
+        arrays = [pa.array(children[f.name], type=f.type) for f in struct_type]
+        mask = pa.array([not v for v in valid], type=pa.bool_())
+        return pa.StructArray.from_arrays(arrays, fields=list(struct_type), mask=mask)
+
+    def batch(self) -> pa.RecordBatch:
+        arrays = {}
+        for field in ARROW_SCHEMA:
+            if field.name in self.col:
+                arrays[field.name] = pa.array(self.col[field.name], type=field.type)
+        arrays["trip"] = self._struct(self.trip, _TRIP, self.trip_valid)
+        arrays["trip_vehicle"] = self._struct(self.vehicle, _VEHICLE, self.vehicle_valid)
+        events = {side: self._struct(values, _EVENT, valid) for side, (values, valid) in self.ev.items()}
+        updates = pa.StructArray.from_arrays(
+            [pa.array(self.u["stop_sequence"], type=pa.int64()), pa.array(self.u["stop_id"], type=pa.string()),
+             events["arrival"], events["departure"],
+             pa.array(self.u["schedule_relationship"], type=pa.string())],
+            fields=list(_UPDATE))
+        offsets = pa.array(self.offsets, type=pa.int32())
+        lists = pa.ListArray.from_arrays(offsets, updates,
+                                         mask=pa.array([not v for v in self.updates_valid]))
+        arrays["stop_time_update"] = lists
+        return pa.RecordBatch.from_arrays([arrays[f.name] for f in ARROW_SCHEMA], schema=ARROW_SCHEMA)
+
+
+def _decode_into(cols: _Columns, path, length, modified_us, content, with_updates: bool) -> None:
     from google.protobuf.message import DecodeError
 
-    from tardy.sources.feed_proto import enum_name, message_classes
+    from tardy.sources.feed_proto import message_classes
 
     feed = message_classes()["FeedMessage"]()
     try:
@@ -138,35 +201,45 @@ def _decode_one(path, length, modified_us, content, with_updates: bool) -> Itera
         ok = False
     base = {"path": path, "length": length, "modified_us": modified_us, "decodable": ok}
     if not ok:
-        yield dict(base, bad_content=content)
+        base["bad_content"] = content
+        cols.add(base)
         return
     h = feed.header
     base.update(feed_version=_opt(h, "gtfs_realtime_version"),
-                incrementality=(enum_name("Incrementality", h.incrementality)
-                                if h.HasField("incrementality") else None),
+                incrementality=_enum(h, "incrementality", "Incrementality"),
                 feed_timestamp=_opt(h, "timestamp"), n_entities=len(feed.entity))
     if base["feed_timestamp"] is None:
         base["bad_content"] = content
     if not feed.entity:
-        yield base
+        cols.add(base)
         return
-    yield from _entity_rows(base, feed, with_updates)
+    for i, ent in enumerate(feed.entity):
+        row = dict(base, entity_index=i, entity_id=_opt(ent, "id"),
+                   is_deleted=_opt(ent, "is_deleted"),
+                   has_trip_update=ent.HasField("trip_update"),
+                   has_vehicle=ent.HasField("vehicle"), has_alert=ent.HasField("alert"))
+        if ent.HasField("trip_update"):
+            tu = ent.trip_update
+            row.update(trip_timestamp=_opt(tu, "timestamp"), trip_delay=_opt(tu, "delay"),
+                       n_stop_updates=len(tu.stop_time_update))
+            cols.add(row, tu, with_updates)
+        else:
+            cols.add(row)
 
 
 def _decoder(with_updates: bool):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[dict] = []
+        cols = _Columns()
         for batch in batches:
-            cols = batch.to_pydict()
+            data = batch.to_pydict()
             for path, length, modified_us, content in zip(
-                    cols["path"], cols["length"], cols["modified_us"], cols["content"]):
-                for row in _decode_one(path, length, modified_us, content, with_updates):
-                    out.append(row)
-                    if len(out) >= OUTPUT_BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(out, schema=ARROW_SCHEMA)
-                        out = []
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=ARROW_SCHEMA)
+                    data["path"], data["length"], data["modified_us"], data["content"]):
+                _decode_into(cols, path, length, modified_us, content, with_updates)
+                if cols.rows >= OUTPUT_BATCH_ROWS:
+                    yield cols.batch()
+                    cols = _Columns()
+        if cols.rows:
+            yield cols.batch()
     return decode
 
 
