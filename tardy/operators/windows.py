@@ -34,6 +34,11 @@ def window_means(updates: DataFrame, window: str = DEFAULT_WINDOW, truncate: boo
                    F.sum("arrival_delay").alias("_sum_arr"),
                    F.count("arrival_delay").alias("_n_arr"),
                    F.count(F.lit(1)).alias("update_count")))
+    return finish_means(groups, truncate, key)
+
+
+def finish_means(groups: DataFrame, truncate: bool = True, key: str = "stopId") -> DataFrame:
+    """Means from grouped sums and counts (columns ``_sum_*``, ``_n_*``, ``window``)."""
     return groups.select(
         F.col(key),
         F.col("window.start").alias("window_start"),

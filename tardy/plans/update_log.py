@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tardy import sinks
 from tardy.operators import quality, sketches
 from tardy.operators.enrich import join_registry, stop_delay_rows
-from tardy.operators.windows import DEFAULT_WINDOW, window_means
+from tardy.functions.delays import event_object
+from tardy.operators.windows import DEFAULT_WINDOW, finish_means, window_means
 from tardy.session import new_run_dir
 from tardy.sources import registry as reg
 from tardy.sources import update_log as ul
@@ -38,23 +39,63 @@ def compute_stop_delays(log: DataFrame, raw_registry: DataFrame, window: str = D
     return stop_delay_rows(join_registry(means, raw_registry))
 
 
+def grouped_with_quarantine(log: DataFrame, window: str = DEFAULT_WINDOW,
+                            missing_default: int | None = 0) -> DataFrame:
+    """One pass over the log: delay sums per stop and window, plus bad records.
+
+    Records that are not JSON objects become groups of their own, keyed by
+    their partition, offset, event time and text (a NULL key for every valid
+    record).  Both outputs of the delay job then come from one parse of the
+    log, and the aggregation buffers stay fixed-width, so it remains a hash
+    aggregation combined map-side.
+    """
+    parsed = ul.with_record(log)
+    valid = F.col("is_record")
+    records = parsed.select(
+        "ts",
+        F.when(valid, F.col("rec.stopId")).alias("stopId"),
+        F.when(valid, event_object(F.col("rec.arrival"))).alias("arrival"),
+        F.when(valid, event_object(F.col("rec.departure"))).alias("departure"),
+        F.when(~valid, F.struct("topic_partition", "log_offset", "ts", "value")).alias("bad"))
+    updates = ul.with_delays(records, missing_default)
+    return (updates.groupBy("stopId", F.window("ts", window).alias("window"), "bad")
+            .agg(F.sum("departure_delay").alias("_sum_dep"),
+                 F.count("departure_delay").alias("_n_dep"),
+                 F.sum("arrival_delay").alias("_sum_arr"),
+                 F.count("arrival_delay").alias("_n_arr"),
+                 F.count(F.lit(1)).alias("update_count")))
+
+
+def means_from_groups(groups: DataFrame, truncate: bool = True) -> DataFrame:
+    """Window means of the valid groups of ``grouped_with_quarantine``."""
+    return finish_means(groups.where(F.col("bad").isNull()), truncate)
+
+
+def quarantine_from_groups(groups: DataFrame) -> DataFrame:
+    return groups.where(F.col("bad").isNotNull()).select("bad.*")
+
+
 def run_stop_delay_job(spark: SparkSession, log_path: str, registry_path: str, out_dir: str,
                        window: str = DEFAULT_WINDOW, truncate: bool = True,
                        missing_default: int | None = 0) -> dict[str, str]:
     """The batch stop-delay job.
 
-    Reads the update log and the registry (by position), sets aside records
-    that are not JSON objects in ``<out_dir>/quarantine``, writes the
-    stop-delay table to ``<out_dir>/stop_delays`` and appends every result
-    row as flat JSON to the result log ``<out_dir>/result_log``.
+    Reads the update log with its declared record schema and the registry
+    by position.  The log is parsed once: grouped sums and the records that
+    are not JSON objects are staged together in ``<out_dir>/groups``.  From
+    there the job writes the bad records to ``<out_dir>/quarantine``, the
+    stop-delay table to ``<out_dir>/stop_delays`` and every result row as
+    flat JSON to the result log ``<out_dir>/result_log``.
     """
     log = ul.read_update_log(spark, log_path)
     raw_registry = (reg.read_registry_csv(spark, registry_path)
                     if registry_path.endswith((".txt", ".csv"))
                     else reg.read_registry_table(spark, registry_path))
-    paths = {k: f"{out_dir}/{k}" for k in ("quarantine", "stop_delays", "result_log")}
-    sinks.write_table(ul.quarantined_records(log), paths["quarantine"])
-    result = compute_stop_delays(log, raw_registry, window, truncate, missing_default)
+    paths = {k: f"{out_dir}/{k}" for k in ("groups", "quarantine", "stop_delays", "result_log")}
+    sinks.write_table(grouped_with_quarantine(log, window, missing_default), paths["groups"])
+    groups = spark.read.parquet(paths["groups"])
+    sinks.write_table(quarantine_from_groups(groups), paths["quarantine"])
+    result = stop_delay_rows(join_registry(means_from_groups(groups, truncate), raw_registry))
     sinks.write_table(result, paths["stop_delays"])
     sinks.append_result_log(spark.read.parquet(paths["stop_delays"]), paths["result_log"])
     return paths
