@@ -257,11 +257,15 @@ def update_log_records(decoded: DataFrame) -> DataFrame:
                     ).select("path", "ts", stop_time_update_json().alias("value"))
 
 
-def log_payload(records: DataFrame) -> DataFrame:
-    """Log lines that carry their record time inside the payload as well."""
-    return records.select(F.to_json(F.struct("path", "ts", "value"),
-                                    {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'",
-                                     "timeZone": "UTC"}).alias("payload"), "ts")
+def log_payload():
+    """The record as one JSON payload that repeats its time.
+
+    A log or broker that keeps the record time only as metadata can lose it
+    on the way; the payload carries ``ts`` (ISO-8601, UTC), the snapshot
+    path and the update's JSON form together.
+    """
+    return F.to_json(F.struct("path", "ts", F.col("value").alias("update")),
+                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'", "timeZone": "UTC"})
 
 
 def run_ingest_job(spark: SparkSession, source: str, log_path: str, quarantine_path: str) -> None:
@@ -269,14 +273,17 @@ def run_ingest_job(spark: SparkSession, source: str, log_path: str, quarantine_p
 
     Decodes landed snapshots, writes unusable ones (with reason and bytes)
     to ``quarantine_path`` and appends one record per stop-time update to
-    the update log at ``log_path``: Parquet with the record time ``ts`` and
-    the JSON ``payload`` that repeats it.
+    the update log at ``log_path``: Parquet with the record time ``ts``, the
+    update's JSON ``value`` and a ``payload`` that repeats the time.  Each source's records go to a folder of
+    their own, so re-running the ingest of a source replaces its records.
     """
     snaps = _snapshots(spark, source)
-    sinks.write_table(quarantined_snapshots(snap.decode_entities(snaps, with_updates=False)),
-                      quarantine_path, mode="append")
+    key = sinks.run_key(source)
+    sinks.append_table(quarantined_snapshots(snap.decode_entities(snaps, with_updates=False)),
+                       quarantine_path, key)
     records = update_log_records(snap.decode_entities(snaps))
-    sinks.write_table(records.select("path", "ts", "value"), log_path, mode="append")
+    sinks.append_table(records.select("path", "ts", "value", log_payload().alias("payload")),
+                       log_path, key)
 
 
 def read_ingested_log(spark: SparkSession, log_path: str) -> DataFrame:

@@ -97,7 +97,8 @@ def run_stop_delay_job(spark: SparkSession, log_path: str, registry_path: str, o
     sinks.write_table(quarantine_from_groups(groups), paths["quarantine"])
     result = stop_delay_rows(join_registry(means_from_groups(groups, truncate), raw_registry))
     sinks.write_table(result, paths["stop_delays"])
-    sinks.append_result_log(spark.read.parquet(paths["stop_delays"]), paths["result_log"])
+    sinks.append_result_log(spark.read.parquet(paths["stop_delays"]), paths["result_log"],
+                            sinks.run_key(log_path, registry_path, window, truncate, missing_default))
     return paths
 
 

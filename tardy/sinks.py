@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,31 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def append_result_log(stop_delays: DataFrame, path: str) -> None:
-    """Append stop-delay rows to the result log, one flat JSON record per line."""
-    stop_delays.select(stop_delay_json().alias("value")).write.mode("append").text(path)
+def run_key(*parts: object) -> str:
+    """Stable folder name for the output of one job run over given inputs."""
+    digest = hashlib.sha1("\x1f".join(map(str, parts)).encode()).hexdigest()[:16]
+    return f"run={digest}"
+
+
+def append_result_log(stop_delays: DataFrame, path: str, key: str) -> None:
+    """Append stop-delay rows to the result log, one flat JSON record per line.
+
+    The records of one job run go to ``<path>/<key>`` with overwrite, so a
+    job re-run after a failure replaces its own records instead of adding
+    them twice; other runs' records stay.
+    """
+    stop_delays.select(stop_delay_json().alias("value")).write.mode("overwrite").text(
+        f"{path}/{key}")
 
 
 def read_result_log(spark: SparkSession, path: str) -> DataFrame:
     """Result-log records as a single ``value`` column of JSON text."""
-    return spark.read.text(path)
+    return spark.read.text(path).select("value")
+
+
+def append_table(df: DataFrame, path: str, key: str) -> None:
+    """Idempotent append of one job run's rows to a Parquet table."""
+    df.write.mode("overwrite").parquet(f"{path}/{key}")
 
 
 def write_binary_files(df: DataFrame, folder: str, name_col: str = "path",

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tardy.plans.feed import quarantined_snapshots, update_log_records
+from tardy.plans.feed import log_payload, quarantined_snapshots, update_log_records
 from tardy.schemas import SNAPSHOT_FILE_SCHEMA
 from tardy.session import new_run_dir
 from tardy.sources import snapshots as snap
@@ -36,8 +36,8 @@ def ingest_writer(log_path: str, quarantine_path: str):
         try:
             (quarantined_snapshots(decoded).write.mode("overwrite")
              .parquet(f"{quarantine_path}/batch_id={batch_id}"))
-            (update_log_records(decoded).write.mode("overwrite")
-             .parquet(f"{log_path}/batch_id={batch_id}"))
+            (update_log_records(decoded).withColumn("payload", log_payload())
+             .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}"))
         finally:
             decoded.unpersist()
     return process
