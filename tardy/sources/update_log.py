@@ -25,14 +25,17 @@ def read_update_log(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(spark.read.schema(UPDATE_LOG_SCHEMA).parquet(path))
 
 
-def with_record(log: DataFrame) -> DataFrame:
+def with_record(log: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Add the parsed record as struct column ``rec`` and a validity flag.
 
     ``is_record`` is true when ``value`` parses as one JSON object.  Arrays,
-    scalars, empty text and truncated JSON are not records.
+    scalars, empty text and truncated JSON are not records; they are set
+    aside by the jobs.  ``mode="FAILFAST"`` makes the first such record
+    fail the job instead.
     """
-    rec = F.from_json(F.col("value"), UPDATE_RECORD_DDL,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    options = ({"mode": "FAILFAST"} if mode.upper() == "FAILFAST"
+               else {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    rec = F.from_json(F.col("value"), UPDATE_RECORD_DDL, options)
     # The parse is the costliest step of every job; keep it to one
     # evaluation per record.
     parsed = with_parsed(log, rec, "rec")
