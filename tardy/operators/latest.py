@@ -15,11 +15,18 @@ from tardy.schemas import STOP_DELAY_COLUMNS
 RESULT_FIELDS = STOP_DELAY_COLUMNS
 
 
-def _pick(results: DataFrame, order_key, key: str = "stopId") -> DataFrame:
-    winner = F.max_by(F.struct(*[F.col(c) for c in RESULT_FIELDS]), order_key)
+def pick_per_stop(results: DataFrame, order_key, extra: list[str] | tuple = (),
+                  key: str = "stopId") -> DataFrame:
+    """Per non-null ``key``, the row with the greatest ``order_key``.
+
+    Returns the result fields plus the ``extra`` columns (e.g. the ordering
+    columns, kept when the output is stored state that later merges need).
+    """
+    cols = RESULT_FIELDS + [c for c in extra if c not in RESULT_FIELDS]
+    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), order_key)
     return (results.where(F.col(key).isNotNull())
             .groupBy(key).agg(winner.alias("w"))
-            .select(*[F.col(f"w.{c}").alias(c) for c in RESULT_FIELDS]))
+            .select(*[F.col(f"w.{c}").alias(c) for c in cols]))
 
 
 def latest_order_key():
@@ -37,7 +44,11 @@ def latest_per_stop(results: DataFrame) -> DataFrame:
 
     ``results`` are unpacked frame rows (with frame_id, position, offset).
     """
-    return _pick(results, latest_order_key())
+    return pick_per_stop(results, latest_order_key())
+
+
+LATEST_ORDER_COLUMNS = ["offset", "frame_id", "position"]
+UPSERT_ORDER_COLUMNS = ["received_at", "frame_id", "position"]
 
 
 def upsert_order_key():
@@ -53,18 +64,4 @@ def keyed_upsert(results: DataFrame) -> DataFrame:
     that lists it.  That is a per-stop maximum, so it is computed in one
     aggregation instead of a sequential loop.
     """
-    return _pick(results, upsert_order_key())
-
-
-def keyed_upsert_rows(results: DataFrame) -> DataFrame:
-    """Winning row per stop with its frame order kept (for stored state)."""
-    cols = RESULT_FIELDS + ["received_at", "frame_id", "position"]
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), upsert_order_key())
-    return (results.where(F.col("stopId").isNotNull())
-            .groupBy("stopId").agg(winner.alias("w"))
-            .select(*[F.col(f"w.{c}").alias(c) for c in cols]))
-
-
-def stored_upsert_key():
-    """Ordering key of a stored upsert row (same order as ``upsert_order_key``)."""
-    return upsert_order_key()
+    return pick_per_stop(results, upsert_order_key())

@@ -113,9 +113,6 @@ def stop_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels_report(_latest(spark, tables_dir))
 
 
-UPSERT_ORDER = ["received_at", "frame_id", "position"]
-
-
 def run_keyed_upsert_job(spark: SparkSession, frames_path: str, state_dir: str) -> str:
     """Merge all frames into the stored per-stop state; returns the new version.
 
@@ -124,11 +121,11 @@ def run_keyed_upsert_job(spark: SparkSession, frames_path: str, state_dir: str)
     one it reads.
     """
     rows = fr.unpack_frames(fr.read_frames(spark, frames_path)).where(F.col("stopId").isNotNull())
-    increment = latest.keyed_upsert_rows(rows)
+    increment = latest.pick_per_stop(rows, latest.upsert_order_key(), latest.UPSERT_ORDER_COLUMNS)
     versions = fs.versions(spark, state_dir)
     if versions:
         state = spark.read.parquet(f"{state_dir}/v={versions[-1]}")
-        increment = history.merge_latest(state, increment, latest.stored_upsert_key())
+        increment = history.merge_latest(state, increment, latest.upsert_order_key())
     target = f"{state_dir}/v={versions[-1] + 1 if versions else 0}"
     sinks.write_table(increment, target)
     return target

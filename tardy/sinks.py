@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tardy.functions.json_forms import stop_delay_json
 
@@ -44,9 +43,3 @@ def read_result_log(spark: SparkSession, path: str) -> DataFrame:
 def append_table(df: DataFrame, path: str, key: str) -> None:
     """Idempotent append of one job run's rows to a Parquet table."""
     df.write.mode("overwrite").parquet(f"{path}/{key}")
-
-
-def write_binary_files(df: DataFrame, folder: str, name_col: str = "path",
-                       content_col: str = "content") -> None:
-    """Keep quarantined snapshot bytes beside their metadata as Parquet."""
-    df.select(F.col(name_col), F.col(content_col)).write.mode("append").parquet(folder)

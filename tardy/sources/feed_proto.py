@@ -135,11 +135,3 @@ def message_classes() -> dict[str, type]:
     pool.Add(file_descriptor())
     return {name: message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{PACKAGE}.{name}"))
             for name in MESSAGES}
-
-
-def enum_name(enum: str, number: int) -> str | None:
-    """Specification name of an enum value (NULL for numbers it does not define)."""
-    for value_name, n in ENUMS[enum]:
-        if n == number:
-            return value_name
-    return None

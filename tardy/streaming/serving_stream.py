@@ -31,15 +31,6 @@ from tardy.streaming.common import VersionedTable, run_until_done, table_stream,
 from tardy.tables import FRAMES
 
 ALL_OUTPUTS = frozenset({"latest", "upsert", "reports", "history"})
-LATEST_ORDER = ["offset", "frame_id", "position"]
-UPSERT_ORDER = ["received_at", "frame_id", "position"]
-
-
-def _winners(results: DataFrame, order_key, extra: list[str]) -> DataFrame:
-    cols = STOP_DELAY_COLUMNS + extra
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), order_key)
-    return (results.groupBy("stopId").agg(winner.alias("w"))
-            .select(*[F.col(f"w.{c}").alias(c) for c in cols]))
 
 
 class ServingState:
@@ -76,10 +67,12 @@ class ServingState:
                    .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             if "latest" in self.outputs:
-                self._fold(self.latest, _winners(results, lt.latest_order_key(), LATEST_ORDER + ["received_at"]),
+                self._fold(self.latest, lt.pick_per_stop(results, lt.latest_order_key(),
+                                                         lt.LATEST_ORDER_COLUMNS),
                            lt.latest_order_key(), batch_id)
             if "upsert" in self.outputs:
-                self._fold(self.upsert, _winners(results, lt.upsert_order_key(), UPSERT_ORDER + ["offset"]),
+                self._fold(self.upsert, lt.pick_per_stop(results, lt.upsert_order_key(),
+                                                         lt.UPSERT_ORDER_COLUMNS),
                            lt.upsert_order_key(), batch_id)
             if "reports" in self.outputs:
                 current = self.spark.read.parquet(self.latest.path(batch_id)).select(*STOP_DELAY_COLUMNS)
