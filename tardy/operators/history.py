@@ -54,3 +54,17 @@ def changes_between_windows(per_window: DataFrame, key: str = "stopId") -> DataF
             .withColumn("delay_change", F.col("avg_arrival_delay") - F.col("prev_avg_arrival_delay"))
             .withColumn("seconds_since_prev",
                         F.unix_timestamp("window_start") - F.unix_timestamp("prev_window_start")))
+
+
+def rolling_trend(per_window: DataFrame, n_windows: int, key: str = "stopId") -> DataFrame:
+    """Rolling mean of ``avg_arrival_delay`` over a key's last ``n_windows`` rows.
+
+    The frame counts delivered windows (rows), not clock time, so gaps in
+    delivery do not empty it.  NULL delays are skipped by the mean.
+    """
+    w = (Window.partitionBy(key).orderBy("window_start")
+         .rowsBetween(-(n_windows - 1), Window.currentRow))
+    return (per_window
+            .withColumn("rolling_mean_arrival_delay", F.avg("avg_arrival_delay").over(w))
+            .withColumn("rolling_windows", F.count(F.lit(1)).over(w))
+            .withColumn("trend", F.col("avg_arrival_delay") - F.col("rolling_mean_arrival_delay")))

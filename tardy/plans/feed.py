@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tardy import sinks
 from tardy.functions.json_forms import stop_time_update_json
+from tardy.functions.labels import delay_in_words
+from tardy.operators import ranking
 from tardy.operators.enrich import join_registry, stop_delay_rows
 from tardy.operators.windows import DEFAULT_WINDOW, window_means
 from tardy.session import new_run_dir
@@ -217,6 +219,27 @@ def route_window_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .cast("double").alias("avg_arrival_delay"))
 
 
+ROUTE_BOARD_SIZE = 10
+
+
+def route_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten routes with the greatest mean arrival delay in their latest window.
+
+    Per route, the latest 30 s window with any arrival delay counts; routes
+    rank by that window's truncated mean, ties by route id.
+    """
+    per_window = route_window_delays(spark, tables_dir).where(
+        F.col("route_id").isNotNull() & F.col("avg_arrival_delay").isNotNull())
+    latest = (per_window.groupBy("route_id")
+              .agg(F.max_by(F.struct("window_start", "window_end", "n_updates", "avg_arrival_delay"),
+                            "window_start").alias("w"))
+              .select("route_id", "w.*"))
+    order = [F.col("avg_arrival_delay").desc(), F.col("route_id").asc()]
+    return ranking.top_k(latest, order, ROUTE_BOARD_SIZE).select(
+        "rank", "route_id", "window_start", "window_end", "n_updates", "avg_arrival_delay",
+        delay_in_words(F.col("avg_arrival_delay")).alias("delay_text"))
+
+
 def compute_snapshot_stop_delays(decoded: DataFrame, raw_registry: DataFrame,
                                  window: str = DEFAULT_WINDOW, truncate: bool = True) -> DataFrame:
     means = window_means(snapshot_updates_with_delays(decoded), window=window, truncate=truncate)

@@ -182,11 +182,27 @@ def stop_delay_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     Per stop and window the first-delivered result (smallest offset) counts;
     each row pairs it with the stop's previous delivered window.
     """
-    res = _results(spark, tables_dir).where(
-        F.col("stopId").isNotNull() & F.col("window_start").isNotNull())
+    return history.changes_between_windows(first_delivered_per_window(_results(spark, tables_dir)))
+
+
+TREND_WINDOWS = 10
+
+
+def first_delivered_per_window(results: DataFrame) -> DataFrame:
+    """Per stop and window, the first-delivered result (smallest offset)."""
+    res = results.where(F.col("stopId").isNotNull() & F.col("window_start").isNotNull())
     first = F.min_by(F.struct("window_end", "avg_arrival_delay"),
                      F.struct("offset", "frame_id", "position"))
-    per_window = (res.groupBy("stopId", "window_start").agg(first.alias("r"))
-                  .select("stopId", "window_start", F.col("r.window_end").alias("window_end"),
-                          F.col("r.avg_arrival_delay").alias("avg_arrival_delay")))
-    return history.changes_between_windows(per_window)
+    return (res.groupBy("stopId", "window_start").agg(first.alias("r"))
+            .select("stopId", "window_start", F.col("r.window_end").alias("window_end"),
+                    F.col("r.avg_arrival_delay").alias("avg_arrival_delay")))
+
+
+def stop_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling mean of each stop's delivered arrival delay over its last ten windows.
+
+    ``trend`` is the window's delay minus that rolling mean: positive when a
+    stop is getting later than its recent past, negative when recovering.
+    """
+    per_window = first_delivered_per_window(_results(spark, tables_dir))
+    return history.rolling_trend(per_window, TREND_WINDOWS)
