@@ -29,7 +29,7 @@ def ingest(spark, args) -> None:
         feed.run_ingest_job(spark, args.snapshots, args.log, args.quarantine)
         return
     stream = ingest_stream.landed_snapshot_stream(spark, args.snapshots,
-                                                  max_files_per_trigger=args.max_files)
+                                                  max_files_per_trigger=args.max_files or ingest_stream.DEFAULT_FILES_PER_TRIGGER)
     ingest_stream.start_ingest_stream(stream, args.log, args.quarantine, args.checkpoint,
                                       _trigger(args)).awaitTermination()
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardy.session import checkpoint_root
+
 # Relative standard deviation of the distinct-count sketch (2^14 registers);
 # small counts are counted almost exactly by its sparse/linear-count mode.
 DISTINCT_RSD = 0.01
@@ -41,11 +43,16 @@ def heavy_hitters(keys: DataFrame, key: str, support: float = 0.01) -> DataFrame
     """Keys holding at least ``support`` of all rows, with counts and share.
 
     Counting per key is a partial-then-final hash aggregation whose output is
-    bounded by the number of distinct keys; the total is one scalar.  The
-    counts are exact, which satisfies any approximate-frequency bound.
+    bounded by the number of distinct keys.  That small result is
+    checkpointed (reliable checkpoint in the session's checkpoint folder), so
+    the input is scanned and parsed once; the total is the sum of the
+    counts.  The counts are exact, which satisfies any approximate-frequency
+    bound.
     """
-    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("est_records"))
-    total = keys.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    checkpoint_root(keys.sparkSession)
+    counts = (keys.groupBy(key).agg(F.count(F.lit(1)).alias("est_records"))
+              .checkpoint(eager=True))
+    total = counts.agg(F.sum("est_records").alias("n")).first()["n"] or 0
     if not total:
         return counts.where(F.lit(False)).withColumn("share", F.lit(None).cast("double"))
     return (counts.where(F.col("est_records") >= F.lit(support * total))

@@ -23,8 +23,13 @@ from tardy.streaming.common import file_stream, run_until_done, table_stream, wi
 from tardy.tables import SNAPSHOTS
 
 
+# Snapshots per micro-batch by default (about 640 MB of full-size snapshots),
+# which bounds the decoded batch each micro-batch keeps while writing.
+DEFAULT_FILES_PER_TRIGGER = 256
+
+
 def landed_snapshot_stream(spark: SparkSession, landing_folder: str, glob: str = "*.pb",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Snapshot files below ``landing_folder`` as a stream, oldest first."""
     return file_stream(spark, landing_folder, SNAPSHOT_FILE_SCHEMA, glob=glob, fmt="binaryFile",
                        max_files_per_trigger=max_files_per_trigger)
