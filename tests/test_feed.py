@@ -6,7 +6,6 @@ import json
 import pytest
 
 from tardy.plans import feed as plans
-from tardy.sources import snapshots as snap
 
 from .wire import encode
 
