@@ -77,7 +77,9 @@ def stop_delays_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- other windowed roll-ups -----------------------------------------------
 
-def _append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_parquet_append(df: DataFrame, path: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table with Spark's exactly-once file sink."""
     writer = (df.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return with_trigger(writer, trigger).start()
@@ -97,7 +99,7 @@ def distinct_stream_frame(log_stream: DataFrame, lateness: str = DEFAULT_LATENES
 
 def _run_rollup(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     run = new_run_dir(spark, name)
-    q = _append_parquet(build(table_stream(spark, tables_dir, UPDATE_LOG, UPDATE_LOG_SCHEMA)),
+    q = start_parquet_append(build(table_stream(spark, tables_dir, UPDATE_LOG, UPDATE_LOG_SCHEMA)),
                         f"{run}/out", f"{run}/checkpoint", None)
     run_until_done(q)
     return spark.read.parquet(f"{run}/out")
@@ -123,7 +125,7 @@ def stream_distinct_stops_approx(spark: SparkSession, tables_dir: str) -> DataFr
 def start_quarantine_stream(log_stream: DataFrame, quarantine_path: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Append unparsable records to the quarantine table; no watermark applies."""
-    return _append_parquet(ul.quarantined_records(log_stream), quarantine_path, checkpoint, trigger)
+    return start_parquet_append(ul.quarantined_records(log_stream), quarantine_path, checkpoint, trigger)
 
 
 def stream_update_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_hourly_stream_emits_closed_hours(spark, tmp_path):
     src = tmp_path / "log"
     spark.createDataFrame(rows, UPDATE_LOG_SCHEMA).coalesce(1).write.parquet(str(src))
     stream = file_stream(spark, str(src), UPDATE_LOG_SCHEMA)
-    q = uls._append_parquet(uls.hourly_stream_frame(stream), str(tmp_path / "out"),
+    q = uls.start_parquet_append(uls.hourly_stream_frame(stream), str(tmp_path / "out"),
                             str(tmp_path / "ck"), None)
     run_until_done(q)
     got = sorted((r.hour_start, r.n_records, r.mean_arrival_delay, r.min_arrival_delay,

@@ -93,7 +93,7 @@ def test_watermark_sequence_and_late_records(spark, tmp_path):
     def stream():
         return file_stream(spark, str(src), UPDATE_LOG_SCHEMA, glob="inc-*.parquet",
                            max_files_per_trigger=1)
-    q = uls._append_parquet(uls.window_means_stream_frame(stream()), str(tmp_path / "means"),
+    q = uls.start_parquet_append(uls.window_means_stream_frame(stream()), str(tmp_path / "means"),
                             str(tmp_path / "ck1"), None)
     dropped = uls.rows_dropped_by_watermark(run_until_done(q))
     got = {(r.window_start, r.avg_arrival_delay, r.update_count)
