@@ -39,8 +39,12 @@ def with_record(log: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     # The parse is the costliest step of every job; keep it to one
     # evaluation per record.
     parsed = with_parsed(log, rec, "rec")
+    # The parser stops after the first complete object; text after it
+    # ("{...} trailing") would otherwise pass as a record.
+    ends_with_object = F.col("value").rlike(r"\}\s*$")
     return parsed.withColumn(
-        "is_record", F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull())
+        "is_record",
+        F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull() & ends_with_object)
 
 
 def is_record() -> Column:

@@ -35,6 +35,8 @@ LOG = [  # (seconds after T0, value)
     (0, '{"stopId":"Z","arrival":{"delay":999}}'),
     (0, '{"stopSequence":4,"arrival":{"delay":999}}'),
     (10, '{"stopId":"A","arrival":{"del'),
+    (10, '{"stopId":"A","arrival":{"delay":5}} trailing'),
+    (10, '[{"stopId":"A","arrival":{"delay":5}}]'),
 ]
 
 
@@ -69,7 +71,7 @@ def test_stop_delays(spark, tables):
              for r in update_log.window_means_exact(spark, tables).collect()}
     assert exact[("A", utc(0))] == 15.5 and exact[("B", utc(0))] == -3.5
     quarantined = [r.log_offset for r in update_log.update_quarantine(spark, tables).collect()]
-    assert quarantined == [11]
+    assert sorted(quarantined) == [11, 12, 13]
 
 
 def test_result_log_feeds_the_serving_views(spark, tables, tmp_path):
