@@ -53,7 +53,7 @@ def grouped_with_quarantine(log: DataFrame, window: str = DEFAULT_WINDOW,
     valid = F.col("is_record")
     records = parsed.select(
         "ts",
-        F.when(valid, F.col("rec.stopId")).alias("stopId"),
+        F.when(valid, ul.record_stop_id()).alias("stopId"),
         F.when(valid, event_object(F.col("rec.arrival"))).alias("arrival"),
         F.when(valid, event_object(F.col("rec.departure"))).alias("departure"),
         F.when(~valid, F.struct("topic_partition", "log_offset", "ts", "value")).alias("bad"))

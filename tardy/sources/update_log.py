@@ -51,6 +51,26 @@ def is_record() -> Column:
     return F.col("is_record")
 
 
+# Text a declared-string field takes when the JSON member is not a string:
+# numbers, booleans, objects and arrays.
+_NOT_TEXT_LIKE = r"^(-?[0-9]|true$|false$|\{|\[)"
+
+
+def record_stop_id() -> Column:
+    """``stopId`` of a parsed record when it is a JSON string, else NULL.
+
+    A field declared as text also receives numbers, booleans, objects and
+    arrays as text.  Only ids that look like one of those -- rare -- are
+    checked against the member's JSON type; all other rows pay one short
+    pattern match.
+    """
+    sid = F.col("rec.stopId")
+    member_type = F.expr("schema_of_variant(variant_get(try_parse_json(value), '$.stopId'))")
+    looks_untyped = sid.rlike(_NOT_TEXT_LIKE)
+    return F.when(looks_untyped & (F.coalesce(member_type, F.lit("STRING")) != "STRING"),
+                  F.lit(None).cast("string")).otherwise(sid)
+
+
 def update_records(log: DataFrame) -> DataFrame:
     """Typed records: partition, offset, event time, stop id and event JSON.
 
@@ -59,7 +79,7 @@ def update_records(log: DataFrame) -> DataFrame:
     """
     return (with_record(log).where(is_record())
             .select("topic_partition", "log_offset", "ts",
-                    F.col("rec.stopId").alias("stopId"),
+                    record_stop_id().alias("stopId"),
                     event_object(F.col("rec.arrival")).alias("arrival"),
                     event_object(F.col("rec.departure")).alias("departure")))
 

@@ -36,6 +36,8 @@ LOG = [  # (seconds after T0, value)
     (0, '{"stopSequence":4,"arrival":{"delay":999}}'),
     (10, '{"stopId":"A","arrival":{"del'),
     (10, '{"stopId":"A","arrival":{"delay":5}} trailing'),
+    (20, '{"stopId":12,"arrival":{"delay":7}}'),
+    (20, '{"stopId":"12","arrival":{"delay":9}}'),
     (10, '[{"stopId":"A","arrival":{"delay":5}}]'),
 ]
 
@@ -66,12 +68,14 @@ def test_stop_delays(spark, tables):
     counts = {(r.stopId, r.window_start): r.update_count
               for r in update_log.window_means_truncated(spark, tables).collect()}
     assert counts[("A", utc(0))] == 2 and counts[("D", utc(30))] == 3
-    assert counts[(None, utc(0))] == 1 and counts[("Z", utc(0))] == 1
+    assert counts[(None, utc(0))] == 2 and counts[("Z", utc(0))] == 1
     exact = {(r.stopId, r.window_start): r.avg_arrival_delay
              for r in update_log.window_means_exact(spark, tables).collect()}
     assert exact[("A", utc(0))] == 15.5 and exact[("B", utc(0))] == -3.5
     quarantined = [r.log_offset for r in update_log.update_quarantine(spark, tables).collect()]
-    assert sorted(quarantined) == [11, 12, 13]
+    assert sorted(quarantined) == [11, 12, 15]
+    ids = {r.log_offset: r.stopId for r in update_log.update_records(spark, tables).collect()}
+    assert ids[13] is None and ids[14] == "12" and ids[10] is None
 
 
 def test_result_log_feeds_the_serving_views(spark, tables, tmp_path):
