@@ -85,3 +85,24 @@ def test_delay_rule_on_random_events(spark, tmp_path):
     mismatches = [(events[i], got[i], python_delay(events[i])) for i in range(len(rows))
                   if got[i] != python_delay(events[i])]
     assert not mismatches, mismatches[:5]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+
+    def snapshot():
+        logs = sorted(r.value for r in update_log.stop_delays_json(spark, tables).collect())
+        from tardy.plans import serving
+        latest = sorted((r.stopId, r.window_start)
+                        for r in serving.latest_stops(spark, tables)
+                        .selectExpr("stopId", "cast(unix_micros(window_start) as string) as window_start")
+                        .collect())
+        return logs, latest
+
+    before = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
