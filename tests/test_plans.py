@@ -106,3 +106,27 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_results_do_not_depend_on_row_order_or_files(spark, data_root, tmp_path):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from tardy.plans import serving
+
+    from .compare import spark_rows
+
+    tables = f"{data_root}/odd"
+    shuffled = tmp_path / "shuffled"
+    shuffled.mkdir()
+    for name in ("stop_update_log", "delay_frames"):
+        (spark.read.parquet(f"{tables}/{name}.parquet").orderBy(F.rand(11)).repartition(5)
+         .write.parquet(str(shuffled / f"{name}.parquet")))
+    shutil.copy(f"{tables}/transit_stops.parquet", shuffled / "transit_stops.parquet")
+    assert spark_rows(update_log.stop_delays(spark, str(shuffled))) == spark_rows(
+        update_log.stop_delays(spark, tables))
+    assert spark_rows(serving.latest_stops(spark, str(shuffled))) == spark_rows(
+        serving.latest_stops(spark, tables))
+    assert spark_rows(serving.keyed_upsert(spark, str(shuffled))) == spark_rows(
+        serving.keyed_upsert(spark, tables))
