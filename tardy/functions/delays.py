@@ -30,22 +30,44 @@ def event_delay(event_json: Column, missing_default: int | None = 0) -> Column:
     return delay_from_text(event_json, delay_text(event_json), missing_default)
 
 
+# The raw token after a top-level "delay" key in compact JSON: a string
+# literal (with escapes) or everything up to the next comma or closing brace.
+_DELAY_TOKEN = r'"delay":("(?:[^"\\]|\\.)*"|[^,}]*)'
+
+
 def delay_text(event_json: Column) -> Column:
-    """Raw text of the event's ``delay`` member (NULL if absent or null)."""
-    return F.get_json_object(event_json, "$.delay")
+    """Raw JSON text of the event's top-level ``delay`` member.
+
+    ``event_json`` is the compact JSON text Spark produces for an object
+    field declared as text (no whitespace).  For objects without nested
+    objects -- every stop-time event -- one regular expression finds the
+    top-level member; a key inside a string cannot match because its quotes
+    are escaped there.  Objects with nested objects take the JSON-path
+    reader.  Returns '' when the key is absent, 'null' for JSON null and the
+    quoted literal for strings.
+    """
+    nested = F.locate("{", event_json, 2) > 0
+    path_value = F.get_json_object(event_json, "$.delay")
+    path_token = F.when(path_value.isNull(), F.lit("")).otherwise(
+        F.when(path_value.rlike(_INTEGER_TEXT), path_value).otherwise(F.lit("?")))
+    return F.when(nested, path_token).otherwise(F.regexp_extract(event_json, _DELAY_TOKEN, 1))
 
 
 def delay_from_text(event_json: Column, raw: Column, missing_default: int | None = 0) -> Column:
-    """``event_delay`` given the raw delay text already extracted.
+    """``event_delay`` given the raw delay token already extracted.
 
     Keeping the extraction in its own column lets the planner evaluate it
     once per event instead of once per branch.
     """
     default = F.lit(missing_default).cast("int")
+    # Unquoted tokens are compact JSON literals (no whitespace), so a checked
+    # cast accepts exactly the 32-bit integers and rejects fractions, other
+    # literals and arrays.  Quoted tokens must hold an integer as plain text.
+    quoted_int = F.regexp_extract(raw, r'^"(-?[0-9]+)"$', 1)
     return (F.when(event_json.isNull(), F.lit(None).cast("int"))
-            .when(raw.isNull(), default)
-            .when(raw.rlike(_INTEGER_TEXT), raw.try_cast("int"))
-            .otherwise(F.lit(None).cast("int")))
+            .when((raw == "") | (raw == "null"), default)
+            .when(raw.startswith('"'), F.nullif(quoted_int, F.lit("")).try_cast("int"))
+            .otherwise(raw.try_cast("int")))
 
 
 def truncated_mean(total: Column, count: Column) -> Column:

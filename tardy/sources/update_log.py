@@ -40,8 +40,10 @@ def with_record(log: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     # evaluation per record.
     parsed = with_parsed(log, rec, "rec")
     # The parser stops after the first complete object; text after it
-    # ("{...} trailing") would otherwise pass as a record.
-    ends_with_object = F.col("value").rlike(r"\}\s*$")
+    # ("{...} trailing") would otherwise pass as a record.  The last
+    # character is checked first; only text ending in whitespace is trimmed.
+    value = F.col("value")
+    ends_with_object = value.endswith("}") | F.rtrim(value, F.lit(" \n\r\t")).endswith("}")
     return parsed.withColumn(
         "is_record",
         F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull() & ends_with_object)
@@ -51,11 +53,6 @@ def is_record() -> Column:
     return F.col("is_record")
 
 
-# Text a declared-string field takes when the JSON member is not a string:
-# numbers, booleans, objects and arrays.
-_NOT_TEXT_LIKE = r"^(-?[0-9]|true$|false$|\{|\[)"
-
-
 def record_stop_id() -> Column:
     """``stopId`` of a parsed record when it is a JSON string, else NULL.
 
@@ -66,7 +63,11 @@ def record_stop_id() -> Column:
     """
     sid = F.col("rec.stopId")
     member_type = F.expr("schema_of_variant(variant_get(try_parse_json(value), '$.stopId'))")
-    looks_untyped = sid.rlike(_NOT_TEXT_LIKE)
+    # Text a declared-string field takes for numbers, booleans, objects and
+    # arrays; tested on the first character so most ids cost O(1).
+    first = F.substring(sid, 1, 1)
+    looks_untyped = (first.between("0", "9") | first.isin("-", "{", "[")
+                     | sid.isin("true", "false"))
     return F.when(looks_untyped & (F.coalesce(member_type, F.lit("STRING")) != "STRING"),
                   F.lit(None).cast("string")).otherwise(sid)
 

@@ -73,6 +73,10 @@ def test_delay_rule_on_random_events(spark, tmp_path):
             event = rng.choice([5, "text", [1], True])   # not an object
         elif kind < 0.25:
             event = {"time": str(rng.randint(0, 2**40))}
+        elif kind < 0.3:
+            # nested objects: a delay inside another member does not count
+            event = rng.choice([{"x": {"delay": 5}}, {"delay": {"delay": 5}}, {"x": {"a": 1}, "delay": 7},
+                                {"delay": "{", "time": "1"}, {"note": 'say "delay":5', "delay": -2}])
         else:
             event = {"delay": rng.choice(choices)(), "uncertainty": rng.randint(0, 60)}
         record = {"stopId": f"S{i % 17}"}
