@@ -44,6 +44,11 @@ def with_record(log: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     # character is checked first; only text ending in whitespace is trimmed.
     value = F.col("value")
     ends_with_object = value.endswith("}") | F.rtrim(value, F.lit(" \n\r\t")).endswith("}")
+    if mode.upper() == "FAILFAST":
+        # A filter on the check alone would be pushed below the parse and
+        # drop the record silently; fail instead.
+        ends_with_object = F.when(ends_with_object, F.lit(True)).otherwise(
+            F.raise_error(F.lit("malformed update record: text after the JSON object")))
     return parsed.withColumn(
         "is_record",
         F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull() & ends_with_object)
