@@ -290,3 +290,30 @@ def late_record_share(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("n_late"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "n_records", "n_late", (F.col("n_late") / F.col("n_records")).alias("late_share"))
+
+
+def utc_day(ts):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def stop_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stop and UTC day, the share of active 30 s windows in which it reported.
+
+    A window is active when the log has any record in it.  Stops whose
+    updates go missing show a low share.  Both counts come from the (stop,
+    window) groups of one aggregation, so a hot stop is combined map-side;
+    the per-day totals are one row per day.
+    """
+    recs = ul.update_records(_log(spark, tables_dir)).select(
+        "stopId", F.window("ts", DEFAULT_WINDOW).start.alias("window_start"))
+    per_window = recs.groupBy("stopId", "window_start").agg(F.count(F.lit(1)).alias("n"))
+    active = (per_window.select("window_start").distinct()
+              .groupBy(utc_day(F.col("window_start")).alias("day"))
+              .agg(F.count(F.lit(1)).alias("windows_active")))
+    reported = (per_window.where(F.col("stopId").isNotNull())
+                .groupBy("stopId", utc_day(F.col("window_start")).alias("day"))
+                .agg(F.count(F.lit(1)).alias("windows_reported")))
+    return (reported.join(active, "day")
+            .select("stopId", "day", "windows_reported", "windows_active",
+                    (F.col("windows_reported") / F.col("windows_active")).alias("reporting_share")))
