@@ -240,35 +240,38 @@ def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 LATENESS_SECONDS = 20
 
 
-def prior_max_event_time(log: DataFrame, blocks: int | None = None) -> DataFrame:
-    """Greatest ``ts`` among earlier records (by offset) of the same log partition.
+OFFSET_BLOCK = 1 << 20
+
+
+def with_prior_max_event_time(rows: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
+    """Add ``prior_max_ts``: the greatest ``ts`` among earlier records (lower
+    ``log_offset``) of the same ``topic_partition``.
 
     A log partition can hold a third of all records, so the prefix maximum is
-    not a window over the partition.  Records are range-partitioned on
-    (topic_partition, log_offset) into balanced blocks; each block takes the
-    prefix maximum of its own rows, and the maximum of all earlier blocks of
-    the same log partition -- one row per block, a small table -- is carried
-    in through a size-checked broadcast join.
+    not a window over the partition.  Offsets are cut into blocks of
+    ``block_size`` consecutive offsets; each block takes the prefix maximum of
+    its own rows (a window bounded by the block size), and the maximum of all
+    earlier blocks of the same log partition -- one row per block, a small
+    table -- is carried in through a size-checked broadcast join.  Blocks come
+    from the offsets themselves, so every branch of the plan agrees on them.
+    Other columns ride along.
     """
     from pyspark.sql import Window
 
     from tardy.operators.enrich import bounded_broadcast
 
-    n = blocks or max(log.sparkSession.sparkContext.defaultParallelism, 1) * 4
-    ranged = (log.select("topic_partition", "log_offset", "ts")
-              .repartitionByRange(n, "topic_partition", "log_offset")
-              .withColumn("block", F.spark_partition_id()))
-    earlier = (Window.partitionBy("block", "topic_partition").orderBy("log_offset")
+    blocked = rows.withColumn("_block", F.floor(F.col("log_offset") / F.lit(block_size)).cast("bigint"))
+    earlier = (Window.partitionBy("topic_partition", "_block").orderBy("log_offset")
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.withColumn("local_max", F.max("ts").over(earlier))
-    block_max = ranged.groupBy("block", "topic_partition").agg(F.max("ts").alias("block_max"))
-    before = (Window.partitionBy("topic_partition").orderBy("block")
+    local = blocked.withColumn("_local_max", F.max("ts").over(earlier))
+    block_max = blocked.groupBy("topic_partition", "_block").agg(F.max("ts").alias("_block_max"))
+    before = (Window.partitionBy("topic_partition").orderBy("_block")
               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = bounded_broadcast(block_max.withColumn("carry", F.max("block_max").over(before))
-                              .select("block", "topic_partition", "carry"))
-    return (local.join(carry, ["block", "topic_partition"], "left")
-            .select("topic_partition", "log_offset",
-                    F.greatest("local_max", "carry").alias("prior_max_ts")))
+    carry = bounded_broadcast(block_max.withColumn("_carry", F.max("_block_max").over(before))
+                              .select("topic_partition", "_block", "_carry"))
+    return (local.join(carry, ["topic_partition", "_block"], "left")
+            .withColumn("prior_max_ts", F.greatest("_local_max", "_carry"))
+            .drop("_block", "_local_max", "_carry"))
 
 
 def late_record_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,17 +280,17 @@ def late_record_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     A window counts as closed for a record when an earlier record of the same
     log partition (lower offset) already carried an event time at least 20 s
     past the window's end -- the point at which a 20 s watermark would drop
-    it.  Per window: records (JSON objects), late records and their share;
-    the figures show how much data a given lateness setting loses.
+    it.  Every record moves event time forward; only JSON-object records are
+    counted.  Per window: records, late records and their share, to show how
+    much data a given lateness setting loses.  One scan and one parse.
     """
-    log = _log(spark, tables_dir)
-    prior = prior_max_event_time(log)
-    recs = ul.update_records(log).select("topic_partition", "log_offset",
-                                         F.window("ts", DEFAULT_WINDOW).alias("w"))
-    joined = recs.join(prior, ["topic_partition", "log_offset"])
+    parsed = ul.with_record(_log(spark, tables_dir))
+    rows = parsed.select("topic_partition", "log_offset", "ts", "is_record",
+                         F.window("ts", DEFAULT_WINDOW).alias("w"))
+    flagged = with_prior_max_event_time(rows).where("is_record")
     late = F.col("w.end") <= F.col("prior_max_ts") - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-    g = joined.groupBy("w").agg(F.count(F.lit(1)).alias("n_records"),
-                                F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("n_late"))
+    g = flagged.groupBy("w").agg(F.count(F.lit(1)).alias("n_records"),
+                                 F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("n_late"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "n_records", "n_late", (F.col("n_late") / F.col("n_records")).alias("late_share"))
 

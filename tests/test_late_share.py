@@ -40,7 +40,7 @@ def test_late_share_brute_force(spark, data_root, folder):
 def test_prefix_max_with_many_blocks(spark, data_root):
     log = spark.read.parquet(f"{data_root}/sf0.001/stop_update_log.parquet")
     few = {(r.topic_partition, r.log_offset): r.prior_max_ts
-           for r in update_log.prior_max_event_time(log, blocks=1).collect()}
+           for r in update_log.with_prior_max_event_time(log, block_size=1 << 40).collect()}
     many = {(r.topic_partition, r.log_offset): r.prior_max_ts
-            for r in update_log.prior_max_event_time(log, blocks=37).collect()}
+            for r in update_log.with_prior_max_event_time(log, block_size=7).collect()}
     assert few == many
