@@ -319,3 +319,27 @@ def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_ingest_job(spark, table_path(tables_dir, SNAPSHOTS), f"{out}/update_log",
                    f"{out}/quarantine")
     return read_ingested_log(spark, f"{out}/update_log")
+
+
+def trip_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trip update: arrival delay at its first and last reported stop.
+
+    Among a trip update's stop-time updates that carry an arrival delay, the
+    first and last by position in the update; ``delay_growth`` is last minus
+    first, showing where delays build up along a route.  One hash
+    aggregation per (snapshot, entity); a trip has a bounded number of stops.
+    """
+    u = flat_updates(_decoded(spark, tables_dir)).where(F.col("arrival_delay").isNotNull())
+    pos = F.col("update_index")
+    g = (u.groupBy("path", "entity_index")
+         .agg(F.first("ts").alias("ts"), F.first("trip_id").alias("trip_id"),
+              F.first("route_id").alias("route_id"),
+              F.count(F.lit(1)).alias("n_with_arrival"),
+              F.min_by(F.struct("stop_id", "arrival_delay"), pos).alias("first"),
+              F.max_by(F.struct("stop_id", "arrival_delay"), pos).alias("last")))
+    return g.select("path", "entity_index", "ts", "trip_id", "route_id", "n_with_arrival",
+                    F.col("first.stop_id").alias("first_stop_id"),
+                    F.col("first.arrival_delay").alias("first_arrival_delay"),
+                    F.col("last.stop_id").alias("last_stop_id"),
+                    F.col("last.arrival_delay").alias("last_arrival_delay"),
+                    (F.col("last.arrival_delay") - F.col("first.arrival_delay")).alias("delay_growth"))

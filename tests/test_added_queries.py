@@ -41,3 +41,19 @@ def test_route_leaderboard_brute_force(spark, data_root, folder):
     got = [(r.rank, r.route_id, r.avg_arrival_delay)
            for r in feed.route_leaderboard(spark, tables).orderBy("rank").collect()]
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_trip_delay_profile_brute_force(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    upd = _pd(feed.stop_time_updates(spark, tables))
+    upd = upd[upd.arrival_delay.notna()].sort_values("update_index")
+    want = {}
+    for (path, ent), g in upd.groupby(["path", "entity_index"]):
+        first, last = g.iloc[0], g.iloc[-1]
+        want[(path, ent)] = (len(g), first.stop_id, int(first.arrival_delay), last.stop_id,
+                             int(last.arrival_delay), int(last.arrival_delay - first.arrival_delay))
+    got = {(r.path, r.entity_index): (r.n_with_arrival, r.first_stop_id, r.first_arrival_delay,
+                                      r.last_stop_id, r.last_arrival_delay, r.delay_growth)
+           for r in feed.trip_delay_profile(spark, tables).collect()}
+    assert got == want and len(got) > 0
