@@ -7,7 +7,8 @@
 
 Each command runs as a batch job by default; ``--stream`` runs it as a
 continuous job (``--interval`` between micro-batches), resuming from its
-checkpoint after a restart.
+checkpoint after a restart; ``--stream --once`` processes what has landed
+since the last run and stops.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from tardy.session import build_session
 
 
 def _trigger(args) -> dict:
-    return {"processingTime": args.interval} if args.stream else {"availableNow": True}
+    if args.stream and not args.once:
+        return {"processingTime": args.interval}
+    return {"availableNow": True}
 
 
 def ingest(spark, args) -> None:
@@ -65,6 +68,8 @@ def main(argv: list[str] | None = None) -> None:
     def common(p):
         p.add_argument("--stream", action="store_true", help="run continuously")
         p.add_argument("--interval", default="15 seconds", help="micro-batch interval")
+        p.add_argument("--once", action="store_true",
+                       help="with --stream: process everything that has landed, then stop")
         p.add_argument("--checkpoint", help="checkpoint folder (continuous runs)")
         p.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
 
