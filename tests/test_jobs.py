@@ -34,10 +34,10 @@ def test_command_line_batch_runs(spark, data_root, tmp_path):
               "--checkpoint", str(tmp_path / "ck")])
     assert any(p.name.startswith("v=") for p in (tmp_path / "serving" / "latest").iterdir())
 
-    log = tmp_path / "log"
-    log.mkdir()
-    shutil.copy(f"{tables}/stop_update_log.parquet", log / "part-0.parquet")
-    cli.main(["delays", "--log", str(log), "--registry", f"{tables}/transit_stops.parquet",
+    log_folder = tmp_path / "update_log_folder"
+    log_folder.mkdir()
+    shutil.copy(f"{tables}/stop_update_log.parquet", log_folder / "part-0.parquet")
+    cli.main(["delays", "--log", str(log_folder), "--registry", f"{tables}/transit_stops.parquet",
               "--out", str(tmp_path / "stream"), "--stream", "--once",
               "--checkpoint", str(tmp_path / "ck-delays")])
     assert spark.read.text(str(tmp_path / "stream" / "result_log")).count() > 0
