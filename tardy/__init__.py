@@ -16,6 +16,8 @@ Layout:
                 heat grid, sketches, data-quality checks)
     plans/      the named batch queries over a folder of tables
     streaming/  continuous versions of the jobs, with checkpoints
+    cli         ``python -m tardy.cli ingest|delays|serve`` (batch or --stream)
+    sources.kafka  record adapters for reading and publishing Kafka topics
 """
 
 __version__ = "0.1.0"
