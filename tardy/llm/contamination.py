@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.llm.repeats import covered
+from tardy.llm.staging import stage
 from tardy.session import ship_package
 from tardy.tables import table_path
 
@@ -193,6 +194,14 @@ def contamination_report(hits: DataFrame) -> DataFrame:
             .withColumn("contaminated", F.expr("n_hit > 0 AND 20 * n_hit >= n_words")))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` without those that ``contaminated`` marks; all others stay as they are."""
+    gone = stage(contamination_report(benchmark_hits(docs, items, window)).where("contaminated")
+                 .selectExpr("doc_id AS gone_id", "version AS gone_version").distinct(), "contaminated")
+    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64("text") == gone["gone_version"])
+    return docs.join(gone, same, "left_anti")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words hit by benchmark windows, items hit, and the verdict."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

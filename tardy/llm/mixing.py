@@ -109,6 +109,16 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, epochs: int = MAX_EPO
             .select("doc_id", "source", "version", "size", "source_size", "target", "taken"))
 
 
+def take_mix(docs: DataFrame, weights: tuple = WEIGHTS, epochs: int = MAX_EPOCHS) -> DataFrame:
+    """The documents of the mix, each with the number of ``copies`` to train on."""
+    taken = (mix_sources(docs, weights, epochs).where("taken > 0").dropDuplicates(["doc_id", "source", "version"])
+             .selectExpr("doc_id AS mix_id", "source AS mix_source", "version AS mix_version",
+                         "CAST(taken / size AS INT) AS copies"))
+    same = (docs["doc_id"].eqNullSafe(taken["mix_id"]) & docs["source"].eqNullSafe(taken["mix_source"])
+            & (F.xxhash64(docs["text"]) == taken["mix_version"]))
+    return docs.join(taken, same).select(*(docs[c] for c in docs.columns if c != "copies"), taken["copies"])
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix of all documents takes from each, with source sizes and targets."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

@@ -58,7 +58,8 @@ def _fingerprints(shingle: int):
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+                [batch.column("doc_id"), batch.column("version"), pa.array(prints.view(np.int64))],
+                ["doc_id", "version", "print"])
     return run
 
 
@@ -181,18 +182,20 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id`` of every document.
+    """``doc_id``, ``version``, ``print``, ``root`` and ``component_id`` of every document.
 
     Documents link where their fingerprints differ in ``max_bits`` bits or
-    fewer; ``component_id`` is the least ``doc_id`` that links lead to.  Texts
+    fewer; ``component_id`` is the least ``doc_id`` that links lead to, ``root``
+    the least fingerprint, and ``version`` a hash of the text.  Texts
     without words have fingerprint 0 and link like any other.  A text of fewer
     words than a shingle is one shingle.  Rows with a null ``doc_id`` take part
     but never name a component, unless it has no other row.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    prints = stage(docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle),
-                                                            "doc_id bigint, print bigint"), "prints")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    prints = stage(texts.mapInArrow(_fingerprints(shingle), "doc_id bigint, version bigint, print bigint"),
+                   "prints")
     distinct = stage(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-prints")
     levels = max(int(distinct.count() // LEAF_SIZE).bit_length(), 0)
     tree = VantageTree(levels, max_bits)
@@ -204,8 +207,21 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     grouped = (distinct.join(roots, distinct["print"] == roots["node"], "left")
                .withColumn("root", F.coalesce("root", "print")))
     names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(names, "root").select("print", "component_id")
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+    named = grouped.join(names, "root").select("print", "root", "component_id")
+    return prints.join(named, "print").select("doc_id", "version", "print", "root", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the least ``doc_id``.
+
+    Documents without an id come last; rows that repeat id and text count as one.
+    """
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("least")
+    kept = (near_duplicates(docs, shingle, max_bits).groupBy("root").agg(least)
+            .select(F.col("least.doc_id").alias("kept_id"), F.col("least.version").alias("kept_version")))
+    own = F.xxhash64("text")
+    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (own == kept["kept_version"]))
+            .dropDuplicates(["kept_id", "kept_version"]).select(*docs.columns))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
