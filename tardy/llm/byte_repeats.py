@@ -21,7 +21,7 @@ from tardy.session import ship_package
 from tardy.tables import table_path
 
 WINDOW_BYTES = 100
-SEED_BYTES = 36
+SEED_BYTES = 24
 SHALLOW_CHARS = 4  # of eight bytes each
 
 

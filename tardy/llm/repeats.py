@@ -12,8 +12,7 @@ share one.  The search runs in three steps:
 3. There a sorter given by the caller decides which windows repeat.
 
 Texts are shuffled once, by document; both joins with them share that
-exchange.  A seed that occurs more than ``HOT_SEED`` times is dealt over
-several tasks by the content of its runs; see ``repeated_spans``.
+exchange.
 """
 
 from __future__ import annotations
@@ -25,9 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardy.llm.staging import stage
 from tardy.llm.arrays import Rolling, buffer_of, sliding_min, text_blocks, whole_groups, word_spans
 
 NO_ID = -(1 << 63)
+# Seeds only pick candidates; fewer bits make for smaller shuffles.
+SEED_BITS = 48
 GRAMS = Rolling(11)
 WORDS = Rolling(12)
 
@@ -35,12 +37,19 @@ WORDS = Rolling(12)
 def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc``, ``version``, ``text`` of every row.
 
-    ``version`` is a hash of the text: rows with one id and different texts
-    count as different documents, rows that repeat both count as one.
+    ``version`` is 0 where an id has one row, else a hash of the text: rows with
+    one id and different texts count as different documents, rows that repeat
+    both count as one.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    return docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"),
-                       F.xxhash64(text).alias("version"), text.alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), text.alias("text"))
+    repeated = stage(texts.groupBy("doc").count().where("count > 1").select(F.col("doc").alias("again")),
+                     "repeated-ids")
+    if repeated.isEmpty():
+        return texts.select("doc", F.lit(0).cast("long").alias("version"), "text")
+    version = F.when(F.col("again").isNull(), F.lit(0)).otherwise(F.xxhash64("text"))
+    return (texts.join(repeated, texts["doc"] == repeated["again"], "left")
+            .select("doc", version.cast("long").alias("version"), "text"))
 
 
 def original_id(column: str = "doc"):
@@ -77,7 +86,7 @@ def seed_runs(units: np.ndarray, ends: np.ndarray, window: int, gram: int):
     starts, lengths, rows = starts[inside], lengths[inside], rows[inside]
     twice = least[starts] != least[starts + lengths - 1]
     at = least[starts] & ((np.uint64(1) << bits) - np.uint64(1))
-    return grams[at].view(np.int64), starts, lengths, twice, rows
+    return (grams[at] >> np.uint64(64 - SEED_BITS)).astype(np.int64), starts, lengths, twice, rows
 
 
 def _units(batch: pa.RecordBatch, words: bool):
@@ -98,25 +107,27 @@ def _find(window: int, gram: int, words: bool):
             yield pa.RecordBatch.from_pydict({
                 "seed": seeds, "doc": batch.column("doc").to_numpy()[rows],
                 "version": batch.column("version").to_numpy()[rows],
-                "start": (starts - ends[rows]).astype(np.int32), "n": lengths.astype(np.int32),
+                "start": (starts - ends[rows]).astype(np.int32),
                 "times": twice.astype(np.int32) + np.int32(1)})
     return run
 
 
-def _cut(window: int, words: bool):
+def _cut(window: int, gram: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            _, ends, starts, stops, data = _units(batch, words)
-            runs = batch.column("runs")
-            rows = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())
-            seeds, first, n = (x.to_numpy() for x in runs.flatten().flatten())
-            begin, end = first + ends[rows], first + ends[rows] + n + window - 1
-            if words:
-                begin, end = starts[begin], stops[end - 1]
+            units, ends, begins, stops, data = _units(batch, words)
+            wanted = batch.column("starts")
+            wanted = wanted.flatten().to_numpy() + np.repeat(ends[:-1], wanted.value_lengths().to_numpy())
+            seeds, starts, lengths, _, rows = seed_runs(units, ends, window, gram)
+            repeated = np.isin(starts, wanted)
+            seeds, starts, rows = seeds[repeated], starts[repeated], rows[repeated]
+            last = starts + lengths[repeated] + window - 1
+            begin, end = (begins[starts], stops[last - 1]) if words else (starts, last)
             raw = data.tobytes()
             yield pa.RecordBatch.from_pydict({
                 "seed": seeds, "doc": batch.column("doc").to_numpy()[rows],
-                "version": batch.column("version").to_numpy()[rows], "start": first,
+                "version": batch.column("version").to_numpy()[rows],
+                "start": (starts - ends[rows]).astype(np.int32),
                 "packed": pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())],
                                    pa.binary())})
     return run
@@ -138,12 +149,12 @@ def repeated_spans(texts: DataFrame, sorter: Callable[[pa.Table], dict], *, wind
     columns ``doc``, ``version``, ``start`` and ``stop``.
     """
     runs = texts.mapInArrow(_find(window, gram, words),
-                            "seed long, doc long, version long, start int, n int, times int")
+                            "seed long, doc long, version long, start int, times int")
     twice = runs.groupBy("seed").agg(F.sum("times").alias("copies")).where("copies > 1")
-    by_doc = (runs.join(twice.select("seed"), "seed").groupBy("doc", "version")
-              .agg(F.collect_set(F.struct("seed", "start", "n")).alias("runs")))
+    by_doc = (runs.select("seed", "doc", "version", "start").join(twice.select("seed"), "seed")
+              .groupBy("doc", "version").agg(F.collect_set("start").alias("starts")))
     packed = texts.join(by_doc.hint("merge"), ["doc", "version"]).mapInArrow(
-        _cut(window, words), "seed long, doc long, version long, start int, packed binary")
+        _cut(window, gram, words), "seed long, doc long, version long, start int, packed binary")
     found = (packed.repartition("seed").sortWithinPartitions("seed")
              .mapInArrow(_sort(sorter), "doc long, version long, start int, stop int"))
     return found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
