@@ -99,7 +99,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, epochs: int = MAX_EPO
     split = F.expr("earlier < total AND earlier + words > total")
     order = Window.partitionBy("range", "spread").orderBy("finish", "rank", "place", "doc_id", "epoch")
     upto = F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    taken = (copies.join(ranges, F.col("range") == F.col("of"))
+    # At most 2 * RANGES + 1 rows, so that they fit any executor; the last range may hold most copies.
+    taken = (copies.join(F.broadcast(ranges), F.col("range") == F.col("of"))
              .withColumn("spread", F.when(split, 0).otherwise(F.expr("pmod(place, 9973)")))
              .withColumn("taken", F.when(split, F.col("earlier") + upto <= F.col("total"))
                          .otherwise(F.col("earlier") < F.col("total"))))
