@@ -23,7 +23,8 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
       | <(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b
         (?:[^'">]++|"[^"]*+"|'[^']*+')*+ (?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)
-      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^'">]++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)""",
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^'">]++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)
+      | </?[a-z][^>]*\Z""",
     re.I | re.S | re.X)
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
