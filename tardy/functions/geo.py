@@ -13,7 +13,7 @@ MAX_MAP_LATITUDE = 85.05112878
 CELL_PIXELS = 16
 TILE_PIXELS = 256
 
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def plain_decimal(text: Column) -> Column:

@@ -8,10 +8,12 @@ quarantined with their bytes and a reason instead of being dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardy import sinks
+from tardy import fs, sinks
 from tardy.functions.json_forms import stop_time_update_json
 from tardy.functions.labels import delay_in_words
 from tardy.operators import ranking
@@ -249,13 +251,11 @@ def compute_snapshot_stop_delays(decoded: DataFrame, raw_registry: DataFrame,
 def run_snapshot_delay_job(spark: SparkSession, source: str, registry_path: str,
                            out_dir: str, window: str = DEFAULT_WINDOW) -> dict[str, str]:
     """Stop delays straight from snapshots; quarantine unusable snapshots."""
-    snaps = _snapshots(spark, source)
+    decoded = decoded_once(_snapshots(spark, source))
     paths = {"quarantine": f"{out_dir}/quarantine", "stop_delays": f"{out_dir}/stop_delays"}
-    sinks.write_table(quarantined_snapshots(snap.decode_entities(snaps, with_updates=False)),
-                      paths["quarantine"])
-    raw_registry = reg.read_registry_table(spark, registry_path)
-    sinks.write_table(compute_snapshot_stop_delays(snap.decode_entities(snaps), raw_registry, window),
-                      paths["stop_delays"])
+    sinks.write_table(quarantined_snapshots(decoded), paths["quarantine"])
+    raw_registry = reg.read_raw_registry(spark, registry_path)
+    sinks.write_table(compute_snapshot_stop_delays(decoded, raw_registry, window), paths["stop_delays"])
     return paths
 
 
@@ -267,6 +267,14 @@ def snapshots_to_stop_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["stop_delays"])
 
 
+def decoded_once(snaps: DataFrame) -> DataFrame:
+    """The decoded snapshots as a table in the work folder, for jobs with several outputs."""
+    path = f"{new_run_dir(snaps.sparkSession, 'decoded')}/entities"
+    decoded = snap.decode_entities(snaps)
+    sinks.write_table(decoded, path)
+    return snaps.sparkSession.read.schema(decoded.schema).parquet(path)
+
+
 # --- ingest: snapshots to the update log ------------------------------------
 
 def update_log_records(decoded: DataFrame) -> DataFrame:
@@ -285,10 +293,13 @@ def log_payload():
 
     A log or broker that keeps the record time only as metadata can lose it
     on the way; the payload carries ``ts`` (ISO-8601, UTC), the snapshot
-    path and the update's JSON form together.
+    path and the members of the update together, so that it reads like a record.
     """
-    return F.to_json(F.struct("path", "ts", F.col("value").alias("update")),
-                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'", "timeZone": "UTC"})
+    origin = F.to_json(F.struct("path", "ts"),
+                       {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'", "timeZone": "UTC"})
+    members = F.regexp_replace("value", r"^\s*\{\s*", "")
+    return F.concat(F.regexp_replace(origin, r"\}$", ""), F.when(members.startswith("}"), "").otherwise(","),
+                    members)
 
 
 def run_ingest_job(spark: SparkSession, source: str, log_path: str, quarantine_path: str) -> None:
@@ -297,14 +308,19 @@ def run_ingest_job(spark: SparkSession, source: str, log_path: str, quarantine_p
     Decodes landed snapshots, writes unusable ones (with reason and bytes)
     to ``quarantine_path`` and appends one record per stop-time update to
     the update log at ``log_path``: Parquet with the record time ``ts``, the
-    update's JSON ``value`` and a ``payload`` that repeats the time.  Each source's records go to a folder of
-    their own, so re-running the ingest of a source replaces its records.
+    update's JSON ``value`` and a ``payload`` that repeats the time.  Snapshots
+    whose path the log or the quarantine already holds are skipped, so a
+    re-run adds only what has landed since, and what it added before stays.
     """
     snaps = _snapshots(spark, source)
-    key = sinks.run_key(source)
-    sinks.append_table(quarantined_snapshots(snap.decode_entities(snaps, with_updates=False)),
-                       quarantine_path, key)
-    records = update_log_records(snap.decode_entities(snaps))
+    for table in (log_path, quarantine_path):
+        if any(name.startswith("run=") for name in fs.child_names(spark, table)):
+            known = spark.read.schema("path string").parquet(table).distinct()
+            snaps = snaps.join(known, "path", "left_anti")
+    decoded = decoded_once(snaps)
+    key = f"run={uuid.uuid4().hex[:16]}"
+    sinks.append_table(quarantined_snapshots(decoded), quarantine_path, key)
+    records = update_log_records(decoded)
     sinks.append_table(records.select("path", "ts", "value", log_payload().alias("payload")),
                        log_path, key)
 

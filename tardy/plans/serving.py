@@ -42,7 +42,8 @@ def leaderboard_report(latest_rows: DataFrame, k: int = LEADERBOARD_SIZE) -> Dat
 
 def coverage_report(latest_rows: DataFrame) -> DataFrame:
     """Number of stops and the oldest window among their latest results."""
-    oldest = F.min(F.struct("window_start", "window_end"))
+    window = F.struct("window_start", "window_end")
+    oldest = F.min(F.when(F.col("window_start").isNotNull(), window))
     return latest_rows.agg(F.count(F.lit(1)).alias("n_stops"), oldest.alias("o")).select(
         "n_stops", F.col("o.window_start").alias("oldest_window_start"),
         F.col("o.window_end").alias("oldest_window_end"))

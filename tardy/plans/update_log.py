@@ -88,9 +88,7 @@ def run_stop_delay_job(spark: SparkSession, log_path: str, registry_path: str, o
     flat JSON to the result log ``<out_dir>/result_log``.
     """
     log = ul.read_update_log(spark, log_path)
-    raw_registry = (reg.read_registry_csv(spark, registry_path)
-                    if registry_path.endswith((".txt", ".csv"))
-                    else reg.read_registry_table(spark, registry_path))
+    raw_registry = reg.read_raw_registry(spark, registry_path)
     paths = {k: f"{out_dir}/{k}" for k in ("groups", "quarantine", "stop_delays", "result_log")}
     sinks.write_table(grouped_with_quarantine(log, window, missing_default), paths["groups"])
     groups = spark.read.parquet(paths["groups"])

@@ -27,7 +27,7 @@ UPDATE_LOG_SCHEMA = T.StructType([
 # keep their JSON text; the corrupt-record column flags payloads that are
 # not a single JSON object.
 CORRUPT = "_corrupt_record"
-UPDATE_RECORD_DDL = f"stopId STRING, arrival STRING, departure STRING, {CORRUPT} STRING"
+UPDATE_RECORD_DDL = "stopId STRING, arrival STRING, departure STRING"
 
 # One stop-delay result (the sink table of the delay job).
 STOP_DELAY_COLUMNS = [

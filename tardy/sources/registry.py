@@ -36,6 +36,12 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
                           multiLine=False, mode="PERMISSIVE")
 
 
+def read_raw_registry(spark: SparkSession, path: str) -> DataFrame:
+    """Raw registry rows from a ``.txt`` or ``.csv`` file, else from a Parquet table."""
+    read = read_registry_csv if path.endswith((".txt", ".csv")) else read_registry_table
+    return read(spark, path)
+
+
 def is_header_row() -> Column:
     """The file's header line read as data."""
     return (F.col("stop_id") == F.lit("stop_id")) & F.col("stop_name").eqNullSafe(F.lit("stop_name"))
@@ -53,6 +59,4 @@ def clean_registry(raw: DataFrame) -> DataFrame:
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The clean registry from a Parquet table or a ``.txt``/``.csv`` file."""
-    raw = (read_registry_csv(spark, path) if path.endswith((".txt", ".csv"))
-           else read_registry_table(spark, path))
-    return clean_registry(raw)
+    return clean_registry(read_raw_registry(spark, path))

@@ -59,9 +59,6 @@ DECODED_DDL = (
     f"stop_time_update ARRAY<STRUCT<stop_sequence: BIGINT, stop_id: STRING, arrival: {_EVENT_DDL}, "
     f"departure: {_EVENT_DDL}, schedule_relationship: STRING>>")
 
-# Rows of decoded entities handed back to Spark per Arrow batch.
-OUTPUT_BATCH_ROWS = 2048
-
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
     """Snapshots stored as a table laid out like a binary-file scan."""
@@ -188,6 +185,10 @@ class _Columns:
         return pa.RecordBatch.from_arrays([arrays[f.name] for f in ARROW_SCHEMA], schema=ARROW_SCHEMA)
 
 
+# Header times from here on (year 10000) are not times; such snapshots count as undecodable.
+END_OF_TIME = 253_402_300_800
+
+
 def _decode_into(cols: _Columns, path, length, modified_us, content, with_updates: bool) -> None:
     from google.protobuf.message import DecodeError
 
@@ -197,6 +198,7 @@ def _decode_into(cols: _Columns, path, length, modified_us, content, with_update
     try:
         feed.ParseFromString(content)
         ok = feed.IsInitialized()
+        ok = ok and feed.header.timestamp < END_OF_TIME
     except (DecodeError, ValueError, RuntimeError):
         ok = False
     base = {"path": path, "length": length, "modified_us": modified_us, "decodable": ok}
@@ -214,6 +216,8 @@ def _decode_into(cols: _Columns, path, length, modified_us, content, with_update
         cols.add(base)
         return
     for i, ent in enumerate(feed.entity):
+        if i == 1:  # the bytes of an unusable snapshot travel once
+            base.pop("bad_content", None)
         row = dict(base, entity_index=i, entity_id=_opt(ent, "id"),
                    is_deleted=_opt(ent, "is_deleted"),
                    has_trip_update=ent.HasField("trip_update"),
@@ -227,19 +231,29 @@ def _decode_into(cols: _Columns, path, length, modified_us, content, with_update
             cols.add(row)
 
 
+def _snapshot_batch(path, length, modified_us, content, with_updates: bool) -> pa.RecordBatch:
+    """The rows of one snapshot.
+
+    Text that is not UTF-8 and numbers that do not fit their column show only
+    when the columns are built; such a snapshot is undecodable as a whole.
+    """
+    cols = _Columns()
+    try:
+        _decode_into(cols, path, length, modified_us, content, with_updates)
+        return cols.batch()
+    except (pa.ArrowInvalid, OverflowError, UnicodeError):
+        cols = _Columns()
+        cols.add({"path": path, "length": length, "modified_us": modified_us, "decodable": False,
+                  "bad_content": content})
+        return cols.batch()
+
+
 def _decoder(with_updates: bool):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols = _Columns()
         for batch in batches:
             data = batch.to_pydict()
-            for path, length, modified_us, content in zip(
-                    data["path"], data["length"], data["modified_us"], data["content"]):
-                _decode_into(cols, path, length, modified_us, content, with_updates)
-                if cols.rows >= OUTPUT_BATCH_ROWS:
-                    yield cols.batch()
-                    cols = _Columns()
-        if cols.rows:
-            yield cols.batch()
+            for snapshot in zip(data["path"], data["length"], data["modified_us"], data["content"]):
+                yield _snapshot_batch(*snapshot, with_updates)
     return decode
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tardy.functions.parsing import with_parsed
 from tardy.functions.delays import delay_from_text, delay_text, event_object
-from tardy.schemas import CORRUPT, UPDATE_LOG_SCHEMA, UPDATE_RECORD_DDL
+from tardy.schemas import UPDATE_LOG_SCHEMA, UPDATE_RECORD_DDL
 from tardy.session import spread_small_input
 
 LOG_COLUMNS = [f.name for f in UPDATE_LOG_SCHEMA.fields]
@@ -33,25 +33,19 @@ def with_record(log: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     aside by the jobs.  ``mode="FAILFAST"`` makes the first such record
     fail the job instead.
     """
-    options = ({"mode": "FAILFAST"} if mode.upper() == "FAILFAST"
-               else {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    rec = F.from_json(F.col("value"), UPDATE_RECORD_DDL, options)
+    options = {"mode": mode.upper(), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # The parser stops after the first complete value.  Inside an array the
+    # text must go on with its end, so "{...} trailing" and "{...}{...}" fail.
+    wrapped = F.concat(F.lit("["), F.col("value"), F.lit("]"))
     # The parse is the costliest step of every job; keep it to one
     # evaluation per record.
-    parsed = with_parsed(log, rec, "rec")
-    # The parser stops after the first complete object; text after it
-    # ("{...} trailing") would otherwise pass as a record.  The last
-    # character is checked first; only text ending in whitespace is trimmed.
-    value = F.col("value")
-    ends_with_object = value.endswith("}") | F.rtrim(value, F.lit(" \n\r\t")).endswith("}")
+    parsed = with_parsed(log, F.from_json(wrapped, f"ARRAY<STRUCT<{UPDATE_RECORD_DDL}>>", options), "recs")
+    single = F.coalesce((F.size("recs") == 1) & F.get("recs", F.lit(0)).isNotNull(), F.lit(False))
     if mode.upper() == "FAILFAST":
-        # A filter on the check alone would be pushed below the parse and
-        # drop the record silently; fail instead.
-        ends_with_object = F.when(ends_with_object, F.lit(True)).otherwise(
-            F.raise_error(F.lit("malformed update record: text after the JSON object")))
-    return parsed.withColumn(
-        "is_record",
-        F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull() & ends_with_object)
+        # A filter on the check alone would drop the record silently; fail instead.
+        single = F.when(single, F.lit(True)).otherwise(
+            F.raise_error(F.lit("malformed update record: not a single JSON object")))
+    return (parsed.withColumn("rec", F.get("recs", F.lit(0))).withColumn("is_record", single).drop("recs"))
 
 
 def is_record() -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tardy.plans.feed import log_payload, quarantined_snapshots, update_log_records
 from tardy.schemas import SNAPSHOT_FILE_SCHEMA
 from tardy.session import new_run_dir
+from tardy.sinks import run_key
 from tardy.sources import snapshots as snap
 from tardy.streaming.common import file_stream, run_until_done, table_stream, with_trigger
 from tardy.tables import SNAPSHOTS
@@ -35,14 +36,14 @@ def landed_snapshot_stream(spark: SparkSession, landing_folder: str, glob: str =
                        max_files_per_trigger=max_files_per_trigger)
 
 
-def ingest_writer(log_path: str, quarantine_path: str):
+def ingest_writer(log_path: str, quarantine_path: str, stream: str = "stream"):
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = snap.decode_entities(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (quarantined_snapshots(decoded).write.mode("overwrite")
-             .parquet(f"{quarantine_path}/batch_id={batch_id}"))
+             .parquet(f"{quarantine_path}/run={stream}-{batch_id}"))
             (update_log_records(decoded).withColumn("payload", log_payload())
-             .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}"))
+             .write.mode("overwrite").parquet(f"{log_path}/run={stream}-{batch_id}"))
         finally:
             decoded.unpersist()
     return process
@@ -50,7 +51,9 @@ def ingest_writer(log_path: str, quarantine_path: str):
 
 def start_ingest_stream(snapshot_stream: DataFrame, log_path: str, quarantine_path: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    writer = (snapshot_stream.writeStream.foreachBatch(ingest_writer(log_path, quarantine_path))
+    # A stream with another checkpoint counts its batches anew and must not replace these.
+    stream = run_key(checkpoint).removeprefix("run=")
+    writer = (snapshot_stream.writeStream.foreachBatch(ingest_writer(log_path, quarantine_path, stream))
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger).start()
 

@@ -19,12 +19,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tardy import fs
 from tardy.operators import grid, history
 from tardy.operators import latest as lt
 from tardy.plans.serving import coverage_report, leaderboard_report
-from tardy.schemas import FRAMES_SCHEMA, STOP_DELAY_COLUMNS
+from tardy.schemas import FRAMES_SCHEMA, STOP_DELAY_COLUMNS, STOP_DELAY_SCHEMA
 from tardy.session import new_run_dir
 from tardy.sources import frames as fr
 from tardy.streaming.common import VersionedTable, run_until_done, table_stream, with_trigger
@@ -56,7 +57,10 @@ class ServingState:
             "window_date", F.to_date("window_start"))
         dates = [r[0] for r in fresh.select("window_date").distinct().collect()]
         if fs.exists(self.spark, self.history_path):
-            existing = (self.spark.read.parquet(self.history_path)
+            # The schema is given: a history without results yet has no files to infer it from.
+            schema = (StructType(STOP_DELAY_SCHEMA.fields)
+                      .add("batch_id", "long").add("window_date", "date"))
+            existing = (self.spark.read.schema(schema).parquet(self.history_path)
                         .where((F.col("batch_id") < batch_id) & F.col("window_date").isin(dates)))
             fresh = history.new_results(fresh, existing)
         (fresh.write.mode("overwrite").partitionBy("window_date")

@@ -54,7 +54,7 @@ def start_stop_delays_stream(spark: SparkSession, log_stream: DataFrame, registr
                              result_log_path: str, checkpoint: str, trigger: dict | None = None,
                              **params) -> StreamingQuery:
     """Append each closed window's results to the JSON result log (exactly once)."""
-    raw_registry = reg.read_registry_table(spark, registry_path)
+    raw_registry = reg.read_raw_registry(spark, registry_path)
     rows = stop_delays_stream_frame(log_stream, raw_registry, **params)
     writer = (rows.select(stop_delay_json().alias("value")).writeStream
               .format("text").option("path", result_log_path)
