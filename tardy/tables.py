@@ -6,6 +6,7 @@ UPDATE_LOG = "stop_update_log"
 REGISTRY = "transit_stops"
 SNAPSHOTS = "feed_snapshots"
 FRAMES = "delay_frames"
+RESULT_LOG = "stop_delay_log"
 
 
 def table_path(tables_dir: str, name: str) -> str:
