@@ -25,10 +25,14 @@ def read_frames(spark: SparkSession, path: str) -> DataFrame:
 
 def envelope_elements(frames: DataFrame) -> DataFrame:
     """One row per array element of every parsable frame, with position."""
-    env = F.from_json(F.col("payload"), ENVELOPE_DDL)
+    # Inside an outer array the payload must be one whole array: a single
+    # object or text after the array makes it unreadable.
+    wrapped = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    env = F.from_json(wrapped, f"ARRAY<{ENVELOPE_DDL}>")
     return (with_parsed(frames.select("frame_id", "received_at", "payload"), env, "env")
+            .where(F.size("env") == 1)
             .select("frame_id", "received_at",
-                    F.posexplode("env").alias("position", "element"))
+                    F.posexplode(F.get("env", F.lit(0))).alias("position", "element"))
             .where(F.col("element").isNotNull())
             .select("frame_id", "received_at", "position",
                     F.col("element.offset").alias("offset"),

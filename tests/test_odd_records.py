@@ -6,6 +6,7 @@ from tardy.plans import feed
 from tardy.plans.serving import coverage_report
 from tardy.schemas import FRAMES_SCHEMA, UPDATE_LOG_SCHEMA
 from tardy.sources import snapshots as snap
+from tardy.sources.frames import envelope_elements
 from tardy.sources.feed_proto import message_classes
 from tardy.sources.update_log import update_records
 from tardy.streaming.serving_stream import ServingState
@@ -84,3 +85,10 @@ def test_coverage_ignores_results_without_a_window(spark):
 def test_coordinates_do_not_end_in_a_new_line(spark):
     rows = spark.createDataFrame([("59.9\n",), ("59.9",)], "text string")
     assert [r[0] for r in rows.select(plain_decimal(rows.text)).collect()] == [None, 59.9]
+
+
+def test_only_whole_arrays_are_frames(spark):
+    element = '{"offset":1,"message":"{}"}'
+    payloads = [f"[{element}]", element, f"[{element}] x", f"[{element}][{element}]", "[]"]
+    frames = spark.createDataFrame([(i, NOON, p) for i, p in enumerate(payloads)], FRAMES_SCHEMA)
+    assert [r.frame_id for r in envelope_elements(frames).collect()] == [0]
