@@ -19,7 +19,7 @@ from tardy.functions.labels import delay_in_words
 from tardy.operators import ranking
 from tardy.operators.enrich import join_registry, stop_delay_rows
 from tardy.operators.windows import DEFAULT_WINDOW, window_means
-from tardy.session import new_run_dir
+from tardy.session import new_run_dir, staged
 from tardy.sources import registry as reg
 from tardy.sources import snapshots as snap
 from tardy.tables import REGISTRY, SNAPSHOTS, table_path
@@ -94,14 +94,14 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots whose bytes repeat an earlier landed snapshot.
 
-    Content is compared through its length and SHA-256 digest, so only
-    32-byte digests are shuffled, never the multi-megabyte contents.  The
-    first member (earliest landing, then smallest path) is found with an
-    aggregation and the other members are joined to it.
+    Content is compared through its length and SHA-256 digest: the contents
+    are read once, for a staged table of digests.  The first member (earliest
+    landing, then smallest path) is found with an aggregation and the other
+    members are joined to it.
     """
     snaps = snap.read_snapshot_table(spark, table_path(tables_dir, SNAPSHOTS))
-    keyed = snaps.select("path", "modificationTime", "length",
-                         F.sha2(F.col("content"), 256).alias("digest"))
+    keyed = staged(snaps.select("path", "modificationTime", "length",
+                                F.sha2(F.col("content"), 256).alias("digest")), "snapshot_digests")
     firsts = (keyed.groupBy("length", "digest")
               .agg(F.count(F.lit(1)).alias("n"),
                    F.min(F.struct("modificationTime", "path")).alias("first"))
@@ -113,18 +113,27 @@ def repeated_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing lag and refresh gap of every usable snapshot, per feed folder."""
+    """Landing lag and refresh gap of every usable snapshot, per feed folder.
+
+    The gap reaches back to the latest earlier header time of the feed.  It is
+    looked up within the day; only a day's first snapshot takes it from the
+    greatest time of the days before, so no task sorts a whole feed.
+    """
     d = snap.snapshot_rows(_decoded(spark, tables_dir, with_updates=False))
-    s = (d.where(F.col("decodable") & F.col("feed_timestamp").isNotNull())
-         .select("path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("feed"),
-                 "feed_ts", F.col("modificationTime").alias("landed_at"), "feed_timestamp"))
-    earlier = (Window.partitionBy("feed").orderBy("feed_timestamp")
-               .rangeBetween(Window.unboundedPreceding, -1))
-    return s.select(
-        "path", "feed", "feed_ts", "landed_at",
-        ((F.unix_micros("landed_at") - F.unix_micros("feed_ts")) / F.lit(1e6)).alias("lag_seconds"),
-        (F.col("feed_timestamp") - F.max("feed_timestamp").over(earlier)).cast("double")
-        .alias("gap_seconds"))
+    s = staged(d.where(F.col("decodable") & F.col("feed_timestamp").isNotNull())
+               .select("path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("feed"),
+                       "feed_ts", F.col("modificationTime").alias("landed_at"), "feed_timestamp",
+                       F.floor(F.col("feed_timestamp") / 86400).alias("day")), "snapshot_times")
+    in_day = (Window.partitionBy("feed", "day").orderBy("feed_timestamp")
+              .rangeBetween(Window.unboundedPreceding, -1))
+    days = s.groupBy("feed", "day").agg(F.max("feed_timestamp").alias("last"))
+    carried = days.select("feed", "day", F.lag("last").over(
+        Window.partitionBy("feed").orderBy("day")).alias("carried"))
+    before = F.coalesce("in_day", "carried")
+    return (s.withColumn("in_day", F.max("feed_timestamp").over(in_day)).join(carried, ["feed", "day"])
+            .select("path", "feed", "feed_ts", "landed_at",
+                    ((F.unix_micros("landed_at") - F.unix_micros("feed_ts")) / F.lit(1e6)).alias("lag_seconds"),
+                    (F.col("feed_timestamp") - before).cast("double").alias("gap_seconds")))
 
 
 # --- unnested views ---------------------------------------------------------
@@ -251,7 +260,7 @@ def compute_snapshot_stop_delays(decoded: DataFrame, raw_registry: DataFrame,
 def run_snapshot_delay_job(spark: SparkSession, source: str, registry_path: str,
                            out_dir: str, window: str = DEFAULT_WINDOW) -> dict[str, str]:
     """Stop delays straight from snapshots; quarantine unusable snapshots."""
-    decoded = decoded_once(_snapshots(spark, source))
+    decoded = staged(snap.decode_entities(_snapshots(spark, source)), "decoded")
     paths = {"quarantine": f"{out_dir}/quarantine", "stop_delays": f"{out_dir}/stop_delays"}
     sinks.write_table(quarantined_snapshots(decoded), paths["quarantine"])
     raw_registry = reg.read_raw_registry(spark, registry_path)
@@ -267,14 +276,6 @@ def snapshots_to_stop_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["stop_delays"])
 
 
-def decoded_once(snaps: DataFrame) -> DataFrame:
-    """The decoded snapshots as a table in the work folder, for jobs with several outputs."""
-    path = f"{new_run_dir(snaps.sparkSession, 'decoded')}/entities"
-    decoded = snap.decode_entities(snaps)
-    sinks.write_table(decoded, path)
-    return snaps.sparkSession.read.schema(decoded.schema).parquet(path)
-
-
 # --- ingest: snapshots to the update log ------------------------------------
 
 def update_log_records(decoded: DataFrame) -> DataFrame:
@@ -317,7 +318,7 @@ def run_ingest_job(spark: SparkSession, source: str, log_path: str, quarantine_p
         if any(name.startswith("run=") for name in fs.child_names(spark, table)):
             known = spark.read.schema("path string").parquet(table).distinct()
             snaps = snaps.join(known, "path", "left_anti")
-    decoded = decoded_once(snaps)
+    decoded = staged(snap.decode_entities(snaps), "decoded")
     key = f"run={uuid.uuid4().hex[:16]}"
     sinks.append_table(quarantined_snapshots(decoded), quarantine_path, key)
     records = update_log_records(decoded)
@@ -342,20 +343,18 @@ def trip_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Among a trip update's stop-time updates that carry an arrival delay, the
     first and last by position in the update; ``delay_growth`` is last minus
-    first, showing where delays build up along a route.  One hash
-    aggregation per (snapshot, entity); a trip has a bounded number of stops.
+    first, showing where delays build up along a route.  Each trip update is
+    one row with its updates as an array, so nothing is shuffled.
     """
-    u = flat_updates(_decoded(spark, tables_dir)).where(F.col("arrival_delay").isNotNull())
-    pos = F.col("update_index")
-    g = (u.groupBy("path", "entity_index")
-         .agg(F.first("ts").alias("ts"), F.first("trip_id").alias("trip_id"),
-              F.first("route_id").alias("route_id"),
-              F.count(F.lit(1)).alias("n_with_arrival"),
-              F.min_by(F.struct("stop_id", "arrival_delay"), pos).alias("first"),
-              F.max_by(F.struct("stop_id", "arrival_delay"), pos).alias("last")))
-    return g.select("path", "entity_index", "ts", "trip_id", "route_id", "n_with_arrival",
-                    F.col("first.stop_id").alias("first_stop_id"),
-                    F.col("first.arrival_delay").alias("first_arrival_delay"),
-                    F.col("last.stop_id").alias("last_stop_id"),
-                    F.col("last.arrival_delay").alias("last_arrival_delay"),
-                    (F.col("last.arrival_delay") - F.col("first.arrival_delay")).alias("delay_growth"))
+    with_arrival = F.filter("stop_time_update", lambda u: u["arrival"]["delay"].isNotNull())
+    d = (_decoded(spark, tables_dir).where(F.col("decodable") & F.col("has_trip_update"))
+         .withColumn("calls", with_arrival).where(F.size("calls") > 0))
+    first, last = F.element_at("calls", 1), F.element_at("calls", -1)
+    return d.select("path", "entity_index", F.col("feed_ts").alias("ts"), F.col("trip.trip_id").alias("trip_id"),
+                    F.col("trip.route_id").alias("route_id"),
+                    F.size("calls").cast("bigint").alias("n_with_arrival"),
+                    first["stop_id"].alias("first_stop_id"),
+                    first["arrival"]["delay"].alias("first_arrival_delay"),
+                    last["stop_id"].alias("last_stop_id"),
+                    last["arrival"]["delay"].alias("last_arrival_delay"),
+                    (last["arrival"]["delay"] - first["arrival"]["delay"]).alias("delay_growth"))

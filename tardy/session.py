@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC event time, adaptive execution (runtime
 # partition coalescing and skew-join splitting), and Arrow batches small
@@ -67,11 +67,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of ``job`` below the checkpoint root."""
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and read it back.
+
+    For a costly step (decoding, parsing) that several outputs or branches of a
+    plan need: none of them repeats it, not even after losing an executor.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _shipped_to: set[str] = set()
@@ -106,10 +114,5 @@ def spread_small_input(df, min_partitions: int | None = None):
     large table -- are returned unchanged, so this never adds a shuffle at
     scale.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            return df.repartition(target)
-    except Exception:
-        pass
-    return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -34,6 +34,10 @@ _TRIP = pa.struct([
     ("start_time", pa.string()), ("start_date", pa.string()),
     ("schedule_relationship", pa.string())])
 _VEHICLE = pa.struct([("id", pa.string()), ("label", pa.string()), ("license_plate", pa.string())])
+_POSITION = pa.struct([
+    ("trip_id", pa.string()), ("route_id", pa.string()), ("start_time", pa.string()),
+    ("start_date", pa.string()), ("latitude", pa.float32()), ("longitude", pa.float32()),
+    ("timestamp", pa.int64())])
 
 ARROW_SCHEMA = pa.schema([
     ("path", pa.string()), ("length", pa.int64()), ("modified_us", pa.int64()),
@@ -43,7 +47,7 @@ ARROW_SCHEMA = pa.schema([
     ("has_trip_update", pa.bool_()), ("has_vehicle", pa.bool_()), ("has_alert", pa.bool_()),
     ("trip", _TRIP), ("trip_vehicle", _VEHICLE), ("trip_timestamp", pa.int64()),
     ("trip_delay", pa.int32()), ("n_stop_updates", pa.int32()),
-    ("stop_time_update", pa.list_(_UPDATE)),
+    ("position", _POSITION), ("stop_time_update", pa.list_(_UPDATE)),
 ])
 
 _EVENT_DDL = "STRUCT<delay: INT, time: BIGINT, uncertainty: INT>"
@@ -56,6 +60,8 @@ DECODED_DDL = (
     "start_date: STRING, schedule_relationship: STRING>, "
     "trip_vehicle STRUCT<id: STRING, label: STRING, license_plate: STRING>, "
     "trip_timestamp BIGINT, trip_delay INT, n_stop_updates INT, "
+    "position STRUCT<trip_id: STRING, route_id: STRING, start_time: STRING, start_date: STRING, "
+    "latitude: FLOAT, longitude: FLOAT, timestamp: BIGINT>, "
     f"stop_time_update ARRAY<STRUCT<stop_sequence: BIGINT, stop_id: STRING, arrival: {_EVENT_DDL}, "
     f"departure: {_EVENT_DDL}, schedule_relationship: STRING>>")
 
@@ -105,6 +111,7 @@ class _Columns:
             "schedule_relationship"]
     VEHICLE = ["id", "label", "license_plate"]
     EVENT = ["delay", "time", "uncertainty"]
+    POSITION = [f.name for f in _POSITION]
 
     def __init__(self):
         self.rows = 0
@@ -113,15 +120,31 @@ class _Columns:
         self.trip_valid: list[bool] = []
         self.vehicle = {c: [] for c in self.VEHICLE}
         self.vehicle_valid: list[bool] = []
+        self.position = {c: [] for c in self.POSITION}
+        self.position_valid: list[bool] = []
         self.offsets = [0]
         self.updates_valid: list[bool] = []
         self.u = {c: [] for c in ("stop_sequence", "stop_id", "schedule_relationship")}
         self.ev = {side: ({c: [] for c in self.EVENT}, []) for side in ("arrival", "departure")}
 
-    def add(self, base: dict, trip_update=None, with_updates: bool = True) -> None:
+    def _add_position(self, vehicle) -> None:
+        placed = vehicle is not None and vehicle.HasField("position")
+        self.position_valid.append(placed)
+        values = dict.fromkeys(self.POSITION)
+        if placed:
+            values.update({c: _opt(vehicle.trip, c) for c in ("trip_id", "route_id", "start_time", "start_date")},
+                          latitude=vehicle.position.latitude, longitude=vehicle.position.longitude)
+            measured = _opt(vehicle, "timestamp")
+            if measured is not None and measured < END_OF_TIME:
+                values["timestamp"] = measured
+        for c, value in values.items():
+            self.position[c].append(value)
+
+    def add(self, base: dict, trip_update=None, with_updates: bool = True, vehicle=None) -> None:
         self.rows += 1
         for c in self.SCALARS:
             self.col[c].append(base.get(c))
+        self._add_position(vehicle)
         tu = trip_update
         has_trip = tu is not None and tu.HasField("trip")
         self.trip_valid.append(has_trip)
@@ -172,6 +195,7 @@ class _Columns:
                 arrays[field.name] = pa.array(self.col[field.name], type=field.type)
         arrays["trip"] = self._struct(self.trip, _TRIP, self.trip_valid)
         arrays["trip_vehicle"] = self._struct(self.vehicle, _VEHICLE, self.vehicle_valid)
+        arrays["position"] = self._struct(self.position, _POSITION, self.position_valid)
         events = {side: self._struct(values, _EVENT, valid) for side, (values, valid) in self.ev.items()}
         updates = pa.StructArray.from_arrays(
             [pa.array(self.u["stop_sequence"], type=pa.int64()), pa.array(self.u["stop_id"], type=pa.string()),
@@ -226,9 +250,9 @@ def _decode_into(cols: _Columns, path, length, modified_us, content, with_update
             tu = ent.trip_update
             row.update(trip_timestamp=_opt(tu, "timestamp"), trip_delay=_opt(tu, "delay"),
                        n_stop_updates=len(tu.stop_time_update))
-            cols.add(row, tu, with_updates)
+            cols.add(row, tu, with_updates, vehicle=ent.vehicle)
         else:
-            cols.add(row)
+            cols.add(row, vehicle=ent.vehicle)
 
 
 def _snapshot_batch(path, length, modified_us, content, with_updates: bool) -> pa.RecordBatch:
@@ -295,4 +319,5 @@ def stop_time_updates(decoded: DataFrame) -> DataFrame:
     return trips.select(
         "path", "entity_index", "feed_ts", "feed_timestamp", "decodable",
         F.col("trip.trip_id").alias("trip_id"), F.col("trip.route_id").alias("route_id"),
+        F.col("trip.start_date").alias("start_date"), F.col("trip.start_time").alias("start_time"),
         F.posexplode("stop_time_update").alias("update_index", "u"))
