@@ -2,8 +2,9 @@
 
     ingest       landed snapshot files -> update log (+ quarantine)
     delays       update log + registry -> stop delays, JSON result log
-    serve        delivered frames -> latest stops, leaderboard, heat grid,
-                 coverage, history
+    serve        delivered frames, or the result log of ``delays`` -> latest
+                 stops, leaderboard, heat grid, coverage, history
+    board        update log + registry -> all of the above in one continuous job
 
 Each command runs as a batch job by default; ``--stream`` runs it as a
 continuous job (``--interval`` between micro-batches), resuming from its
@@ -15,7 +16,8 @@ from __future__ import annotations
 
 import argparse
 
-from tardy.schemas import FRAMES_SCHEMA, UPDATE_LOG_SCHEMA
+from tardy.operators.grid import DEFAULT_MAX_INTENSITY, DEFAULT_ZOOM
+from tardy.schemas import FRAMES_SCHEMA, RESULT_LOG_SCHEMA, UPDATE_LOG_SCHEMA
 from tardy.session import build_session
 
 
@@ -47,20 +49,38 @@ def delays(spark, args) -> None:
         update_log.run_stop_delay_job(spark, args.log, args.registry, args.out, **params)
         return
     stream = file_stream(spark, args.log, UPDATE_LOG_SCHEMA, max_files_per_trigger=args.max_files)
+    late = update_log_streams.start_late_record_stream(
+        spark, stream, f"{args.out}/late_records", f"{args.checkpoint}/late_records", _trigger(args),
+        args.window, args.lateness)
     update_log_streams.start_stop_delays_stream(
         spark, stream, args.registry, f"{args.out}/result_log", args.checkpoint, _trigger(args),
         lateness=args.lateness, **params).awaitTermination()
+    late.awaitTermination()
 
 
 def serve(spark, args) -> None:
     from tardy.streaming import serving_stream
     from tardy.streaming.common import file_stream
-    stream = file_stream(spark, args.frames, FRAMES_SCHEMA, max_files_per_trigger=args.max_files)
-    query, _ = serving_stream.start_serving_stream(spark, stream, args.out, args.checkpoint,
-                                                   trigger=_trigger(args))
+    if args.frames:
+        stream = file_stream(spark, args.frames, FRAMES_SCHEMA, max_files_per_trigger=args.max_files)
+    else:
+        stream = file_stream(spark, args.results, RESULT_LOG_SCHEMA, fmt="text",
+                             max_files_per_trigger=args.max_files).select("value")
+    query, _ = serving_stream.start_serving_stream(spark, stream, args.out, args.checkpoint, trigger=_trigger(args),
+                                                   zoom=args.zoom, max_intensity=args.max_intensity)
     query.awaitTermination()
 
 
+def board(spark, args) -> None:
+    from tardy.streaming.common import file_stream
+    from tardy.streaming.delay_service import start_delay_service
+    stream = file_stream(spark, args.log, UPDATE_LOG_SCHEMA, max_files_per_trigger=args.max_files)
+    running, _ = start_delay_service(spark, stream, args.registry, args.out, args.checkpoint, _trigger(args),
+                                     args.lateness, zoom=args.zoom, max_intensity=args.max_intensity)
+    for query in running:
+        query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tardy")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -73,6 +93,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--checkpoint", help="checkpoint folder (continuous runs)")
         p.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
 
+    def heat_map(p):
+        p.add_argument("--zoom", type=int, default=DEFAULT_ZOOM, help="zoom level of the heat grid")
+        p.add_argument("--max-intensity", type=float, default=DEFAULT_MAX_INTENSITY,
+                       help="weight at which a cell of the heat grid is fully lit")
+
     p = sub.add_parser("ingest", help="snapshot files to the update log")
     p.add_argument("--snapshots", required=True)
     p.add_argument("--log", required=True)
@@ -89,17 +114,27 @@ def main(argv: list[str] | None = None) -> None:
                    help="an event without delay counts as NULL instead of 0")
     common(p)
     p = sub.add_parser("serve", help="serving state from delivered frames")
-    p.add_argument("--frames", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--frames", help="folder of delivered frames")
+    source.add_argument("--results", help="result log written by delays")
     p.add_argument("--out", required=True)
+    heat_map(p)
+    common(p)
+    p = sub.add_parser("board", help="the whole service from the update log")
+    p.add_argument("--log", required=True)
+    p.add_argument("--registry", required=True, help="stops.txt or a Parquet registry table")
+    p.add_argument("--out", required=True)
+    p.add_argument("--lateness", default="20 seconds")
+    heat_map(p)
     common(p)
 
     args = parser.parse_args(argv)
     if args.stream and not args.checkpoint:
         parser.error("--stream needs --checkpoint")
-    if args.command == "serve" and not args.checkpoint:
-        parser.error("serve needs --checkpoint")
+    if args.command in ("serve", "board") and not args.checkpoint:
+        parser.error(f"{args.command} needs --checkpoint")
     spark = build_session(f"tardy-{args.command}")
-    {"ingest": ingest, "delays": delays, "serve": serve}[args.command](spark, args)
+    {"ingest": ingest, "delays": delays, "serve": serve, "board": board}[args.command](spark, args)
 
 
 if __name__ == "__main__":

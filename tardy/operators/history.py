@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardy.schemas import STOP_DELAY_COLUMNS
+from tardy import fs
+from tardy.schemas import STOP_DELAY_COLUMNS, STOP_DELAY_SCHEMA
 
 
 def distinct_results(results: DataFrame) -> DataFrame:
@@ -16,6 +17,35 @@ def distinct_results(results: DataFrame) -> DataFrame:
             .select(*STOP_DELAY_COLUMNS).dropDuplicates(STOP_DELAY_COLUMNS))
 
 
+def with_day(results: DataFrame) -> DataFrame:
+    """Add ``window_date``, the partition column of stored histories."""
+    return results.withColumn("window_date", F.to_date("window_start"))
+
+
+def read_history(spark: SparkSession, path: str, *folders: str) -> DataFrame:
+    """Results stored below ``path``, or only those in some of its partition folders.
+
+    The schema is given: a history without results yet has no files to infer it from.
+    """
+    return (spark.read.schema(STOP_DELAY_SCHEMA).option("basePath", path).parquet(*(folders or [path]))
+            .select(*STOP_DELAY_COLUMNS))
+
+
+def stored_days(path: str, results: DataFrame, before_batch: int | None = None) -> DataFrame | None:
+    """The stored results of the days that ``results`` has, None if there are none.
+
+    Only these days' folders are listed.  With ``before_batch``, results that a
+    stream stored in this batch or later are left out.
+    """
+    spark = results.sparkSession
+    days = [f"{path}/window_date={r[0]}" for r in results.select("window_date").distinct().collect()]
+    folders = [day for day in days if fs.exists(spark, day)]
+    if before_batch is not None:
+        folders = [f"{day}/batch_id={batch}" for day in folders for batch in fs.versions(spark, day, "batch_id=")
+                   if batch < before_batch]
+    return read_history(spark, path, *folders) if folders else None
+
+
 def new_results(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """Results not yet in ``history`` (null-safe comparison of all fields).
 

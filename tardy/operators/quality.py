@@ -55,22 +55,13 @@ def bad_coordinates(registry_rows: DataFrame) -> DataFrame:
             .where(F.col("problem").isNotNull()))
 
 
-def repeated_payloads(df: DataFrame, keys: list[str], payload: str, first_order: list[str],
-                      digest: Column | None = None) -> DataFrame:
+def repeated_payloads(df: DataFrame, keys: list[str], payload: str, first_order: list[str]) -> DataFrame:
     """Groups of rows equal on ``keys`` and ``payload`` that occur twice or more.
 
-    The payload is large, so the wide shuffle carries only a 64-bit digest
-    of it: rows are first grouped on (keys, digest) to find candidate
-    groups, then only candidate rows are grouped on the exact payload text,
-    which rules out digest collisions.  Returns the group columns, the copy
-    count and the smallest ``first_order`` tuple of each group.
+    One scan and one shuffle, in which repeats are combined before they are
+    sent.  Returns the group columns, the copy count and the smallest
+    ``first_order`` tuple of each group.
     """
-    h = digest if digest is not None else F.xxhash64(F.col(payload))
-    hashed = df.withColumn("_digest", h)
-    candidates = (hashed.groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") >= 2).drop("_n"))
-    rows = hashed.join(candidates, [*keys, "_digest"], "left_semi")
-    first = F.min(F.struct(*[F.col(c) for c in first_order]))
-    return (rows.groupBy(*keys, payload)
-            .agg(F.count(F.lit(1)).alias("n_copies"), first.alias("_first"))
+    return (df.groupBy(*keys, payload)
+            .agg(F.count(F.lit(1)).alias("n_copies"), F.min(F.struct(*first_order)).alias("_first"))
             .where(F.col("n_copies") >= 2))

@@ -1,14 +1,13 @@
-"""Approximate answers that stay cheap at any scale.
+"""Distinct counts, quantiles and heavy hitters that stay cheap at any scale.
 
-All of them are mergeable aggregates (HyperLogLog++, Greenwald-Khanna
-quantile summaries, counts) that Spark computes partially per task and
-merges after the shuffle, so a stop holding a third of all rows never
-lands whole in one task.
+All of them are mergeable aggregates (HyperLogLog++ or counts) that Spark
+computes partially per task and merges after the shuffle, so a stop holding
+a third of all rows never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardy.session import checkpoint_root
@@ -16,8 +15,6 @@ from tardy.session import checkpoint_root
 # Relative standard deviation of the distinct-count sketch (2^14 registers);
 # small counts are counted almost exactly by its sparse/linear-count mode.
 DISTINCT_RSD = 0.01
-# Quantile summary accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 1000
 
 
 def distinct_per_window(records: DataFrame, key: str = "stopId", window: str = "30 seconds",
@@ -30,13 +27,21 @@ def distinct_per_window(records: DataFrame, key: str = "stopId", window: str = "
                     F.col("window.end").alias("window_end"), "n_records", "approx_stops")
 
 
-def quantiles_per_key(values: DataFrame, key: str, value: str, quantiles=(0.5, 0.9),
-                      accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Exact count and approximate quantiles (values that occur) per key."""
-    q = F.percentile_approx(F.col(value), list(quantiles), accuracy)
-    g = (values.where(F.col(value).isNotNull())
-         .groupBy(key).agg(F.count(F.lit(1)).alias("n"), q.alias("q")))
-    return g.select(key, "n", *[F.col("q")[i].alias(f"q{i}") for i in range(len(quantiles))])
+def quantiles_per_key(values: DataFrame, key: str, value: str, quantiles=(0.5, 0.9)) -> DataFrame:
+    """Exact count and quantiles per key: the least value that a share of the values do not exceed.
+
+    Equal values are counted first, combined before the shuffle.  Ranks then
+    come from running totals over the distinct values of a key, so a key with
+    a third of all rows costs no more than its distinct values.
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_count"))
+    own = Window.partitionBy(key)
+    ranked = (counts.withColumn("_upto", F.sum("_count").over(
+                  own.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .withColumn("n", F.sum("_count").over(own)))
+    return ranked.groupBy(key).agg(F.first("n").alias("n"), *[
+        F.min(F.when(F.col("_upto") >= F.col("n") * q, F.col(value))).alias(f"q{i}")
+        for i, q in enumerate(quantiles)])
 
 
 def heavy_hitters(keys: DataFrame, key: str, support: float = 0.01) -> DataFrame:

@@ -14,7 +14,7 @@ from tardy import fs, sinks
 from tardy.functions.labels import capped_intensity, delay_in_words, heat_weight, vehicle_label
 from tardy.operators import grid, history, latest, ranking
 from tardy.schemas import STOP_DELAY_COLUMNS
-from tardy.session import new_run_dir
+from tardy.session import new_run_dir, staged
 from tardy.sources import frames as fr
 from tardy.tables import FRAMES, table_path
 
@@ -60,10 +60,10 @@ def labels_report(latest_rows: DataFrame, max_intensity: float = 1000.0) -> Data
 
 def run_envelope_job(spark: SparkSession, frames_path: str, out_dir: str) -> dict[str, str]:
     """Unpack frames into typed rows and count skipped messages per frame."""
-    frames = fr.read_frames(spark, frames_path)
+    messages = staged(fr.parsed_messages(fr.read_frames(spark, frames_path)), "messages")
     paths = {"results": f"{out_dir}/results", "unparsable": f"{out_dir}/unparsable_messages"}
-    sinks.write_table(fr.unpack_frames(frames), paths["results"])
-    sinks.write_table(fr.unparsable_messages(frames), paths["unparsable"])
+    sinks.write_table(fr.message_results(messages), paths["results"])
+    sinks.write_table(fr.unparsable_messages(messages), paths["unparsable"])
     return paths
 
 
@@ -140,18 +140,24 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_history_job(spark: SparkSession, frames_path: str, history_path: str) -> None:
-    """Merge delivered results into the history table; re-running adds nothing."""
-    results = history.distinct_results(fr.unpack_frames(fr.read_frames(spark, frames_path)))
-    if fs.exists(spark, history_path):
-        results = history.new_results(results, spark.read.parquet(history_path))
-    sinks.write_table(results, history_path, mode="append")
+    """Merge delivered results into the history table; re-running adds nothing.
+
+    The table is partitioned by the day of the window, and only the days that
+    the frames hold results of are read to find what is new.
+    """
+    results = history.with_day(history.distinct_results(fr.unpack_frames(fr.read_frames(spark, frames_path))))
+    results = staged(results, "delivered")
+    stored = history.stored_days(history_path, results)
+    if stored is not None:
+        results = history.new_results(results, stored)
+    sinks.write_table(results, history_path, mode="append", partition_by=["window_date"])
 
 
 def result_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct delivered result, kept as an idempotent history table."""
     out = new_run_dir(spark, "result_history") + "/history"
     run_history_job(spark, table_path(tables_dir, FRAMES), out)
-    return spark.read.parquet(out)
+    return history.read_history(spark, out)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:

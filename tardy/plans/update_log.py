@@ -10,7 +10,7 @@ from tardy.operators import quality, sketches
 from tardy.operators.enrich import join_registry, stop_delay_rows
 from tardy.functions.delays import event_object
 from tardy.operators.windows import DEFAULT_WINDOW, finish_means, window_means
-from tardy.session import new_run_dir
+from tardy.session import new_run_dir, staged
 from tardy.sources import registry as reg
 from tardy.sources import update_log as ul
 from tardy.tables import REGISTRY, UPDATE_LOG, table_path
@@ -191,12 +191,11 @@ def delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of arrival delay per stop."""
+    """Median and 90th percentile of arrival delay per stop."""
     upd = ul.stop_updates(_log(spark, tables_dir)).where(F.col("stopId").isNotNull())
     q = sketches.quantiles_per_key(upd, "stopId", "arrival_delay", (0.5, 0.9))
     return q.select("stopId", F.col("n").alias("n_arrivals"),
-                    F.col("q0").cast("int").alias("p50_arrival_delay"),
-                    F.col("q1").cast("int").alias("p90_arrival_delay"))
+                    F.col("q0").alias("p50_arrival_delay"), F.col("q1").alias("p90_arrival_delay"))
 
 
 def distinct_stops_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,6 +271,18 @@ def with_prior_max_event_time(rows: DataFrame, block_size: int = OFFSET_BLOCK) -
             .drop("_block", "_local_max", "_carry"))
 
 
+def arrivals(log: DataFrame) -> DataFrame:
+    """Place in the log, event time, stop and validity of every log row."""
+    return ul.with_record(log).select("topic_partition", "log_offset", "ts", "is_record",
+                                      F.when(F.col("is_record"), ul.record_stop_id()).alias("stopId"))
+
+
+def closed_before(window_end, lateness_seconds: int = LATENESS_SECONDS):
+    """True if ``prior_max_ts`` had closed a window before the record arrived."""
+    return F.coalesce(window_end <= F.col("prior_max_ts") - F.expr(f"INTERVAL {lateness_seconds} SECONDS"),
+                      F.lit(False))
+
+
 def late_record_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of update records appended after their 30 s window had closed.
 
@@ -280,15 +291,14 @@ def late_record_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     past the window's end -- the point at which a 20 s watermark would drop
     it.  Every record moves event time forward; only JSON-object records are
     counted.  Per window: records, late records and their share, to show how
-    much data a given lateness setting loses.  One scan and one parse.
+    much data a given lateness setting loses.  The log is scanned and parsed
+    once, into a staged table of a few numbers per record.
     """
-    parsed = ul.with_record(_log(spark, tables_dir))
-    rows = parsed.select("topic_partition", "log_offset", "ts", "is_record",
-                         F.window("ts", DEFAULT_WINDOW).alias("w"))
+    rows = staged(arrivals(_log(spark, tables_dir)), "arrivals")
     flagged = with_prior_max_event_time(rows).where("is_record")
-    late = F.col("w.end") <= F.col("prior_max_ts") - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-    g = flagged.groupBy("w").agg(F.count(F.lit(1)).alias("n_records"),
-                                 F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("n_late"))
+    g = (flagged.groupBy(F.window("ts", DEFAULT_WINDOW).alias("w"))
+         .agg(F.count(F.lit(1)).alias("n_records"),
+              F.sum(F.when(closed_before(F.window("ts", DEFAULT_WINDOW).end), 1).otherwise(0)).cast("bigint").alias("n_late")))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "n_records", "n_late", (F.col("n_late") / F.col("n_records")).alias("late_share"))
 
@@ -303,12 +313,12 @@ def stop_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A window is active when the log has any record in it.  Stops whose
     updates go missing show a low share.  Both counts come from the (stop,
-    window) groups of one aggregation, so a hot stop is combined map-side;
-    the per-day totals are one row per day.
+    window) groups of one aggregation, which are staged: the log is parsed
+    once, and a hot stop is combined map-side.
     """
     recs = ul.update_records(_log(spark, tables_dir)).select(
         "stopId", F.window("ts", DEFAULT_WINDOW).start.alias("window_start"))
-    per_window = recs.groupBy("stopId", "window_start").agg(F.count(F.lit(1)).alias("n"))
+    per_window = staged(recs.distinct(), "reported_windows")
     active = (per_window.select("window_start").distinct()
               .groupBy(utc_day(F.col("window_start")).alias("day"))
               .agg(F.count(F.lit(1)).alias("windows_active")))

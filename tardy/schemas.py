@@ -42,11 +42,15 @@ STOP_DELAY_SCHEMA = T.StructType(
        T.StructField("window_end", T.TimestampType())])
 
 # A delivered result message: the stop-delay row as flat JSON with the
-# window bounds as 'yyyy-MM-dd HH:mm:ss' text.
+# window bounds as 'yyyy-MM-dd HH:mm:ss' text.  Averages are declared as text,
+# so that one that is no number costs the average, not the whole message.
 RESULT_MESSAGE_DDL = (
     "stopId STRING, stop_name STRING, stop_lat STRING, stop_lon STRING, "
-    "location_type STRING, vehicle_type STRING, avg_departure_delay DOUBLE, "
-    f"avg_arrival_delay DOUBLE, window_start STRING, window_end STRING, {CORRUPT} STRING")
+    "location_type STRING, vehicle_type STRING, avg_departure_delay STRING, "
+    f"avg_arrival_delay STRING, window_start STRING, window_end STRING, {CORRUPT} STRING")
+
+# The result log: one JSON record per line.
+RESULT_LOG_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 # A delivered frame: a JSON array of {offset, message}.
 ENVELOPE_DDL = "ARRAY<STRUCT<offset: BIGINT, message: STRING>>"

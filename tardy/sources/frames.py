@@ -8,7 +8,7 @@ remembers its frame, position and offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.functions.json_forms import parse_result_time
@@ -19,6 +19,11 @@ from tardy.schemas import CORRUPT, ENVELOPE_DDL, FRAMES_SCHEMA, RESULT_MESSAGE_D
 TEXT_FIELDS = STOP_DELAY_COLUMNS[:6]
 
 
+def number(field: str) -> Column:
+    """A message field as a number; NULL if it is none."""
+    return F.col(f"m.{field}").try_cast("double").alias(field)
+
+
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(spark.read.schema(FRAMES_SCHEMA).parquet(path))
 
@@ -46,24 +51,32 @@ def _parsed(elements: DataFrame) -> DataFrame:
             .withColumn("parsable", F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull()))
 
 
+def parsed_messages(frames: DataFrame) -> DataFrame:
+    """Every message of every readable frame, parsed, with the flag ``parsable``."""
+    return _parsed(envelope_elements(frames))
+
+
 def unpack_frames(frames: DataFrame) -> DataFrame:
     """Typed results of every parsable message, in frame and array order.
 
     Columns: frame_id, received_at, position, offset and the ten result
     fields (text as text, averages as double, windows as UTC timestamps).
     """
-    return (_parsed(envelope_elements(frames)).where("parsable")
+    return message_results(parsed_messages(frames))
+
+
+def message_results(messages: DataFrame) -> DataFrame:
+    return (messages.where("parsable")
             .select("frame_id", "received_at", "position", "offset",
                     *[F.col(f"m.{c}").alias(c) for c in TEXT_FIELDS],
-                    F.col("m.avg_departure_delay").alias("avg_departure_delay"),
-                    F.col("m.avg_arrival_delay").alias("avg_arrival_delay"),
+                    number("avg_departure_delay"), number("avg_arrival_delay"),
                     parse_result_time(F.col("m.window_start")).alias("window_start"),
                     parse_result_time(F.col("m.window_end")).alias("window_end")))
 
 
-def unparsable_messages(frames: DataFrame) -> DataFrame:
-    """Count of skipped messages per frame (only frames with any)."""
-    return (_parsed(envelope_elements(frames)).where(~F.col("parsable"))
+def unparsable_messages(messages: DataFrame) -> DataFrame:
+    """Count of skipped ``parsed_messages`` per frame (only frames with any)."""
+    return (messages.where(~F.col("parsable"))
             .groupBy("frame_id").agg(F.count(F.lit(1)).alias("n_unparsable")))
 
 
@@ -74,7 +87,6 @@ def parse_result_log(log: DataFrame, column: str = "value") -> DataFrame:
     return (with_parsed(log.select(column), msg, "m")
             .where(F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull())
             .select(*[F.col(f"m.{c}").alias(c) for c in TEXT_FIELDS],
-                    F.col("m.avg_departure_delay").alias("avg_departure_delay"),
-                    F.col("m.avg_arrival_delay").alias("avg_arrival_delay"),
+                    number("avg_departure_delay"), number("avg_arrival_delay"),
                     parse_result_time(F.col("m.window_start")).alias("window_start"),
                     parse_result_time(F.col("m.window_end")).alias("window_end")))

@@ -51,12 +51,6 @@ def run_until_done(query: StreamingQuery) -> list[dict]:
     return list(query.recentProgress)
 
 
-def rows_dropped_by_watermark(progress: list[dict]) -> int:
-    """Input rows dropped as late over the given progress reports."""
-    return sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
-               for p in progress for op in p.get("stateOperators", []))
-
-
 class VersionedTable:
     """A table rewritten per micro-batch as ``<base>/v=<batch id>``.
 

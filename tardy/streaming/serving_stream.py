@@ -1,10 +1,10 @@
-"""Continuous serving state from delivered result frames.
+"""Continuous serving state from delivered frames or from the result log.
 
-One ``foreachBatch`` job folds every micro-batch of frames into:
+One ``foreachBatch`` job folds every micro-batch of results into:
 
 * ``latest``   -- latest result per stop (greatest window, then smallest offset)
 * ``upsert``   -- frame-ordered keyed state (last frame wins, first row in a frame)
-* ``reports``  -- leaderboard, zoom-6 heat grid and coverage, rewritten per batch
+* ``reports``  -- leaderboard, heat grid and coverage, rewritten per batch
 * ``history``  -- every distinct delivered result, appended idempotently
 
 Per-stop tables are rewritten as a new version per batch id (bounded by the
@@ -19,13 +19,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tardy import fs
 from tardy.operators import grid, history
 from tardy.operators import latest as lt
 from tardy.plans.serving import coverage_report, leaderboard_report
-from tardy.schemas import FRAMES_SCHEMA, STOP_DELAY_COLUMNS, STOP_DELAY_SCHEMA
+from tardy.schemas import FRAMES_SCHEMA, STOP_DELAY_COLUMNS
 from tardy.session import new_run_dir
 from tardy.sources import frames as fr
 from tardy.streaming.common import VersionedTable, run_until_done, table_stream, with_trigger
@@ -37,7 +36,9 @@ ALL_OUTPUTS = frozenset({"latest", "upsert", "reports", "history"})
 class ServingState:
     """Folder layout and per-batch fold of the serving tables."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, outputs=ALL_OUTPUTS):
+    def __init__(self, spark: SparkSession, out_dir: str, outputs=ALL_OUTPUTS,
+                 zoom: int = grid.DEFAULT_ZOOM, max_intensity: float = grid.DEFAULT_MAX_INTENSITY):
+        self.zoom, self.max_intensity = zoom, max_intensity
         self.spark, self.out_dir, self.outputs = spark, out_dir.rstrip("/"), set(outputs)
         if "reports" in self.outputs:
             self.outputs.add("latest")
@@ -53,22 +54,24 @@ class ServingState:
         table.write(merged, batch_id)
 
     def _append_history(self, results: DataFrame, batch_id: int) -> None:
-        fresh = history.distinct_results(results).withColumn(
-            "window_date", F.to_date("window_start"))
-        dates = [r[0] for r in fresh.select("window_date").distinct().collect()]
-        if fs.exists(self.spark, self.history_path):
-            # The schema is given: a history without results yet has no files to infer it from.
-            schema = (StructType(STOP_DELAY_SCHEMA.fields)
-                      .add("batch_id", "long").add("window_date", "date"))
-            existing = (self.spark.read.schema(schema).parquet(self.history_path)
-                        .where((F.col("batch_id") < batch_id) & F.col("window_date").isin(dates)))
-            fresh = history.new_results(fresh, existing)
-        (fresh.write.mode("overwrite").partitionBy("window_date")
-         .parquet(f"{self.history_path}/batch_id={batch_id}"))
+        fresh = history.with_day(history.distinct_results(results))
+        stored = history.stored_days(self.history_path, fresh, before_batch=batch_id)
+        if stored is not None:
+            fresh = history.new_results(fresh, stored)
+        (fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("window_date", "batch_id")
+         .parquet(self.history_path))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        results = (fr.unpack_frames(batch).where(F.col("stopId").isNotNull())
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+        """Fold a micro-batch of frames."""
+        self.fold(fr.unpack_frames(batch), batch_id)
+
+    def process_log(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold a micro-batch of result-log records."""
+        self.fold(undelivered(fr.parse_result_log(batch)), batch_id)
+
+    def fold(self, results: DataFrame, batch_id: int) -> None:
+        results = results.where(F.col("stopId").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if "latest" in self.outputs:
                 self._fold(self.latest, lt.pick_per_stop(results, lt.latest_order_key(),
@@ -81,7 +84,8 @@ class ServingState:
             if "reports" in self.outputs:
                 current = self.spark.read.parquet(self.latest.path(batch_id)).select(*STOP_DELAY_COLUMNS)
                 self.reports["leaderboard"].write(leaderboard_report(current), batch_id)
-                self.reports["heat_grid"].write(grid.heat_grid(grid.heat_points(current)), batch_id)
+                self.reports["heat_grid"].write(
+                    grid.heat_grid(grid.heat_points(current), self.zoom, self.max_intensity), batch_id)
                 self.reports["coverage"].write(coverage_report(current), batch_id)
             if "history" in self.outputs:
                 self._append_history(results, batch_id)
@@ -99,18 +103,40 @@ class ServingState:
         return self.reports[name].read_latest()
 
     def history_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.history_path).select(*STOP_DELAY_COLUMNS)
+        return history.read_history(self.spark, self.history_path)
+
+    def versions(self) -> list[int]:
+        """Batch ids whose state is stored."""
+        return sorted({v for table in (self.latest, self.upsert) for v in fs.versions(self.spark, table.base)})
+
+
+def undelivered(results: DataFrame) -> DataFrame:
+    """Results that come straight from the delay job, with the frame columns that the folds order by."""
+    return results.select("*", F.lit(0).cast("bigint").alias("frame_id"), F.lit(0).alias("position"),
+                          F.lit(0).cast("bigint").alias("offset"), F.col("window_end").alias("received_at"))
 
 
 def start_serving_stream(spark: SparkSession, frames_stream: DataFrame, out_dir: str,
-                         checkpoint: str, outputs=ALL_OUTPUTS,
-                         trigger: dict | None = None) -> tuple[StreamingQuery, ServingState]:
-    state = ServingState(spark, out_dir, outputs)
-    writer = (frames_stream.writeStream.foreachBatch(state.process)
-              .option("checkpointLocation", checkpoint))
+                         checkpoint: str, outputs=ALL_OUTPUTS, trigger: dict | None = None,
+                         **options) -> tuple[StreamingQuery, ServingState]:
+    """Keep the serving state of ``frames_stream``: frames, or result-log records (one column ``value``).
+
+    ``options`` are those of ``ServingState``.  A stream that starts anew counts
+    its batches from 0, so it is refused over the state of an earlier one.
+    """
+    state = ServingState(spark, out_dir, outputs, **options)
+    refuse_foreign_state(state, checkpoint)
+    process = state.process if "payload" in frames_stream.columns else state.process_log
+    writer = frames_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(), state
 
 
+def refuse_foreign_state(state: ServingState, checkpoint: str) -> None:
+    if state.versions() and not fs.exists(state.spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{state.out_dir} holds the state of a stream with another checkpoint than {checkpoint}; "
+                         "use that checkpoint, or a new output folder")
+
+
 def _run(spark: SparkSession, tables_dir: str, name: str, outputs) -> ServingState:
     run = new_run_dir(spark, name)
     q, state = start_serving_stream(spark, table_stream(spark, tables_dir, FRAMES, FRAMES_SCHEMA),

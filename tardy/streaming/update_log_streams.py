@@ -11,28 +11,29 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tardy import fs
 from tardy.functions.json_forms import stop_delay_json
 from tardy.operators import sketches
 from tardy.operators.enrich import join_registry, stop_delay_rows
 from tardy.operators.windows import DEFAULT_WINDOW, window_means
-from tardy.plans.update_log import hourly_rollup
+from tardy.plans.update_log import arrivals, closed_before, hourly_rollup, with_prior_max_event_time
 from tardy.schemas import UPDATE_LOG_SCHEMA
 from tardy.session import new_run_dir
 from tardy.sources import frames as fr
 from tardy.sources import registry as reg
 from tardy.sources import update_log as ul
-from tardy.streaming.common import (VersionedTable, rows_dropped_by_watermark, run_until_done,
-                                    table_stream, with_trigger)
+from tardy.streaming.common import VersionedTable, run_until_done, table_stream, with_trigger
 from tardy.tables import REGISTRY, UPDATE_LOG, table_path
 
 log = logging.getLogger(__name__)
 
 DEFAULT_LATENESS = "20 seconds"
+LATE_RECORD_DDL = ("topic_partition INT, log_offset BIGINT, ts TIMESTAMP, stopId STRING, window_start TIMESTAMP, "
+                   "window_end TIMESTAMP, prior_max_ts TIMESTAMP")
 
 
 def watermarked_log(log_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -63,15 +64,19 @@ def start_stop_delays_stream(spark: SparkSession, log_stream: DataFrame, registr
 
 
 def stop_delays_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the continuous stop-delay job over the whole log; return the result log rows."""
+    """Run the continuous stop-delay job over the whole log; return the result log rows.
+
+    Late records are kept and counted beside it.
+    """
     run = new_run_dir(spark, "stop_delays_stream")
+    late = start_late_record_stream(spark, table_stream(spark, tables_dir, UPDATE_LOG, UPDATE_LOG_SCHEMA),
+                                    f"{run}/late_records", f"{run}/late_checkpoint")
     q = start_stop_delays_stream(
         spark, table_stream(spark, tables_dir, UPDATE_LOG, UPDATE_LOG_SCHEMA),
         table_path(tables_dir, REGISTRY), f"{run}/result_log", f"{run}/checkpoint")
-    dropped = rows_dropped_by_watermark(run_until_done(q))
-    log.info("stop-delay stream dropped %d late rows", dropped)
-    spark.createDataFrame([(dropped,)], "rows_dropped_by_watermark bigint").write.mode(
-        "overwrite").json(f"{run}/late_row_report")
+    run_until_done(q)
+    run_until_done(late)
+    log.info("%d late records", read_late_records(spark, f"{run}/late_records").count())
     return fr.parse_result_log(spark.read.text(f"{run}/result_log"))
 
 
@@ -137,45 +142,53 @@ def stream_update_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/quarantine")
 
 
-# --- records dropped as late -----------------------------------------------
+# --- late records -----------------------------------------------------------
 
 def late_record_writer(spark: SparkSession, out_dir: str, window: str = DEFAULT_WINDOW,
                        lateness: str = DEFAULT_LATENESS):
-    """``foreachBatch`` function keeping the records the delay job drops as late.
-
-    It follows the engine's rule for late input: batch N filters input
-    with the watermark that was in effect when batch N-1 started, i.e. the
-    greatest event time of batches up to N-2 minus ``lateness``; a record is
-    dropped when its window ends at or before it.  (A row arriving in the
-    batch that closes its window still counts; the next one is dropped.)
-    The greatest event time seen after each batch is kept in
-    ``<out_dir>/max_ts`` so the rule survives restarts; late records go to
-    ``<out_dir>/late/batch_id=N``.  The rule matches the delay job batch
-    for batch as long as both read the same increments without empty
-    batches in between.
+    """``foreachBatch`` function keeping the records that arrive after their window has closed.
+
+    Lateness is judged by arrival order: a record is late if an earlier record
+    of its log partition has an event time at least ``lateness`` past the end of
+    its window.  So the records found do not depend on how the log is cut into
+    increments.  The delay job drops the late records that it reads in a later
+    increment than the one that closed their window; those of the same
+    increment it still counts.
+
+    Late records go to ``<out_dir>/late/batch_id=N``, and the greatest event
+    time of each log partition to ``<out_dir>/max_ts``, one row each.
     """
-    max_ts = VersionedTable(spark, f"{out_dir}/max_ts", keep=3)
+    seen = VersionedTable(spark, f"{out_dir}/max_ts", keep=3)
     lateness_s = _interval_seconds(lateness)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = max_ts.read_before(batch_id)
-        prev_max = prev.first()["max_ts"] if prev is not None else None
-        older = max_ts.read_before(batch_id - 1)
-        late_max = older.first()["max_ts"] if older is not None else None
-        recs = ul.update_records(batch).withColumn("w", F.window("ts", window))
-        if late_max is not None:
-            wm = F.lit(late_max) - F.expr(f"INTERVAL {lateness_s} SECONDS")
-            late = (recs.where(F.col("w.end") <= wm)
-                    .select("topic_partition", "log_offset", "ts", "stopId",
-                            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            wm.alias("watermark")))
+        rows = arrivals(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            newest = rows.groupBy("topic_partition").agg(F.max("ts").alias("max_ts"))
+            ordered = with_prior_max_event_time(rows)
+            before = seen.read_before(batch_id)
+            if before is not None:
+                before = before.withColumnRenamed("topic_partition", "of")
+                ordered = (ordered.join(before, ordered["topic_partition"].eqNullSafe(before["of"]), "left")
+                           .withColumn("prior_max_ts", F.greatest("prior_max_ts", "max_ts")).drop("of", "max_ts"))
+                newest = (newest.unionByName(before.withColumnRenamed("of", "topic_partition"))
+                          .groupBy("topic_partition").agg(F.max("max_ts").alias("max_ts")))
+            late = (ordered.where("is_record").withColumn("w", F.window("ts", window))
+                    .where(closed_before(F.col("w.end"), lateness_s))
+                    .select("topic_partition", "log_offset", "ts", "stopId", F.col("w.start").alias("window_start"),
+                            F.col("w.end").alias("window_end"), "prior_max_ts"))
             late.write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
-        batch_max = batch.agg(F.max("ts").alias("m")).first()["m"]
-        new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        max_ts.write(spark.createDataFrame([(new_max,)], "max_ts timestamp"), batch_id)
+            seen.write(newest, batch_id)
+        finally:
+            rows.unpersist()
     return process
 
 
+def read_late_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The late records found so far; their number is the job's count of late data."""
+    return spark.read.schema(LATE_RECORD_DDL).parquet(f"{out_dir}/late")
+
+
 def _interval_seconds(text: str) -> int:
     amount, unit = text.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
@@ -183,21 +196,17 @@ def _interval_seconds(text: str) -> int:
 
 
 def start_late_record_stream(spark: SparkSession, log_stream: DataFrame, out_dir: str,
-                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    writer = (log_stream.writeStream.foreachBatch(late_record_writer(spark, out_dir))
+                             checkpoint: str, trigger: dict | None = None, window: str = DEFAULT_WINDOW,
+                             lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+    writer = (log_stream.writeStream.foreachBatch(late_record_writer(spark, out_dir, window, lateness))
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger).start()
 
 
 def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the continuous stop-delay job drops because their window had closed."""
+    """Records that arrived after their window had closed, with what had closed it."""
     run = new_run_dir(spark, "stream_late_records")
     q = start_late_record_stream(spark, table_stream(spark, tables_dir, UPDATE_LOG, UPDATE_LOG_SCHEMA),
                                  f"{run}/out", f"{run}/checkpoint")
     run_until_done(q)
-    late_path = f"{run}/out/late"
-    if not fs.exists(spark, late_path):
-        return spark.createDataFrame([], "topic_partition int, log_offset bigint, ts timestamp, "
-                                         "stopId string, window_start timestamp, "
-                                         "window_end timestamp, watermark timestamp, batch_id int")
-    return spark.read.parquet(late_path)
+    return read_late_records(spark, f"{run}/out")

@@ -95,16 +95,18 @@ def test_watermark_sequence_and_late_records(spark, tmp_path):
                            max_files_per_trigger=1)
     q = uls.start_parquet_append(uls.window_means_stream_frame(stream()), str(tmp_path / "means"),
                             str(tmp_path / "ck1"), None)
-    dropped = uls.rows_dropped_by_watermark(run_until_done(q))
+    run_until_done(q)
     got = {(r.window_start, r.avg_arrival_delay, r.update_count)
            for r in spark.read.parquet(str(tmp_path / "means")).collect()}
     assert got == {(T0.replace(tzinfo=None), 258.0, 4),
                    (T0.replace(tzinfo=None) + dt.timedelta(seconds=30), 6.0, 2)}
-    assert dropped == 1
     q = uls.start_late_record_stream(spark, stream(), str(tmp_path / "late"), str(tmp_path / "ck2"))
     run_until_done(q)
     late = spark.read.parquet(str(tmp_path / "late" / "late")).collect()
-    assert [(r.log_offset, r.batch_id) for r in late] == [(6, 5)]
+    # Both arrive after the record of second 50; the means above still hold the first,
+    # read in the increment in which that record closes the window.
+    assert {(r.log_offset, r.batch_id, r.prior_max_ts) for r in late} == {
+        (o, o - 1, T0.replace(tzinfo=None) + dt.timedelta(seconds=50)) for o in (5, 6)}
 
 
 def frame_row(frame_id, seconds, results):
