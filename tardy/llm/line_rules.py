@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm.columns import indices, let, words_by
+from tardy.llm.columns import free_name, indices, let, words_by
 from tardy.tables import table_path
 
 SPACES = r"\x20\x09-\x0D"
@@ -85,17 +85,18 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     word_chars = F.length(F.regexp_replace(text, f"[{SPACES}]+", ""))
     symbols = F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))
     clean = F.array_join(F.filter(lines, lambda x: ~line_fails(x)), "\n")
+    measures = free_name(docs, "measures")
     measured = docs.withColumns({
-        "measures": F.struct(counts.alias("words"), word_chars.cast("long").alias("word_chars"),
+        measures: F.struct(counts.alias("words"), word_chars.cast("long").alias("word_chars"),
                              symbols.cast("long").alias("n_symbols"),
                              duplicates.cast("long").alias("n_dup_lines")),
         "clean_text": clean})
     return (measured.withColumns({
-                "n_words": F.col("measures.words.n"), "word_chars": F.col("measures.word_chars"),
-                "n_symbols": F.col("measures.n_symbols"), "n_dup_lines": F.col("measures.n_dup_lines"),
-                "n_repeat_words": F.col("measures.words.repeated"),
+                "n_words": F.col(f"{measures}.words.n"), "word_chars": F.col(f"{measures}.word_chars"),
+                "n_symbols": F.col(f"{measures}.n_symbols"), "n_dup_lines": F.col(f"{measures}.n_dup_lines"),
+                "n_repeat_words": F.col(f"{measures}.words.repeated"),
                 "n_clean_words": F.regexp_count("clean_text", F.lit(f"[^{SPACES}]+")).cast("long")})
-            .drop("measures")
+            .drop(measures)
             .withColumn("base_failed", F.expr(
                 f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"))
             .withColumn("kept", F.expr(

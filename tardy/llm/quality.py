@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.llm.arrays import buffer_of, text_blocks
+from tardy.llm.columns import free_name
 from tardy.llm.repeats import word_hashes
 from tardy.session import ship_package
 from tardy.tables import table_path
@@ -27,6 +28,8 @@ ROUNDS = 3
 SURE = 0.98  # calibrated probability from which a view passes on a label
 MIN_KEPT_GOOD = 0.995  # share of good held-out documents that the threshold keeps
 
+SCORES = ("text_score", "page_score", "quality_score")
+
 WORD_SLOTS = 256
 HASH_SLOTS = 16
 # Kinds of bytes: lower, upper, digit, blank, line end, full stop, comma, each mark of
@@ -135,10 +138,10 @@ class CoTrained:
         return sigmoid(odds[:, 0]), sigmoid(odds[:, 1]), sigmoid(odds @ self.blend[:-1] + self.blend[-1])
 
 
-def _inputs(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns that ``features`` reads."""
-    return docs.withColumns({"lang_hash": F.pmod(F.xxhash64("lang"), F.lit(HASH_SLOTS)),
-                             "source_hash": F.pmod(F.xxhash64("source"), F.lit(HASH_SLOTS))})
+def _hashes(lang: str = "lang_hash", source: str = "source_hash") -> list[Column]:
+    """The columns that ``features`` reads beside the text."""
+    return [F.pmod(F.xxhash64("lang"), F.lit(HASH_SLOTS)).alias(lang),
+            F.pmod(F.xxhash64("source"), F.lit(HASH_SLOTS)).alias(source)]
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = MAX_LABELLED,
               .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(unlabelled)
               .withColumn("label", F.lit(None).cast("double")))
     sample = known.unionByName(others.join(known.select("doc_id"), "doc_id", "left_anti"))
-    rows = (_inputs(docs).join(F.broadcast(sample), "doc_id")
+    rows = (docs.select("doc_id", "text", *_hashes()).join(F.broadcast(sample), "doc_id")
             .select(place.alias("place"), "label", F.coalesce("text", F.lit("")).alias("text"), "lang_hash", "source_hash")
             .mapInArrow(_sampled, "place bigint, label double, words binary, page binary").collect())
     rows.sort(key=lambda r: (r["place"], r["words"]))
@@ -182,24 +185,33 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     model = train(docs, labels)
-    names = ("text_score", "page_score", "quality_score")
-    docs = docs.drop(*names, "good")
+    docs = docs.drop(*SCORES, "good")
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     if model is None:
-        return docs.withColumns({n: F.lit(None).cast("double") for n in names}).withColumn("good", has_words)
+        return docs.withColumns({n: F.lit(None).cast("double") for n in SCORES}).withColumn("good", has_words)
     own = docs.columns
+    lang, source = free_name(docs, "lang_hash"), free_name(docs, "source_hash")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            scores = model.scores(list(features(batch)))
+            read = pa.RecordBatch.from_arrays([batch.column(c) for c in ("text", lang, source)],
+                                              ["text", "lang_hash", "source_hash"])
+            scores = model.scores(list(features(read)))
             columns = [batch.column(c) for c in own] + [pa.array(s.astype(float)) for s in scores]
-            yield pa.RecordBatch.from_arrays(columns, [*own, *names])
+            yield pa.RecordBatch.from_arrays(columns, [*own, *SCORES])
 
-    schema = docs.limit(0).withColumns({n: F.lit(0.0) for n in names}).schema
-    return _inputs(docs).mapInArrow(run, schema).withColumn(
+    schema = docs.limit(0).withColumns({n: F.lit(0.0) for n in SCORES}).schema
+    return docs.select("*", *_hashes(lang, source)).mapInArrow(run, schema).withColumn(
         "good", has_words & (F.col("quality_score") >= model.threshold))
 
 
+def drop_bad(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that ``score_quality`` rejects; all columns stay as they are."""
+    own = {c: free_name(docs, f"own_{c}") for c in docs.columns if c.lower() in (*SCORES, "good")}
+    scored = score_quality(docs.withColumnsRenamed(own), labels).where("good").drop(*SCORES, "good")
+    return scored.withColumnsRenamed({free: c for c, free in own.items()}).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of every document by text, by page and by both, and whether it is good."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tardy.llm.arrays import whole_groups
+from tardy.llm.columns import free_name
 from tardy.llm.staging import stage
 from tardy.session import ship_package
 from tardy.tables import table_path
@@ -217,11 +218,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits
     Documents without an id come last; rows that repeat id and text count as one.
     """
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("least")
+    kept_id, kept_version = free_name(docs, "kept_id"), free_name(docs, "kept_version")
     kept = (near_duplicates(docs, shingle, max_bits).groupBy("root").agg(least)
-            .select(F.col("least.doc_id").alias("kept_id"), F.col("least.version").alias("kept_version")))
-    own = F.xxhash64("text")
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (own == kept["kept_version"]))
-            .dropDuplicates(["kept_id", "kept_version"]).select(*docs.columns))
+            .select(F.col("least.doc_id").alias(kept_id), F.col("least.version").alias(kept_version)))
+    same = docs["doc_id"].eqNullSafe(kept[kept_id]) & (F.xxhash64(docs["text"]) == kept[kept_version])
+    return docs.join(kept, same).dropDuplicates([kept_id, kept_version]).select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
