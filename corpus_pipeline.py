@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tardy.llm.contamination import drop_contaminated
 from tardy.llm.mixing import take_mix
-from tardy.llm.quality import score_quality
+from tardy.llm.quality import drop_bad
 from tardy.llm.secrets import redact_secrets
 from tardy.llm.simhash import drop_near_duplicates
 from tardy.llm.staging import stage
@@ -25,7 +25,7 @@ from tardy.tables import table_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return score_quality(docs, labels).where("good").select(*docs.columns)
+    return drop_bad(docs, labels)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
