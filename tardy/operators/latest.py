@@ -1,7 +1,7 @@
 """Latest result per stop, and the frame-ordered keyed upsert.
 
-Both are expressed as one hash aggregation with ``max_by`` over an ordering
-key, so they combine map-side (a hot stop costs one row per task before
+Both are expressed as one aggregation with ``max_by`` over an ordering key
+(Spark sorts for it, as the rows kept are structs), so they combine map-side (a hot stop costs one row per task before
 the shuffle) and do not depend on how the input is split or ordered.
 """
 
