@@ -2,7 +2,8 @@
 
 One view sees the text: which words and which kinds of neighbouring
 characters it uses.  The other sees the page: language, source, length and
-layout.  Both start from labelled documents.  In each round a view labels the
+layout.  Both start from labelled documents, of which toxic ones count as bad
+whatever their quality.  In each round a view labels the
 unlabelled documents it is sure of, for the other view to learn from.  In the
 end both views are calibrated on held-out labels and combined.
 """
@@ -154,13 +155,17 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(docs: DataFrame, labels: DataFrame, labelled: int = MAX_LABELLED,
           unlabelled: int = MAX_UNLABELLED) -> CoTrained | None:
-    """Co-train on ``labels`` (``doc_id``, ``quality`` 0 or 1) and a sample of other documents.
+    """Co-train on ``labels`` and a sample of other documents.
 
-    Returns None without documents of both labels.
+    ``labels`` has ``doc_id``, ``quality`` (0 or 1) and, if known, ``toxic`` (0
+    or 1).  Good documents have quality 1 and are not toxic.  Returns None
+    without documents of both labels.
     """
     place = F.xxhash64("doc_id")
-    known = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-             .agg(F.min("quality").cast("double").alias("label")).orderBy(place, "doc_id").limit(labelled))
+    toxic = F.coalesce(F.col("toxic") != 0, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
+    label = F.when(toxic, 0).when(F.col("quality").isin(0, 1), F.col("quality")).cast("double")
+    known = (labels.select("doc_id", label.alias("label")).where("doc_id IS NOT NULL AND label IS NOT NULL")
+             .groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(place, "doc_id").limit(labelled))
     others = (docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
               .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(unlabelled)
               .withColumn("label", F.lit(None).cast("double")))

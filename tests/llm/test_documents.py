@@ -129,6 +129,19 @@ def test_quality_on_held_out_documents(spark):
     assert score_quality(docs, labels.where("quality = 1")).where("good").count() == 400
 
 
+def test_toxic_documents_are_bad_whatever_their_quality(spark):
+    # The texts and the insult are made up for the test.
+    rng = random.Random(6)
+    words = ["alpha", "beta", "gamma", "delta", "water", "house", "river", "light"]
+    texts = [" ".join(rng.choices(words + ["blockhead"] * (i % 4 == 0), k=60)) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, 1 if i % 4 == 0 else rng.choice([0, None])) for i in range(200)],
+                                   "doc_id long, quality int, toxic int")
+    good = {r.doc_id: r.good for r in score_quality(docs, labels).collect()}
+    assert sum(good[i] == (i % 4 > 0) for i in range(200, 400)) >= 190
+
+
 def test_mix_follows_targets(corpus):
     rows = mix_sources(corpus).collect()
     assert Counter((r.doc_id, r["size"]) for r in rows) == Counter(
