@@ -31,7 +31,9 @@ MIN_KEPT_GOOD = 0.995  # share of good held-out documents that the threshold kee
 
 SCORES = ("text_score", "page_score", "quality_score")
 
-WORD_SLOTS = 256
+WORD_SLOTS = 1 << 14  # enough to keep the few words that decide apart from ordinary ones
+WORD_WEIGHT = 0.1  # value of a used word beside the other columns
+WORD_PRIOR = 5  # documents of each label that every word counts as used in beforehand
 HASH_SLOTS = 16
 # Kinds of bytes: lower, upper, digit, blank, line end, full stop, comma, each mark of
 # "!?#$%&*|", other ASCII; bytes of other characters count as lower-case letters.
@@ -42,6 +44,54 @@ KINDS[48:58] = 2
 KINDS[[32, 10, 46, 44]] = 3, 4, 5, 6
 for _slot, _mark in enumerate(b"!?#$%&*|"):
     KINDS[_mark] = 7 + _slot
+# Words are lower-cased runs of ASCII letters, digits and all bytes of other characters.
+WORD_BYTES = np.full(256, 32, np.uint8)
+for _range in (range(48, 58), range(97, 123), range(128, 256)):
+    WORD_BYTES[_range] = _range
+WORD_BYTES[65:91] = range(97, 123)
+
+
+class TextRows:
+    """Rows of a matrix: some dense columns, then one for each word slot, of which few are set.
+
+    A row holds ``WORD_WEIGHT`` in the slots of its words.  ``offsets`` delimit
+    the rows in ``slots``.
+    """
+
+    __array_ufunc__ = None  # arrays leave ``@`` to this class
+
+    def __init__(self, dense: np.ndarray, slots: np.ndarray, offsets: np.ndarray):
+        self.dense, self.slots, self.offsets = dense, slots, offsets
+        self.shape = len(dense), dense.shape[1] + WORD_SLOTS
+        self.rows = np.repeat(np.arange(len(dense)), np.diff(offsets))
+
+    def __getitem__(self, rows: np.ndarray | list[int]) -> TextRows:
+        rows = np.asarray(rows, np.int64)
+        counts = np.diff(self.offsets)[rows]
+        offsets = np.append(0, np.cumsum(counts))
+        at = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], counts)
+        return TextRows(self.dense[rows], self.slots[at], offsets)
+
+    def __matmul__(self, w: np.ndarray) -> np.ndarray:
+        first = self.dense.shape[1]
+        words = np.bincount(self.rows, w[first:][self.slots], len(self.dense))
+        return (self.dense @ w[:first] + WORD_WEIGHT * words).astype(np.float32)
+
+    def __rmatmul__(self, by_row: np.ndarray) -> np.ndarray:
+        words = np.bincount(self.slots, by_row[self.rows], WORD_SLOTS)
+        return np.concatenate([by_row @ self.dense, WORD_WEIGHT * words]).astype(np.float32)
+
+    def scales(self, y: np.ndarray) -> np.ndarray:
+        """How much each column counts in a fit: words by how unevenly the labels ``y`` use them."""
+        used = [np.bincount(self.slots, (y[self.rows] > 0.5) == label, WORD_SLOTS) for label in (True, False)]
+        share = [(u + WORD_PRIOR) / (label.sum() + 2 * WORD_PRIOR) for u, label in zip(used, (y > 0.5, y <= 0.5))]
+        return np.concatenate([np.ones(self.dense.shape[1]), np.abs(np.log(share[0] / share[1]))]).astype(np.float32)
+
+    def squares(self, scales: np.ndarray) -> np.ndarray:
+        """Sum of squares of each row after scaling its columns."""
+        first = self.dense.shape[1]
+        words = np.bincount(self.rows, scales[first:][self.slots] ** 2, len(self.dense))
+        return ((self.dense * scales[:first]) ** 2).sum(1) + WORD_WEIGHT ** 2 * words
 
 
 def _frequencies(rows: np.ndarray, slots: np.ndarray, n_rows: int, n_slots: int) -> np.ndarray:
@@ -49,7 +99,7 @@ def _frequencies(rows: np.ndarray, slots: np.ndarray, n_rows: int, n_slots: int)
     return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)).astype(np.float32)
 
 
-def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def features(batch: pa.RecordBatch) -> tuple[TextRows, np.ndarray]:
     """Text view and page view of each row of ``text``, ``lang_hash`` and ``source_hash``."""
     data, ends = buffer_of(batch.column("text"))
     n = batch.num_rows
@@ -57,15 +107,13 @@ def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     kinds = KINDS[data].astype(np.int64)
     rows = np.repeat(np.arange(n), sizes)
     pairs = _frequencies(rows[1:], kinds[:-1] * 16 + kinds[1:], n, 256) if len(data) > 1 else np.zeros((n, 256), np.float32)
-    words, starts, stops, offsets = word_hashes(data, ends)
+    words, _, _, offsets = word_hashes(WORD_BYTES[data], ends)
     counts = np.diff(offsets)
-    word_rows = np.repeat(np.arange(n), counts)
-    used = _frequencies(word_rows, (words % np.uint64(WORD_SLOTS)).astype(np.int64), n, WORD_SLOTS)
-    order = np.lexsort((words, word_rows))
-    new = np.ones(len(words), bool)
-    new[1:] = np.diff(words[order]).astype(bool) | np.diff(word_rows[order]).astype(bool)
-    distinct = np.bincount(word_rows[order][new], minlength=n) / np.maximum(counts, 1)
-    text = np.column_stack([pairs, used, distinct, np.ones(n)]).astype(np.float32)
+    used = np.unique(np.repeat(np.arange(n), counts) * WORD_SLOTS + (words % np.uint64(WORD_SLOTS)).astype(np.int64))
+    offsets = np.searchsorted(used, np.arange(n + 1) * WORD_SLOTS)
+    distinct = np.diff(offsets) / np.maximum(counts, 1)
+    dense = np.column_stack([pairs, distinct, np.ones(n)]).astype(np.float32)
+    text = TextRows(dense, (used % WORD_SLOTS).astype(np.int32), offsets)
 
     lines = np.bincount(rows[data == 10], minlength=n) + 1 if len(data) else np.ones(n)
     page = np.zeros((n, 2 * HASH_SLOTS + 5), np.float32)
@@ -76,17 +124,19 @@ def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return text, page
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 200, decay: float = 1e-4) -> np.ndarray:
+def fit_logistic(x: TextRows | np.ndarray, y: np.ndarray, steps: int = 200, decay: float = 1e-4) -> np.ndarray:
     """Logistic regression by accelerated gradient steps; both classes weigh the same."""
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
     weight = np.where(y > 0.5, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
-    rate = 4.0 / max(float((weight * (x * x).sum(1)).mean()), 1e-6)
+    words = isinstance(x, TextRows)
+    scales = x.scales(y) if words else np.ones(x.shape[1], np.float32)
+    rate = 4.0 / max(float((weight * (x.squares(scales) if words else (x * x).sum(1))).mean()), 1e-6)
     w = before = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
         ahead = w + (step / (step + 3)) * (w - before)
-        error = weight * (1 / (1 + np.exp(-(x @ ahead))) - y)
-        before, w = w, ahead - rate * (error @ x / len(y) + decay * ahead)
-    return w.astype(np.float32)
+        error = weight * (1 / (1 + np.exp(-(x @ (scales * ahead)))) - y)
+        before, w = w, ahead - rate * (scales * (error @ x) / len(y) + decay * ahead)
+    return (scales * w).astype(np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -96,7 +146,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 class CoTrained:
     """Weights of both views, their calibrations and combination, and the threshold."""
 
-    def __init__(self, views: list[np.ndarray], labels: np.ndarray):
+    def __init__(self, views: list[TextRows | np.ndarray], labels: np.ndarray):
         """``views`` have one row per document; ``labels`` are 1, 0 or NaN for unlabelled."""
         known = np.flatnonzero(~np.isnan(labels))
         held, first = known[::4], np.setdiff1d(known, known[::4])
@@ -129,11 +179,11 @@ class CoTrained:
             w = w - np.linalg.solve(hessian, x.T @ (p - labels) / len(x) + 1e-3 * w)
         return w
 
-    def _odds(self, views: list[np.ndarray]) -> np.ndarray:
+    def _odds(self, views: list[TextRows | np.ndarray]) -> np.ndarray:
         return np.column_stack([slope * (x @ w) + shift
                                 for x, w, (slope, shift) in zip(views, self.weights, self.scales)])
 
-    def scores(self, views: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def scores(self, views: list[TextRows | np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probability of good quality by text, by page, and by both."""
         odds = self._odds(views)
         return sigmoid(odds[:, 0]), sigmoid(odds[:, 1]), sigmoid(odds @ self.blend[:-1] + self.blend[-1])
@@ -148,9 +198,11 @@ def _hashes(lang: str = "lang_hash", source: str = "source_hash") -> list[Column
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches):
         text, page = features(batch)
+        slots = [text.slots[a:b] for a, b in zip(text.offsets[:-1], text.offsets[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("place"), batch.column("label"), pa.array([r.tobytes() for r in text], pa.binary()),
-             pa.array([r.tobytes() for r in page], pa.binary())], ["place", "label", "words", "page"])
+            [batch.column("place"), batch.column("label"),
+             *(pa.array([r.tobytes() for r in rows], pa.binary()) for rows in (text.dense, slots, page))],
+            ["place", "label", "pairs", "words", "page"])
 
 
 def train(docs: DataFrame, labels: DataFrame, labelled: int = MAX_LABELLED,
@@ -172,12 +224,15 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = MAX_LABELLED,
     sample = known.unionByName(others.join(known.select("doc_id"), "doc_id", "left_anti"))
     rows = (docs.select("doc_id", "text", *_hashes()).join(F.broadcast(sample), "doc_id")
             .select(place.alias("place"), "label", F.coalesce("text", F.lit("")).alias("text"), "lang_hash", "source_hash")
-            .mapInArrow(_sampled, "place bigint, label double, words binary, page binary").collect())
-    rows.sort(key=lambda r: (r["place"], r["words"]))
+            .mapInArrow(_sampled, "place bigint, label double, pairs binary, words binary, page binary").collect())
+    rows.sort(key=lambda r: (r["place"], r["pairs"], r["words"]))
     y = np.array([np.nan if r["label"] is None else r["label"] for r in rows], np.float32)
     if min((y == 1).sum(), (y == 0).sum()) < 8:
         return None
-    return CoTrained([np.stack([np.frombuffer(r[name], np.float32) for r in rows]) for name in ("words", "page")], y)
+    pairs, page = (np.stack([np.frombuffer(r[name], np.float32) for r in rows]) for name in ("pairs", "page"))
+    offsets = np.append(0, np.cumsum([len(r["words"]) // 4 for r in rows]))
+    slots = np.frombuffer(b"".join(r["words"] for r in rows), np.int32)
+    return CoTrained([TextRows(pairs, slots, offsets), page], y)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

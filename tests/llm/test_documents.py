@@ -142,6 +142,25 @@ def test_toxic_documents_are_bad_whatever_their_quality(spark):
     assert sum(good[i] == (i % 4 > 0) for i in range(200, 400)) >= 190
 
 
+def test_few_insults_decide_among_many_words(spark):
+    # The texts and their insults are made up for the test.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghiklmnoprstu", k=rng.randint(3, 8))) for _ in range(4000)]
+    insults = ["blockhead", "nitwit", "dimwit", "numpty"]
+    rows, labels = [], []
+    for i in range(1200):
+        text = rng.choices(words, k=150)
+        for at in rng.sample(range(150), 3 if i % 5 == 0 else 0):
+            text[at] = rng.choice(insults) + rng.choice(["", ",", "."])
+        rows.append((i, " ".join(text), "en", f"s{i % 7}"))
+        labels.append((i, 1, 1 if i % 5 == 0 else rng.choice([0, None])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    known = spark.createDataFrame(labels[:800], "doc_id long, quality int, toxic int")
+    good = {r.doc_id: r.good for r in score_quality(docs, known).collect()}
+    assert sum(good[i] for i in range(800, 1200, 5)) <= 4
+    assert sum(good[i] for i in range(800, 1200) if i % 5) >= 310
+
+
 def test_mix_follows_targets(corpus):
     rows = mix_sources(corpus).collect()
     assert Counter((r.doc_id, r["size"]) for r in rows) == Counter(
