@@ -5,7 +5,7 @@ stage takes (spark, docs, tables_dir) and works on what the one before kept:
 
 1. quality: documents that the quality classifier rejects go
 2. near_duplicates: one document of each near-duplicate group stays
-3. benchmarks: documents contaminated with benchmark passages go
+3. benchmarks: documents contaminated with benchmark passages go; from others the passages are cut
 4. secrets: credentials are replaced by a mark
 5. mix: documents are taken by source weights, with the copies to train on
 """

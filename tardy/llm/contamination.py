@@ -8,6 +8,7 @@ reaches a window, the window's words are hit.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy.llm.columns import free_name
 from tardy.llm.repeats import covered
 from tardy.llm.staging import stage
 from tardy.session import ship_package
@@ -28,6 +30,7 @@ BLOCK_WORDS = 200_000
 # Lower-cases A-Z and blanks out all ASCII but letters and digits.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isdigit() or 97 <= c <= 122 else 32
                for c in range(256))
+WORD = re.compile(rb"[^ ]+")
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -194,12 +197,46 @@ def contamination_report(hits: DataFrame) -> DataFrame:
             .withColumn("contaminated", F.expr("n_hit > 0 AND 20 * n_hit >= n_words")))
 
 
+def cut_words(text: str, spans: list[dict], least: int) -> str:
+    """``text`` without the spans (in normal words) that have ``least`` words or more."""
+    data = text.encode()
+    words = [m.span() for m in WORD.finditer(data.translate(NORMAL))]
+    parts, at = [], 0
+    for span in spans:
+        if span["stop"] - span["start"] >= least:
+            parts.append(data[at:words[span["start"]][0]])
+            at = words[span["stop"] - 1][1]
+    return b"".join([*parts, data[at:]]).decode()
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without those that ``contaminated`` marks; all others stay as they are."""
-    gone = stage(contamination_report(benchmark_hits(docs, items, window)).where("contaminated")
-                 .selectExpr("doc_id AS gone_id", "version AS gone_version").distinct(), "contaminated")
-    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64("text") == gone["gone_version"])
-    return docs.join(gone, same, "left_anti")
+    """``docs`` without those that ``contaminated`` marks, and without benchmark passages in the others.
+
+    A passage is a run of ``window`` hit words or more; shorter ones, which only
+    items shorter than the window have, stay.  Other columns stay as they are.
+    """
+    hits = stage(contamination_report(benchmark_hits(docs, items, window)).where("n_hit > 0")
+                 .select(F.col("doc_id").alias("hit_id"), F.col("version").alias("hit_version"),
+                         F.col("spans").alias("hit_spans"), F.col("contaminated").alias("hit_most"))
+                 .dropDuplicates(["hit_id", "hit_version"]), "contaminated")
+    names = {c: free_name(docs, c) for c in hits.columns}
+    hits = hits.withColumnsRenamed(names)
+    doc, version, spans, most = names.values()
+    same = docs["doc_id"].eqNullSafe(hits[doc]) & (F.xxhash64(docs["text"]) == hits[version])
+    kept = docs.join(hits, same, "left").where(~F.coalesce(F.col(most), F.lit(False)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(spans)
+            batch = batch.drop_columns([spans])
+            if found.null_count < len(found):
+                texts = [cut_words(text.as_py(), hit.as_py(), window) if hit.is_valid else text.as_py()
+                         for text, hit in zip(batch.column("text"), found)]
+                at = batch.schema.get_field_index("text")
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch
+
+    return kept.select(*(docs[c] for c in docs.columns), spans).mapInArrow(cut, docs.schema)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

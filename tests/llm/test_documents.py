@@ -60,6 +60,16 @@ def test_contamination_matches_brute_force(spark, corpus):
     assert clean.count() == report.where("NOT contaminated").count()
 
 
+def test_benchmark_passages_are_cut_from_long_documents(spark):
+    item = " ".join(f"item{i}" for i in range(37))
+    before, after = (" ".join(f"{name}{i}" for i in range(500)) for name in ("é", "after"))
+    docs = spark.createDataFrame([(1, f"{before}. {item.title()}! {after}", 7), (2, item, 7), (3, before, 7), (4, None, 7)],
+                                 "doc_id long, text string, hit_spans int")
+    items = spark.createDataFrame([(1, item), (2, "after1 after2")], "item_id long, text string")
+    rows = {r.doc_id: (r.text, r.hit_spans) for r in drop_contaminated(docs, items).collect()}
+    assert rows == {1: (f"{before}. ! {after}", 7), 3: (before, 7), 4: (None, 7)}
+
+
 def test_line_rules_match_brute_force(corpus):
     expected = Counter()
     for row in corpus.collect():
