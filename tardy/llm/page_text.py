@@ -43,10 +43,25 @@ SURROUNDING_WORDS = set(
     "menu nav navbar navigation breadcrumb breadcrumbs header footer notice cookie cookies consent popup "
     "modal newsletter subscribe signup login share sharing social related recommended comment comments "
     "disqus replies respond widget alert complementary contentinfo search toolbar pagination".split())
+# Such parts can hold more text than the article: they are kept only around a page's title or main part.
+WORDY = set("cookie cookies consent notice comment comments disqus replies respond".split())
+# With one of these, a name such as "with-sidebar" tells what an element has, not what it is.
+POSSESSIVE = set("with without has no hide show".split())
 ROOTS = {"html", "body", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
+def named_surroundings(attrs: str) -> set[str]:
+    """Words for surroundings in those labels of an element that say what it is."""
+    found: set[str] = set()
+    for value in LABELS.findall(attrs):
+        for label in value.strip("\"'").split():
+            words = {w.lower() for w in LABEL_WORD.findall(label)}
+            if words.isdisjoint(POSSESSIVE):
+                found |= words & SURROUNDING_WORDS
+    return found
+
+
 class Page:
     """Block elements of a page in page order, with their text.
 
@@ -56,6 +71,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tag, self.parent, self.outside = ["body"], [-1], [False]
+        self.named: list[set[str]] = [set()]  # surroundings that an element's labels name
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self._stack: list[tuple[str, int]] = [("body", 0)]
@@ -69,11 +85,37 @@ class Page:
                 self._element(token["tag"].lower(), token["attrs"], bool(token["end"]))
         self._add(html[at:])
         self._flush()
+        if any(self.named):
+            self._exclude_named()
+        self._add_up()
+
+    def _add_up(self) -> None:
+        """Add the counts of every element to those around it."""
         for node in range(len(self.tag) - 1, 0, -1):
             if not self.outside[node]:
                 for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
                     counts[self.parent[node]] += counts[node]
 
+    def _exclude_named(self) -> None:
+        """Put elements outside whose labels name surroundings, but none that holds the densest subtree."""
+        titled = [tag in ("h1", "main") for tag in self.tag]
+        for node in range(len(self.tag) - 1, 0, -1):
+            titled[self.parent[node]] |= titled[node]
+        own, tags_only = [self.chars, self.tags, self.link_chars, self.link_tags], self.outside
+        self.outside = self._inherited([out or bool(named & WORDY) and not title for out, named, title in
+                                        zip(tags_only, self.named, titled)])
+        self.chars, self.tags, self.link_chars, self.link_tags = (list(counts) for counts in own)
+        self._add_up()
+        holders = set(self.path(self.densest(self.densities())))
+        self.chars, self.tags, self.link_chars, self.link_tags = own
+        self.outside = self._inherited([out or bool(named) and node not in holders for node, (out, named) in
+                                        enumerate(zip(tags_only, self.named))])
+
+    def _inherited(self, outside: list[bool]) -> list[bool]:
+        for node in range(1, len(outside)):
+            outside[node] |= outside[self.parent[node]]
+        return outside
+
     def _add(self, text: str) -> None:
         if text:
             text = unescape(text)
@@ -116,12 +158,11 @@ class Page:
                 break
             if name in SCOPES:
                 break
-        words = {w.lower() for value in LABELS.findall(attrs) for w in LABEL_WORD.findall(value)} if attrs else ()
         parent = self._stack[-1][1]
         self.tag.append(tag)
         self.parent.append(parent)
-        self.outside.append(self.outside[parent] or tag in SURROUNDINGS
-                            or tag not in ROOTS and not SURROUNDING_WORDS.isdisjoint(words))
+        self.outside.append(self.outside[parent] or tag in SURROUNDINGS)
+        self.named.append(named_surroundings(attrs) if attrs and tag not in ROOTS else set())
         for counts, first in ((self.chars, 0), (self.tags, 1), (self.link_chars, 0), (self.link_tags, 0)):
             counts.append(first)
         self._stack.append((tag, len(self.tag) - 1))
@@ -142,20 +183,32 @@ class Page:
         adjusted = math.log(max(chars / links * tags / link_tags, 1.0)) / math.log(max(base, 1.001))
         return chars / tags * adjusted
 
+    def densities(self) -> list[float]:
+        return [0.0 if out else self.density(node) for node, out in enumerate(self.outside)]
+
+    def densest(self, density: list[float]) -> int:
+        """The element whose children's densities have the largest sum."""
+        sums = [0.0] * len(density)
+        for node in range(1, len(density)):
+            sums[self.parent[node]] += density[node]
+        return max(range(len(sums)), key=lambda n: (sums[n], -n))
+
+    def path(self, node: int) -> list[int]:
+        """``node`` and all elements around it."""
+        path = [node]
+        while path[-1]:
+            path.append(self.parent[path[-1]])
+        return path
+
 
 def main_text(html: str | None) -> str:
     """The text of the densest part of a page, its blocks joined by one space."""
     if not html:
         return ""
     page = Page(html)
-    density = [0.0 if out else page.density(n) for n, out in enumerate(page.outside)]
-    sums = [0.0] * len(density)
-    for node in range(1, len(density)):
-        sums[page.parent[node]] += density[node]
-    best = max(range(len(sums)), key=lambda n: (sums[n], -n))
-    path = [best]
-    while path[-1]:
-        path.append(page.parent[path[-1]])
+    density = page.densities()
+    best = page.densest(density)
+    path = page.path(best)
     threshold = min(density[n] for n in path)
     # An article counts as a whole, however its sections are nested.
     best = next((n for n in reversed(path) if page.tag[n] in ("article", "main")), best)

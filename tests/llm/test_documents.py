@@ -201,6 +201,18 @@ def test_main_text(spark):
     assert [r.text for r in rows[2:]] == ["", "", ""]
 
 
+def test_labels_of_wrappers_do_not_hide_the_article():
+    story = "<h1>A title</h1><p>The first paragraph has a good many words to read.</p><p>The second has some more of them.</p>"
+    text = "A title The first paragraph has a good many words to read. The second has some more of them."
+    around = "<div class='sidebar'><p>Other things</p></div>"
+    for wrapper in ("div class='layout with-sidebar'", "article class='post no-comments'", "div class='header-layout'",
+                    "div id=share", "section class='related comments'"):
+        tag = wrapper.split()[0]
+        assert main_text(f"<body>{around}<{wrapper}><div>{story}</div></{tag}></body>") == text, wrapper
+    thread = "<p>I do not agree with any of this, and I will say so at length.</p>" * 20
+    assert main_text(f"<body><div>{story}</div><div class='comments'>{thread}</div></body>") == text
+
+
 def test_empty_tables(spark, no_documents):
     items = spark.createDataFrame([(1, "some item")], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
