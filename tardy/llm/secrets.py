@@ -2,15 +2,18 @@
 
 The rules find assignments, access keys and long hexadecimal strings.  Every
 other candidate (a run of key-like characters with a digit) is judged by a
-convolutional network over the characters of the candidate and around it.
-The network is trained on labelled findings: what the rules confirm against
-all other candidates.
+convolutional network over the characters of the candidate and around it, in
+overlapping windows.  The network is trained on labelled findings: the values
+that the rules confirm, against candidates of kinds known to be harmless.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,22 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 DIGIT = re.compile(r"[0-9]")
 KEY_CHARS = re.compile(r"[A-Za-z0-9+/_.=:@-]*")
 KEY_BEFORE = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=:@-")
+REDRAWN = 3  # times that each credential serves with other characters
+KEY_ALPHABET = string.ascii_letters + string.digits
 MIN_CANDIDATE = 12
-
-BEFORE, INSIDE = 24, 40  # characters that the network sees before and from the start of a candidate
+# Whole candidates that are no credentials: mail addresses, dates and times, IP addresses, and
+# links.  None may hold a long part that mixes letters and digits, as a key does.
+HARMLESS = re.compile(
+    r"""(?:mailto:)?[a-z0-9_.+-]+@[a-z0-9-]+(?:\.[a-z0-9-]+)+\.?
+      | [0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-]?[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9:]+)?)?\.?
+      | [0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?\.?
+      | (?:https?:)?(?://)?(?:[a-z0-9-]+\.)+[a-z]{2,}(?::[0-9]{1,5})?(?:/[a-z0-9_.=/-]*)?""", re.I | re.A | re.X)
+KEY_LIKE = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{12,}|[0-9]{12,}")
+
+# The network sees windows of a candidate: characters before and from the start of each window.
+BEFORE, INSIDE, AFTER = 24, 40, 8
+STEP = 20  # between windows; every 44 characters lie whole in one
+TRAINING_WINDOWS = 8  # of one finding at most
 MAX_FINDINGS = 3000  # training sample of each label, by hash order
 MIN_RECALL = 0.98
 
@@ -58,13 +74,33 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
 
 
 def findings(text: str) -> list[dict]:
-    """Rule findings and further candidates (kind 3) with their surroundings."""
+    """Rule findings and further candidates (kind 3) with their surroundings.
+
+    ``context`` starts ``BEFORE`` characters before the value, which for an
+    assignment comes after the keyword.
+    """
     found = rule_findings(text)
     taken = [(start, stop) for _, start, stop in found]
     found += [(3, a, b) for a, b in candidates(text) if all(b <= x or y <= a for x, y in taken)]
-    return [{"kind": kind, "start": a, "stop": b,
-             "context": text[max(a - BEFORE, 0):a].rjust(BEFORE) + text[a:min(b + 8, a + INSIDE)]}
-            for kind, a, b in sorted(found, key=lambda f: (f[1], f[0]))]
+    listed = []
+    for kind, a, b in sorted(found, key=lambda f: (f[1], f[0])):
+        value = ASSIGN.match(text, a).start(2) if kind == 0 else a
+        listed.append({"kind": kind, "start": a, "stop": b,
+                       "context": text[max(value - BEFORE, 0):value].rjust(BEFORE) + text[value:b + AFTER]})
+    return listed
+
+
+def windows(context: str) -> list[str]:
+    """Overlapping parts of a context that together show the whole candidate."""
+    last = max(len(context) - BEFORE - INSIDE, 0)
+    return [context[at:at + BEFORE + INSIDE] for at in range(0, last + STEP, STEP)]
+
+
+def example(kind: int, value: str) -> bool | None:
+    """Whether a value is a credential (by a rule) or harmless; None if neither is known."""
+    if kind < 3:
+        return True if len(value) >= MIN_CANDIDATE and DIGIT.search(value) else None
+    return False if HARMLESS.fullmatch(value) and not KEY_LIKE.search(value) else None
 
 
 def encode(contexts: list[str]) -> np.ndarray:
@@ -128,20 +164,25 @@ class CharacterNetwork:
         self._calibrate(self._forward(x[held])[3], y[held])
 
     def _calibrate(self, logit: np.ndarray, y: np.ndarray) -> None:
-        """Fit a logistic curve to held-out logits, then take the highest threshold that keeps recall."""
+        """Fit a logistic curve to held-out logits, then take a threshold, one half at most, that keeps recall."""
         for _ in range(500):
             error = 1 / (1 + np.exp(-(self.scale * logit + self.shift))) - y
             self.scale -= 0.1 * float((error * logit).mean() + 0.01 * (self.scale - 1))
             self.shift -= 0.1 * float(error.mean())
         true = np.sort(self._probability(logit)[y == 1])
-        self.threshold = max(float(true[int((1 - MIN_RECALL) * len(true))]), 0.5) if len(true) else 1.0
+        self.threshold = min(float(true[int((1 - MIN_RECALL) * len(true))]), 0.5) if len(true) else 1.0
 
     def _probability(self, logit: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.scale * logit + self.shift)))
 
     def probability(self, contexts: list[str]) -> np.ndarray:
-        """Calibrated probability that each candidate is a credential."""
-        return self._probability(self._forward(encode(contexts))[3]) if contexts else np.zeros(0)
+        """Calibrated probability that each candidate is a credential: that of its likeliest window."""
+        best = np.zeros(len(contexts))
+        parts = ((n, part) for n, context in enumerate(contexts) for part in windows(context))
+        while some := list(islice(parts, 1024)):
+            owners, shown = zip(*some)
+            np.maximum.at(best, list(owners), self._probability(self._forward(encode(list(shown)))[3]))
+        return best
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,22 +193,61 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], ["doc_id", "found"])
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labelled contexts, cut to the windows that training uses."""
+    for batch in batches:
+        docs, secrets, contexts = [], [], []
+        for doc, found in zip(batch.column("doc_id").to_pylist(), batch.column("found").to_pylist()):
+            for f in found or ():
+                size = len(f["context"]) - BEFORE
+                # The context ends up to AFTER characters behind the value.
+                value = KEY_CHARS.match(f["context"], BEFORE, BEFORE + size)[0]
+                secret = example(f["kind"], value)
+                if secret is not None:
+                    docs.append(doc)
+                    secrets.append(secret)
+                    contexts.append(f["context"][:BEFORE + INSIDE + STEP * (TRAINING_WINDOWS - 1)])
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(secrets, pa.bool_()),
+                                          pa.array(contexts, pa.string())], ["doc_id", "secret", "context"])
+
+
+def redrawn(context: str, rng: random.Random) -> str:
+    """A context whose value has other letters and digits, as keys of other makers do."""
+    end = KEY_CHARS.match(context, BEFORE).end()
+    value = "".join(rng.choice(KEY_ALPHABET) if c.isalnum() else c for c in context[BEFORE:end])
+    return context[:BEFORE] + value + context[end:]
+
+
+def fitted(contexts: list[str], secret: list[bool]) -> CharacterNetwork | None:
+    """A network fitted to labelled contexts; None without enough of both labels."""
+    if len(secret) < 20 or all(secret) or not any(secret):
+        return None
+    # The rules know few alphabets: every credential also serves with characters drawn anew.
+    rng = random.Random(5)
+    examples = list(zip(contexts, secret))
+    examples += [(redrawn(context, rng), True) for context, label in examples if label for _ in range(REDRAWN)]
+    x, y = [], []
+    for context, label in examples:
+        # Either label also comes without what stands around it, keywords included.
+        for shown in (context, " " * BEFORE + KEY_CHARS.match(context, BEFORE)[0]):
+            parts = windows(shown)
+            x += parts
+            y += [float(label)] * len(parts)
+    network = CharacterNetwork()
+    network.fit(encode(x), np.array(y))
+    return network
+
+
 def train(found: DataFrame, most: int = MAX_FINDINGS) -> CharacterNetwork | None:
-    """A network fitted to at most ``most`` findings of the rules and as many other candidates.
+    """A network fitted to at most ``most`` findings of the rules and as many harmless candidates.
 
     Returns None where the corpus lacks either; then only the rules apply.
     """
-    flat = found.select("doc_id", F.explode("found").alias("f")).select(
-        (F.col("f.kind") < 3).alias("secret"), "f.context",
-        F.xxhash64("doc_id", "f.start", "f.context").alias("place"))
+    known = found.mapInArrow(_examples, "doc_id bigint, secret boolean, context string")
+    place = F.xxhash64("doc_id", "context")
     rows = [r for label in (True, False) for r in
-            flat.where(F.col("secret") == label).orderBy("place", "context").limit(most).collect()]
-    y = np.array([r["secret"] for r in rows], float)
-    if len(y) < 20 or y.min() == y.max():
-        return None
-    network = CharacterNetwork()
-    network.fit(encode([r["context"] for r in rows]), y)
-    return network
+            known.where(F.col("secret") == label).orderBy(place, "context").limit(most).collect()]
+    return fitted([r["context"] for r in rows], [r["secret"] for r in rows])
 
 
 def accepted(found: list[dict], network: CharacterNetwork | None) -> list[dict]:

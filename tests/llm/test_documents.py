@@ -123,6 +123,22 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0] == "some text with [secret]\" in it" and masked[124] == "é [secret]" and masked[122] is None
 
 
+def test_keys_beyond_the_rules_are_found_anywhere_in_a_candidate(spark):
+    # All credentials and addresses here are made up for the test.
+    rng = random.Random(8)
+    key = lambda n, chars="0123456789abcdef": "".join(rng.choices(chars, k=n))
+    texts = [f"some text with token = \"{key(40)}\" in it" for _ in range(150)]
+    texts += [f"mail user.{i}@mail.example.com or see 10.0.{i}.17 at 2024-01-02T10:{i % 60:02}:00" for i in range(150)]
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    texts += [f"the value {key(36, mixed)} is in use" for _ in range(40)]
+    texts += [f"from store://files.example.com/reports/of/all/the/years/and/months/{key(36, mixed)} today" for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: len(r.found) for r in find_secrets(docs).collect()}
+    assert sum(found[i] > 0 for i in range(300, 340)) >= 36
+    assert sum(found[i] > 0 for i in range(340, 380)) >= 36
+    assert sum(found[i] for i in range(150, 300)) <= 15
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(2)
     words = ["alpha", "beta", "gamma", "delta", "water", "house", "river", "light"]
