@@ -1,8 +1,10 @@
 """License notices: known phrases, and an exact set-similarity join with notice texts.
 
-A line matches a notice if it holds at least ``CONTAINMENT`` of the notice's
-distinct tokens.  Tokens are ordered by how many lines of the corpus hold
-them, rarest first.  A matching line must then hold one of the first few
+Texts are cut into overlapping blocks of consecutive words, across line ends
+and a little longer than the notice, so that every notice lies whole in one.
+A block matches a notice if it holds at least ``CONTAINMENT`` of the notice's
+distinct tokens.  Tokens are ordered by how many blocks of the corpus hold
+them, rarest first.  A matching block must then hold one of the first few
 tokens of the notice (prefix filter), have enough tokens (length filter), and
 have enough of them left from its first common token on (positional filter).
 Only such pairs are compared.  Everything runs in Spark's own expressions.
@@ -11,7 +13,7 @@ Only such pairs are compared.  Everything runs in Spark's own expressions.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,39 +74,59 @@ def phrase_places(text: Column, phrases: dict[str, str] = PHRASES) -> Column:
     return F.when(text.rlike(any_phrase), let(words_by(lower_ascii(text), SEPARATORS), find)).otherwise(none)
 
 
+def least_common(tokens: list[str], containment: float) -> int:
+    """How many of a notice's tokens a matching block has at least."""
+    return -int(-containment * len(tokens) // 1)
+
+
 def notice_matches(docs: DataFrame, notices=NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``version``, ``label`` and ``score`` of every line that matches a notice.
+    """``doc_id``, ``version``, ``label`` and ``score`` of every block that matches a notice.
 
     ``version`` is a hash of the text; ``score`` the share of the notice's
-    tokens in the line.
+    tokens in the block.
     """
     spark = docs.sparkSession
-    tokens = [(n, label, sorted(set(text.split()))) for n, (label, text) in enumerate(notices)]
-    vocabulary = sorted({t for _, _, own in tokens for t in own})
+    tokens = [(n, label, sorted(set(text.split())), len(text.split())) for n, (label, text) in enumerate(notices)]
+    vocabulary = sorted({t for _, _, own, _ in tokens for t in own})
     known = F.array(*map(F.lit, vocabulary))
-    # Lines as sets of notice tokens; a line without any needs no further look.
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("version"), F.explode(F.split("text", "\n")).alias("line"))
-             .withColumn("tokens", F.array_intersect(words_by(F.lower("line"), SEPARATORS), known))
-             .where(F.size("tokens") >= min(-int(-containment * len(own) // 1) for _, _, own in tokens))
-             .select("doc_id", "version", "tokens"))
+    # A text without enough tokens of any notice needs no further look.
+    enough = reduce(or_, (F.size(F.array_intersect("used", F.array(*map(F.lit, own)))) >= least_common(own, containment)
+                          for _, _, own, _ in tokens))
+    texts = (docs.select("doc_id", F.xxhash64("text").alias("version"),
+                         words_by(lower_ascii(F.col("text")), SEPARATORS).alias("words"))
+             .withColumn("used", F.array_intersect("words", known)).where(enough))
+
+    def blocks(length: int) -> Column:
+        """Blocks for notices of ``length`` words: each run of so many words lies whole in one."""
+        step = max(length // 4, 1)
+        starts = indices(F.ceil(F.greatest(F.size("words") - length, F.lit(0)) / step) + 1)
+        return F.transform(starts, lambda i: F.struct(
+            F.lit(length).alias("length"),
+            F.array_intersect(F.slice("words", i * step + 1, length + step), known).alias("tokens")))
+
+    least = {size: min(least_common(own, containment) for _, _, own, n in tokens if n == size)
+             for size in sorted({size for *_, size in tokens})}
+    found = F.concat(*(F.filter(blocks(size), lambda b, few=few: F.size(b["tokens"]) >= few)
+                       for size, few in least.items()))
+    parts = texts.select("doc_id", "version", F.explode(found).alias("block")).select("doc_id", "version", "block.*")
     # Bounded by the notices: one row for each of their tokens.
     frequency = {r["token"]: r["count"] for r in
-                 lines.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()}
+                 parts.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()}
     order = sorted(vocabulary, key=lambda t: (frequency.get(t, 0), t))
     rank = {t: i for i, t in enumerate(order)}
     prefixes = []
-    for n, label, own in tokens:
+    for n, label, own, length in tokens:
         own = sorted(own, key=rank.get)
-        least = -int(-containment * len(own) // 1)
-        for place, token in enumerate(own[:len(own) - least + 1]):
-            prefixes.append((n, label, token, place, own, least))
+        fewest = least_common(own, containment)
+        for place, token in enumerate(own[:len(own) - fewest + 1]):
+            prefixes.append((n, label, token, place, own, fewest, length))
     templates = spark.createDataFrame(
-        prefixes, "notice int, label string, token string, place int, own array<string>, least int")
+        prefixes, "notice int, label string, token string, place int, own array<string>, least int, length int")
     ordered = F.array_intersect(F.array(*map(F.lit, order)), F.col("tokens"))
-    probes = (lines.withColumn("tokens", ordered)
-              .select("doc_id", "version", "tokens", F.posexplode("tokens").alias("at", "token")))
+    probes = (parts.withColumn("tokens", ordered)
+              .select("doc_id", "version", "length", "tokens", F.posexplode("tokens").alias("at", "token")))
     common = F.size(F.array_intersect("tokens", "own"))
-    return (probes.join(F.broadcast(templates), "token")
+    return (probes.join(F.broadcast(templates), ["length", "token"])
             .where("size(tokens) >= least")
             .where("least(size(tokens) - at, size(own) - place) + least(at, place) >= least")
             .withColumn("common", common).where("common >= least")

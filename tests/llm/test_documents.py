@@ -1,6 +1,7 @@
 """Operators that judge documents, against brute force or known answers."""
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 from tardy.llm.contamination import benchmark_hits, contamination_report, drop_contaminated
@@ -106,6 +107,18 @@ def test_licenses(spark):
                    (3, 0, (), "", 0.0), (4, 0, (), "", 0.0), (5, 15, (), "gpl", 1.0), (6, 4, (), "", 0.0)}
 
 
+def test_notices_across_line_ends(spark):
+    notice = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+              "associated documentation files (the \"Software\"), to deal in the Software without restriction,")
+    wrapped = textwrap.fill(notice, 72, initial_indent=" * ", subsequent_indent=" * ")
+    filler = " ".join(f"word{i}" for i in range(40))
+    scattered = f" {filler} ".join(notice.split())
+    texts = [f"{' '.join(filler.split()[:n])}\n{wrapped}\n{filler}" for n in range(40)] + [wrapped, scattered]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in find_licenses(docs).collect()}
+    assert got == {n: (["mit"], 1.0) for n in range(41)} | {41: ([], 0.0)}
+
+
 def test_secrets_are_found_and_masked(spark):
     # All credentials here are made up for the test.
     rng = random.Random(1)
