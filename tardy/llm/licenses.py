@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.llm.columns import indices, let, words_by
+from tardy.llm.staging import stage
 from tardy.tables import table_path
 
 CONTAINMENT = 0.8
@@ -89,12 +90,15 @@ def notice_matches(docs: DataFrame, notices=NOTICES, containment: float = CONTAI
     tokens = [(n, label, sorted(set(text.split())), len(text.split())) for n, (label, text) in enumerate(notices)]
     vocabulary = sorted({t for _, _, own, _ in tokens for t in own})
     known = F.array(*map(F.lit, vocabulary))
+    words = words_by(lower_ascii(F.col("text")), SEPARATORS)
+
+    def enough(used: Column) -> Column:
+        return reduce(or_, (F.size(F.array_intersect(used, F.array(*map(F.lit, own)))) >= least_common(own, containment)
+                            for _, _, own, _ in tokens))
+
     # A text without enough tokens of any notice needs no further look.
-    enough = reduce(or_, (F.size(F.array_intersect("used", F.array(*map(F.lit, own)))) >= least_common(own, containment)
-                          for _, _, own, _ in tokens))
-    texts = (docs.select("doc_id", F.xxhash64("text").alias("version"),
-                         words_by(lower_ascii(F.col("text")), SEPARATORS).alias("words"))
-             .withColumn("used", F.array_intersect("words", known)).where(enough))
+    texts = (docs.where(let(F.array_intersect(words, known), enough))
+             .select("doc_id", F.xxhash64("text").alias("version"), words.alias("words")))
 
     def blocks(length: int) -> Column:
         """Blocks for notices of ``length`` words: each run of so many words lies whole in one."""
@@ -108,7 +112,8 @@ def notice_matches(docs: DataFrame, notices=NOTICES, containment: float = CONTAI
              for size in sorted({size for *_, size in tokens})}
     found = F.concat(*(F.filter(blocks(size), lambda b, few=few: F.size(b["tokens"]) >= few)
                        for size, few in least.items()))
-    parts = texts.select("doc_id", "version", F.explode(found).alias("block")).select("doc_id", "version", "block.*")
+    parts = stage(texts.select("doc_id", "version", F.explode(found).alias("block"))
+                  .select("doc_id", "version", "block.*"), "notice-blocks")
     # Bounded by the notices: one row for each of their tokens.
     frequency = {r["token"]: r["count"] for r in
                  parts.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()}
