@@ -47,6 +47,12 @@ def buffer_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[ends[0]:ends[-1]], ends - ends[0]
 
 
+def one_array(column: pa.ChunkedArray) -> pa.Array:
+    """All chunks of a binary column as one array, also beyond the 2 GB that 32-bit offsets reach."""
+    wide = column.cast(pa.large_binary())
+    return pa.concat_arrays(wide.chunks) if wide.num_chunks else pa.array([], pa.large_binary())
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tardy.llm.arrays import buffer_of
+from tardy.llm.arrays import buffer_of, one_array
 from tardy.llm.repeats import covered, keyed_texts, original_id, repeated_spans, window_runs
 from tardy.session import ship_package
 from tardy.tables import table_path
@@ -122,8 +122,7 @@ def equal_suffixes(data: np.ndarray, suffixes: np.ndarray, window: int) -> np.nd
 def later_copies(window: int):
     """Sorter that marks every window whose bytes also start earlier in the corpus."""
     def sorter(table: pa.Table) -> dict:
-        table = table.combine_chunks()
-        packed = table.column("packed").chunk(0)
+        packed = one_array(table.column("packed"))
         frame = table.select(["doc", "version", "start"]).to_pandas()
         frame["run"] = packed.dictionary_encode().indices.to_numpy()
         frame = frame.sort_values(["doc", "version", "start"]).drop_duplicates()

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tardy.llm.arrays import Rolling, buffer_of
+from tardy.llm.arrays import Rolling, buffer_of, one_array
 from tardy.llm.repeats import (covered, keyed_texts, original_id, repeated_spans, window_runs,
                                word_hashes)
 from tardy.session import ship_package
@@ -29,8 +29,7 @@ def count_windows(window: int):
     def sorter(table: pa.Table) -> dict:
         frame = table.select(["doc", "version", "start"]).to_pandas()
         table = table.filter(pa.array(~frame.duplicated()))
-        table = table.combine_chunks()
-        data, ends = buffer_of(table.column("packed").chunk(0))
+        data, ends = buffer_of(one_array(table.column("packed")))
         words, _, _, rows = word_hashes(data, ends)
         one, two = (r.windows(r.prefix(words), window) for r in (FIRST, SECOND))
         counts = np.diff(rows) - window + 1

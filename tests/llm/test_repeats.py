@@ -1,9 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tardy.llm.arrays import one_array
 from tardy.llm.byte_repeats import drop_repeated_bytes, equal_suffixes
 from tardy.llm.passage_repeats import drop_repeated_passages
 
@@ -61,3 +63,9 @@ def test_suffixes_share_a_class_exactly_if_they_are_equal(values):
     for i in range(len(starts)):
         for j in range(i):
             assert (classes[i] == classes[j]) == (strings[i] == strings[j])
+
+
+def test_all_chunks_of_a_column_count():
+    column = pa.chunked_array([pa.array([b"ab", None]), pa.array([b"c"])])
+    assert one_array(column).to_pylist() == [b"ab", None, b"c"]
+    assert pa.types.is_large_binary(one_array(column.slice(3)).type)
