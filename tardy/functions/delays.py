@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def event_object(member: Column) -> Column:
-    """The member's JSON text when it is a JSON object, else NULL.
+def event_object(name: str) -> Column:
+    """JSON text of member ``name`` of a parsed record (``rec``) when it is a JSON object, else NULL.
 
-    ``member`` is a field declared as text in ``from_json``: objects arrive
+    The record's fields are declared as text in ``from_json``: objects arrive
     as their compact JSON text, scalars as their value and JSON null as NULL.
+    Text that itself begins with a brace looks like an object.  Only where
+    ``value`` holds such text anywhere is the member's type looked up; all
+    other records pay two short searches.
     """
-    return F.when(member.startswith("{"), member)
+    member = F.col(f"rec.{name}")
+    text_with_brace = F.col("value").contains('"{') | F.col("value").contains(r'"\u007')
+    member_type = F.expr(f"schema_of_variant(variant_get(try_parse_json(value), '$.{name}'))")
+    return F.when(member.startswith("{") & (~text_with_brace | member_type.startswith("OBJECT")), member)
 
 
 def event_delay(event_json: Column, missing_default: int | None = 0) -> Column:
@@ -63,7 +69,7 @@ def delay_from_text(event_json: Column, raw: Column, missing_default: int | None
     # Unquoted tokens are compact JSON literals (no whitespace), so a checked
     # cast accepts exactly the 32-bit integers and rejects fractions, other
     # literals and arrays.  Quoted tokens must hold an integer as plain text.
-    quoted_int = F.regexp_extract(raw, r'^"(-?[0-9]+)"$', 1)
+    quoted_int = F.regexp_extract(raw, r'^"(-?[0-9]+)"\z', 1)
     return (F.when(event_json.isNull(), F.lit(None).cast("int"))
             .when((raw == "") | (raw == "null"), default)
             .when(raw.startswith('"'), F.nullif(quoted_int, F.lit("")).try_cast("int"))

@@ -47,6 +47,20 @@ def stop_time_update_json() -> Column:
         F.col("schedule_relationship").alias("scheduleRelationship")))
 
 
+def log_payload() -> Column:
+    """The record as one JSON payload that repeats its time.
+
+    A log or broker that keeps the record time only as metadata can lose it
+    on the way; the payload carries ``ts`` (ISO-8601, UTC), the snapshot
+    path and the members of the update together, so that it reads like a record.
+    """
+    origin = F.to_json(F.struct("path", "ts"),
+                       {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'", "timeZone": "UTC"})
+    members = F.regexp_replace("value", r"^\s*\{\s*", "")
+    return F.concat(F.regexp_replace(origin, r"\}$", ""), F.when(members.startswith("}"), "").otherwise(","),
+                    members)
+
+
 def parse_result_time(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text read as a UTC timestamp (NULL if malformed)."""
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")),

@@ -32,7 +32,8 @@ def delay_in_words(seconds: Column) -> Column:
 
     s = round(|delay|) seconds (NULL as 0, halves up); up to 44 s "a few
     seconds", up to 89 s "a minute", then minutes up to 44, "an hour" up to
-    89 minutes, hours up to 21, "a day" up to 35 hours, then days.
+    89 minutes, hours up to 21, "a day" up to 35 hours, then days.  What rounds
+    to one hour or one day is also "an hour" or "a day".
     """
     s = F.round(F.abs(F.coalesce(seconds.cast("double"), F.lit(0.0))))
     m = F.round(s / 60)
@@ -45,7 +46,7 @@ def delay_in_words(seconds: Column) -> Column:
     return (F.when(s <= 44, F.lit("a few seconds"))
             .when(s <= 89, F.lit("a minute"))
             .when(m <= 44, F.concat(n(m), F.lit(" minutes")))
-            .when(m <= 89, F.lit("an hour"))
+            .when((m <= 89) | (h == 1), F.lit("an hour"))
             .when(h <= 21, F.concat(n(h), F.lit(" hours")))
-            .when(h <= 35, F.lit("a day"))
+            .when((h <= 35) | (d == 1), F.lit("a day"))
             .otherwise(F.concat(n(d), F.lit(" days"))))

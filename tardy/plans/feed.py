@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardy import fs, sinks
-from tardy.functions.json_forms import stop_time_update_json
+from tardy.functions.json_forms import log_payload, stop_time_update_json
 from tardy.functions.labels import delay_in_words
 from tardy.operators import ranking
 from tardy.operators.enrich import join_registry, stop_delay_rows
@@ -289,20 +289,6 @@ def update_log_records(decoded: DataFrame) -> DataFrame:
                     ).select("path", "ts", stop_time_update_json().alias("value"))
 
 
-def log_payload():
-    """The record as one JSON payload that repeats its time.
-
-    A log or broker that keeps the record time only as metadata can lose it
-    on the way; the payload carries ``ts`` (ISO-8601, UTC), the snapshot
-    path and the members of the update together, so that it reads like a record.
-    """
-    origin = F.to_json(F.struct("path", "ts"),
-                       {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'", "timeZone": "UTC"})
-    members = F.regexp_replace("value", r"^\s*\{\s*", "")
-    return F.concat(F.regexp_replace(origin, r"\}$", ""), F.when(members.startswith("}"), "").otherwise(","),
-                    members)
-
-
 def run_ingest_job(spark: SparkSession, source: str, log_path: str, quarantine_path: str) -> None:
     """Snapshots to the update log.
 

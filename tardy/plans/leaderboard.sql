@@ -43,9 +43,9 @@ SELECT CAST(rank AS INTEGER) AS rank, stopId, stop_name, avg_arrival_delay,
        CASE WHEN s <= 44 THEN 'a few seconds'
             WHEN s <= 89 THEN 'a minute'
             WHEN round(s / 60) <= 44 THEN CAST(CAST(round(s / 60) AS BIGINT) AS VARCHAR) || ' minutes'
-            WHEN round(s / 60) <= 89 THEN 'an hour'
+            WHEN round(s / 60) <= 89 OR round(s / 3600) = 1 THEN 'an hour'
             WHEN round(s / 3600) <= 21 THEN CAST(CAST(round(s / 3600) AS BIGINT) AS VARCHAR) || ' hours'
-            WHEN round(s / 3600) <= 35 THEN 'a day'
+            WHEN round(s / 3600) <= 35 OR round(s / 86400) = 1 THEN 'a day'
             ELSE CAST(CAST(round(s / 86400) AS BIGINT) AS VARCHAR) || ' days' END AS delay_text,
        CASE vehicle_type WHEN '0' THEN 'Tram' WHEN '1' THEN 'Subway/metro' WHEN '2' THEN 'Rail'
                  WHEN '3' THEN 'Bus' WHEN '4' THEN 'Ferry' ELSE 'Unknown' END AS vehicle

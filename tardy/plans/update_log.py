@@ -54,8 +54,8 @@ def grouped_with_quarantine(log: DataFrame, window: str = DEFAULT_WINDOW,
     records = parsed.select(
         "ts",
         F.when(valid, ul.record_stop_id()).alias("stopId"),
-        F.when(valid, event_object(F.col("rec.arrival"))).alias("arrival"),
-        F.when(valid, event_object(F.col("rec.departure"))).alias("departure"),
+        F.when(valid, event_object("arrival")).alias("arrival"),
+        F.when(valid, event_object("departure")).alias("departure"),
         F.when(~valid, F.struct("topic_partition", "log_offset", "ts", "value")).alias("bad"))
     updates = ul.with_delays(records, missing_default)
     return (updates.groupBy("stopId", F.window("ts", window).alias("window"), "bad")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tardy.functions.json_forms import stop_delay_json
+from tardy.functions.json_forms import log_payload, stop_delay_json
 
 PAYLOAD_TIME_FIELDS = "ts STRING"
 
@@ -46,6 +46,25 @@ def read_update_log_topic(spark: SparkSession, bootstrap_servers: str, topic: st
     return kafka_records_to_update_log(records)
 
 
+def update_records_to_kafka_records(records: DataFrame, topic: str) -> DataFrame:
+    """Update-log records (``path``, ``ts``, ``value``) as Kafka records for ``topic``.
+
+    The key is null, so records spread over the topic's partitions.  The value
+    holds the update's members beside ``ts`` and ``path``, since a topic may not
+    keep the record time that ``timestamp`` states here.
+    """
+    return records.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
+                          log_payload().alias("value"), F.col("ts").alias("timestamp"))
+
+
+def write_to_topic(bootstrap_servers: str):
+    """A publisher for ``start_publish_stream`` that sends each micro-batch to the topic named in its records."""
+    def publish(records: DataFrame, batch_id: int) -> None:
+        (records.select("topic", "key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers).save())
+    return publish
+
+
 def stop_delays_to_kafka_records(stop_delays: DataFrame) -> DataFrame:
     """Stop-delay rows as Kafka records: null key, flat JSON value."""
     return stop_delays.select(F.lit(None).cast("binary").alias("key"),

@@ -80,8 +80,8 @@ def update_records(log: DataFrame) -> DataFrame:
     return (with_record(log).where(is_record())
             .select("topic_partition", "log_offset", "ts",
                     record_stop_id().alias("stopId"),
-                    event_object(F.col("rec.arrival")).alias("arrival"),
-                    event_object(F.col("rec.departure")).alias("departure")))
+                    event_object("arrival").alias("arrival"),
+                    event_object("departure").alias("departure")))
 
 
 def quarantined_records(log: DataFrame) -> DataFrame:

@@ -11,15 +11,19 @@ nothing is lost and nothing is written twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tardy.plans.feed import log_payload, quarantined_snapshots, update_log_records
+from tardy.functions.json_forms import log_payload
+from tardy.plans.feed import quarantined_snapshots, update_log_records
 from tardy.schemas import SNAPSHOT_FILE_SCHEMA
 from tardy.session import new_run_dir
 from tardy.sinks import run_key
 from tardy.sources import snapshots as snap
+from tardy.sources.kafka import update_records_to_kafka_records
 from tardy.streaming.common import file_stream, run_until_done, table_stream, with_trigger
 from tardy.tables import SNAPSHOTS
 
@@ -36,26 +40,74 @@ def landed_snapshot_stream(spark: SparkSession, landing_folder: str, glob: str =
                        max_files_per_trigger=max_files_per_trigger)
 
 
-def ingest_writer(log_path: str, quarantine_path: str, stream: str = "stream"):
+def snapshot_writer(deliver: Callable[[DataFrame, int], None], quarantine_path: str, stream: str = "stream"):
+    """``foreachBatch`` function that decodes snapshots once, quarantines the unusable and delivers the records."""
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = snap.decode_entities(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (quarantined_snapshots(decoded).write.mode("overwrite")
              .parquet(f"{quarantine_path}/run={stream}-{batch_id}"))
-            (update_log_records(decoded).withColumn("payload", log_payload())
-             .write.mode("overwrite").parquet(f"{log_path}/run={stream}-{batch_id}"))
+            deliver(update_log_records(decoded), batch_id)
         finally:
             decoded.unpersist()
     return process
 
 
+def _start(snapshot_stream: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return with_trigger(snapshot_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint),
+                        trigger).start()
+
+
+def stream_name(checkpoint: str) -> str:
+    """Name for a stream's output: another checkpoint counts its batches anew and must not replace these."""
+    return run_key(checkpoint).removeprefix("run=")
+
+
 def start_ingest_stream(snapshot_stream: DataFrame, log_path: str, quarantine_path: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    # A stream with another checkpoint counts its batches anew and must not replace these.
-    stream = run_key(checkpoint).removeprefix("run=")
-    writer = (snapshot_stream.writeStream.foreachBatch(ingest_writer(log_path, quarantine_path, stream))
-              .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    """Append the records of landed snapshots to the update log at ``log_path``."""
+    stream = stream_name(checkpoint)
+
+    def append(records: DataFrame, batch_id: int) -> None:
+        (records.withColumn("payload", log_payload())
+         .write.mode("overwrite").parquet(f"{log_path}/run={stream}-{batch_id}"))
+
+    return _start(snapshot_stream, snapshot_writer(append, quarantine_path, stream), checkpoint, trigger)
+
+
+DEFAULT_TOPIC = "trip-updates"
+
+
+def write_to_files(path: str, stream: str):
+    """A publisher that keeps the published records as a table, for consumers without access to a broker."""
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.write.mode("overwrite").parquet(f"{path}/run={stream}-{batch_id}")
+    return publish
+
+
+def start_publish_stream(snapshot_stream: DataFrame, publish: Callable[[DataFrame, int], None], quarantine_path: str,
+                         checkpoint: str, topic: str = DEFAULT_TOPIC, trigger: dict | None = None) -> StreamingQuery:
+    """Publish one record for every stop-time update of landed snapshots to ``topic``.
+
+    ``publish`` gets the records of a micro-batch (``topic``, ``key``, ``value``,
+    ``timestamp``) and its number: ``tardy.sources.kafka.write_to_topic`` or
+    ``write_to_files``.  After a failure it gets the last micro-batch again, so
+    no record is lost; a topic may then hold some twice.
+    """
+    def deliver(records: DataFrame, batch_id: int) -> None:
+        publish(update_records_to_kafka_records(records, topic), batch_id)
+
+    return _start(snapshot_stream, snapshot_writer(deliver, quarantine_path, stream_name(checkpoint)), checkpoint, trigger)
+
+
+def publish_update_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that the stored snapshots give to the update topic."""
+    run = new_run_dir(spark, "publish_update_records")
+    checkpoint = f"{run}/checkpoint"
+    run_until_done(start_publish_stream(
+        table_stream(spark, tables_dir, SNAPSHOTS, SNAPSHOT_FILE_SCHEMA),
+        write_to_files(f"{run}/published", stream_name(checkpoint)), f"{run}/quarantine", checkpoint))
+    return spark.read.parquet(f"{run}/published").select("topic", "key", "value", "timestamp")
 
 
 def read_stream_log(spark: SparkSession, log_path: str) -> DataFrame:

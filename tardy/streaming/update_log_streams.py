@@ -144,6 +144,24 @@ def stream_update_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- late records -----------------------------------------------------------
 
+def with_all_prior_event_time(rows: DataFrame, before: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``rows`` of a micro-batch with ``prior_max_ts`` over the whole log so far.
+
+    ``before`` has the greatest event time (``max_ts``) that earlier
+    micro-batches saw in each log partition.  Also returns the same table after
+    these rows, for the next micro-batch.
+    """
+    newest = rows.groupBy("topic_partition").agg(F.max("ts").alias("max_ts"))
+    ordered = with_prior_max_event_time(rows)
+    if before is not None:
+        before = before.withColumnRenamed("topic_partition", "of")
+        ordered = (ordered.join(before, ordered["topic_partition"].eqNullSafe(before["of"]), "left")
+                   .withColumn("prior_max_ts", F.greatest("prior_max_ts", "max_ts")).drop("of", "max_ts"))
+        newest = (newest.unionByName(before.withColumnRenamed("of", "topic_partition"))
+                  .groupBy("topic_partition").agg(F.max("max_ts").alias("max_ts")))
+    return ordered, newest
+
+
 def late_record_writer(spark: SparkSession, out_dir: str, window: str = DEFAULT_WINDOW,
                        lateness: str = DEFAULT_LATENESS):
     """``foreachBatch`` function keeping the records that arrive after their window has closed.
@@ -159,20 +177,12 @@ def late_record_writer(spark: SparkSession, out_dir: str, window: str = DEFAULT_
     time of each log partition to ``<out_dir>/max_ts``, one row each.
     """
     seen = VersionedTable(spark, f"{out_dir}/max_ts", keep=3)
-    lateness_s = _interval_seconds(lateness)
+    lateness_s = interval_seconds(lateness)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = arrivals(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            newest = rows.groupBy("topic_partition").agg(F.max("ts").alias("max_ts"))
-            ordered = with_prior_max_event_time(rows)
-            before = seen.read_before(batch_id)
-            if before is not None:
-                before = before.withColumnRenamed("topic_partition", "of")
-                ordered = (ordered.join(before, ordered["topic_partition"].eqNullSafe(before["of"]), "left")
-                           .withColumn("prior_max_ts", F.greatest("prior_max_ts", "max_ts")).drop("of", "max_ts"))
-                newest = (newest.unionByName(before.withColumnRenamed("of", "topic_partition"))
-                          .groupBy("topic_partition").agg(F.max("max_ts").alias("max_ts")))
+            ordered, newest = with_all_prior_event_time(rows, seen.read_before(batch_id))
             late = (ordered.where("is_record").withColumn("w", F.window("ts", window))
                     .where(closed_before(F.col("w.end"), lateness_s))
                     .select("topic_partition", "log_offset", "ts", "stopId", F.col("w.start").alias("window_start"),
@@ -189,7 +199,7 @@ def read_late_records(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LATE_RECORD_DDL).parquet(f"{out_dir}/late")
 
 
-def _interval_seconds(text: str) -> int:
+def interval_seconds(text: str) -> int:
     amount, unit = text.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
     return int(amount) * scale[unit.lower()]

@@ -114,8 +114,9 @@ def test_result_log_feeds_the_serving_views(spark, tables, tmp_path):
 def test_delay_extraction_rules(spark, tmp_path):
     arrivals = ['{"delay":7}', '{"delay":-7}', "{}", '{"time":"1"}', '{"delay":null}', None,
                 '{"delay":"x"}', '{"delay":1.5}', '{"delay":3000000000}', '{"delay":"12"}',
-                '{"delay":{"a":1}}', '{"delay":true}', "5", '"text"', "null"]
-    want = [7, -7, 0, 0, 0, None, None, None, None, 12, None, None, None, None, None]
+                '{"delay":{"a":1}}', '{"delay":true}', "5", '"text"', "null",
+                r'"{\"delay\":5}"', r'"\u007b\"delay\":5}"', r'{"delay":6,"note":"{"}', r'{"delay":"5\n","x":{}}', "[1]"]
+    want = [7, -7, 0, 0, 0, None, None, None, None, 12, None, None, None, None, None, None, None, 6, None, None]
     rows = []
     for i, a in enumerate(arrivals):
         value = '{"stopId":"A"}' if a is None else '{"stopId":"A","arrival":%s}' % a
@@ -128,8 +129,8 @@ def test_delay_extraction_rules(spark, tmp_path):
 @pytest.mark.parametrize("seconds,words", [
     (None, "a few seconds"), (0, "a few seconds"), (44.4, "a few seconds"), (44.5, "a minute"),
     (-89, "a minute"), (90, "2 minutes"), (2669, "44 minutes"), (2670, "an hour"),
-    (5369, "an hour"), (5400, "2 hours"), (3600 * 21.4, "21 hours"), (3600 * 21.5, "a day"),
-    (3600 * 35.4, "a day"), (86400 * 2, "2 days"), (86400 * 25, "25 days")])
+    (5369, "an hour"), (5380, "an hour"), (5399, "an hour"), (5400, "2 hours"), (3600 * 21.4, "21 hours"), (3600 * 21.5, "a day"),
+    (3600 * 35.4, "a day"), (128_000, "a day"), (129_599, "a day"), (129_600, "2 days"), (86400 * 2, "2 days"), (86400 * 25, "25 days")])
 def test_delay_in_words(spark, seconds, words):
     df = spark.createDataFrame([(None if seconds is None else float(seconds),)], "s double")
     assert df.select(delay_in_words(F.col("s"))).first()[0] == words
