@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,14 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tardy.session import ship_package
 from tardy.tables import table_path
 
+# A quote opens a value only right after "="; elsewhere it is an ordinary character of the tag.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>=]++|=)*+"""
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
-      | <(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b
-        (?:[^'">]++|"[^"]*+"|'[^']*+')*+ (?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)
-      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^'">]++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)
+    rf"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
+      | <(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b{ATTRIBUTES}(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>{ATTRIBUTES})(?:>|\Z)
       | </?[a-z][^>]*\Z""",
     re.I | re.S | re.X)
-LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q "
@@ -47,19 +49,34 @@ SURROUNDING_WORDS = set(
 WORDY = set("cookie cookies consent notice comment comments disqus replies respond".split())
 # With one of these, a name such as "with-sidebar" tells what an element has, not what it is.
 POSSESSIVE = set("with without has no hide show".split())
+# Words that say where or in what form surroundings stand.
+FILLERS = set("area block bottom box button buttons container content form global inner left links list main outer "
+              "page posts primary right secondary section site slot text thread top unit wrapper".split())
 ROOTS = {"html", "body", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# These hold an article's text: an id on them is a place to link to.
+PROSE = HEADINGS | {"p", "pre", "blockquote", "figure", "li", "dt", "dd", "td", "th", "tr", "table"}
 
 
-def named_surroundings(attrs: str) -> set[str]:
-    """Words for surroundings in those labels of an element that say what it is."""
-    found: set[str] = set()
-    for value in LABELS.findall(attrs):
+def named_surroundings(tag: str, attrs: str) -> tuple[set[str], set[str]]:
+    """Words for surroundings in an element's class or role, and in its id.
+
+    Only labels that say what the element is count.  An id often names a topic:
+    it counts if it has no other words, and never on headings and paragraphs.
+    Neither do other labels on headings.  Within a line, a class may name a
+    value, such as a share price, so there too all words have to fit.
+    """
+    by_class, by_id = set(), set()
+    for name, value in ATTRIBUTE.findall(attrs):
+        name = name.lower()
+        if name not in ("class", "role", "id") or tag in HEADINGS or name == "id" and tag in PROSE:
+            continue
         for label in value.strip("\"'").split():
             words = {w.lower() for w in LABEL_WORD.findall(label)}
-            if words.isdisjoint(POSSESSIVE):
-                found |= words & SURROUNDING_WORDS
-    return found
+            whole = words <= SURROUNDING_WORDS | FILLERS
+            if words.isdisjoint(POSSESSIVE) and (whole or name != "id" and tag not in INLINE):
+                (by_id if name == "id" else by_class).update(words & SURROUNDING_WORDS)
+    return by_class, by_id
 
 
 class Page:
@@ -71,10 +88,13 @@ class Page:
 
     def __init__(self, html: str):
         self.tag, self.parent, self.outside = ["body"], [-1], [False]
-        self.named: list[set[str]] = [set()]  # surroundings that an element's labels name
+        self.named: list[set[str]] = [set()]  # surroundings that an element's class or role names
+        self.named_by_id: list[set[str]] = [set()]
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self._stack: list[tuple[str, int]] = [("body", 0)]
+        self._open: Counter[str] = Counter()  # elements of the stack by name, without the page
+        self._muted: int | None = None  # place in the stack of an open inline advert or the like
         self._text: list[str] = []
         self._links = 0
         at = 0
@@ -85,7 +105,8 @@ class Page:
                 self._element(token["tag"].lower(), token["attrs"], bool(token["end"]))
         self._add(html[at:])
         self._flush()
-        if any(self.named):
+        if any(self.named) or any(self.named_by_id):
+            self._judge_ids()
             self._exclude_named()
         self._add_up()
 
@@ -96,6 +117,28 @@ class Page:
                 for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
                     counts[self.parent[node]] += counts[node]
 
+    def _judge_ids(self) -> None:
+        """Let an id in an article count only where the element also looks like surroundings.
+
+        It does if it holds a form or comments, or if half of its text is links.
+        """
+        if not any(self.named_by_id):
+            return
+        chars, links = list(self.chars), list(self.link_chars)
+        telling = [tag == "form" or bool(named & WORDY) for tag, named in zip(self.tag, self.named)]
+        for node in range(len(self.tag) - 1, 0, -1):
+            parent = self.parent[node]
+            chars[parent] += chars[node]
+            links[parent] += links[node]
+            telling[parent] |= telling[node]
+        in_article = [False] * len(self.tag)
+        for node in range(1, len(self.tag)):
+            in_article[node] = in_article[self.parent[node]] or self.tag[self.parent[node]] == "article"
+            by_id = self.named_by_id[node]
+            if by_id and (not in_article[node] and self.tag[node] != "section" or telling[node]
+                          or 2 * links[node] >= chars[node] or self.tag[node] == "div" and by_id & WORDY):
+                self.named[node] = self.named[node] | by_id
+
     def _exclude_named(self) -> None:
         """Put elements outside whose labels name surroundings, but none that holds the densest subtree."""
         titled = [tag in ("h1", "main") for tag in self.tag]
@@ -117,7 +160,7 @@ class Page:
         return outside
 
     def _add(self, text: str) -> None:
-        if text:
+        if text and self._muted is None:
             text = unescape(text)
             self._text.append(text)
             if self._links:
@@ -136,9 +179,11 @@ class Page:
         if tag not in INLINE:
             self._flush()
         if end:
-            names = [name for name, _ in self._stack[1:]]
-            if tag in names:
-                self._pop(len(names) - names[::-1].index(tag))
+            if self._open[tag]:
+                depth = len(self._stack) - 1
+                while self._stack[depth][0] != tag:
+                    depth -= 1
+                self._pop(depth)
             return
         if tag in VOID:
             self.tags[self._stack[-1][1]] += 1
@@ -148,10 +193,13 @@ class Page:
             self.tags[node] += 1
             self.link_tags[node] += tag == "a"
             self._links += tag == "a"
-            self._stack.append((tag, node))
+            if self._muted is None and attrs and any(named_surroundings(tag, attrs)):
+                self._muted = len(self._stack)
+            self._push(tag, node)
             return
+        self._muted = None  # an inline element left open does not reach into the next block
         ends = SELF_ENDING.get(tag, set()) | {"p"}
-        for depth in range(len(self._stack) - 1, 0, -1):
+        for depth in range(len(self._stack) - 1, 0, -1) if any(self._open[name] for name in ends) else ():
             name = self._stack[depth][0]
             if name in ends:
                 self._pop(depth)
@@ -162,13 +210,23 @@ class Page:
         self.tag.append(tag)
         self.parent.append(parent)
         self.outside.append(self.outside[parent] or tag in SURROUNDINGS)
-        self.named.append(named_surroundings(attrs) if attrs and tag not in ROOTS else set())
+        by_class, by_id = named_surroundings(tag, attrs) if attrs and tag not in ROOTS else (set(), set())
+        self.named.append(by_class)
+        self.named_by_id.append(by_id)
         for counts, first in ((self.chars, 0), (self.tags, 1), (self.link_chars, 0), (self.link_tags, 0)):
             counts.append(first)
-        self._stack.append((tag, len(self.tag) - 1))
+        self._push(tag, len(self.tag) - 1)
+
+    def _push(self, tag: str, node: int) -> None:
+        self._stack.append((tag, node))
+        self._open[tag] += 1
 
     def _pop(self, depth: int) -> None:
-        self._links -= sum(name == "a" for name, _ in self._stack[depth:])
+        for name, _ in self._stack[depth:]:
+            self._open[name] -= 1
+            self._links -= name == "a"
+        if self._muted is not None and self._muted >= depth:
+            self._muted = None
         del self._stack[depth:]
 
     def density(self, node: int) -> float:
