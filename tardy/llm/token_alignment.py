@@ -187,10 +187,24 @@ def align_block(known: Tokenizers, doc_ids: pa.Array, texts: pa.Array) -> pa.Rec
 
 # --- the corpus ---------------------------------------------------------------
 
+LINKS_AT_ONCE = 1 << 20
+
+
+def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` with about ``LINKS_AT_ONCE`` links, one row at least."""
+    for batch in batches:
+        ends = batch.column("links").offsets.to_numpy()
+        row = 0
+        while row < batch.num_rows:
+            stop = max(int(np.searchsorted(ends, ends[row] + LINKS_AT_ONCE, "right")) - 1, row + 1)
+            yield batch.slice(row, stop - row)
+            row = stop
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each pair is linked in a task; a row for each pair at most."""
     total = pa.table({"pair": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-    for batch in batches:
+    for batch in link_blocks(batches):
         links = pa.table({"pair": pc.list_flatten(batch.column("links"))})
         counts = links.group_by("pair", use_threads=False).aggregate([("pair", "count")])
         total = pa.concat_tables([total, counts.rename_columns({"pair_count": "n"}).select(["pair", "n"])]).group_by(
@@ -238,7 +252,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) ->
     best = counts == highest[pairs % n_pieces]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in link_blocks(batches):
             lists = batch.column("links")
             links, row = pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
             bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
