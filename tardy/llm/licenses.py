@@ -157,8 +157,11 @@ def notice_matches(docs: DataFrame, notices=NOTICES, containment: float = CONTAI
 
     least = {size: min(least_common(own, containment) for _, _, own, n in tokens if n == size)
              for size in sorted({size for *_, size in tokens})}
-    found = F.concat(*(F.filter(blocks(size), lambda b, few=few: F.size(b["tokens"]) >= few)
-                       for size, few in least.items()))
+
+    def full_enough(size: int) -> Column:
+        return F.filter(blocks(size), lambda b: F.size(b["tokens"]) >= least[size])
+
+    found = F.concat(*map(full_enough, least))
     parts = stage(texts.select("doc_id", "version", F.explode(found).alias("block"))
                   .select("doc_id", "version", "block.*"), "notice-blocks")
     # Bounded by the notices: one row for each of their tokens.
