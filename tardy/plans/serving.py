@@ -104,6 +104,19 @@ def heat_grid_zooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.heat_grid_zooms(grid.heat_points(_latest(spark, tables_dir)))
 
 
+def heat_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zoom-6 heat grid of the latest results, smoothed over neighbouring cells."""
+    return grid.heat_surface(grid.heat_points(_latest(spark, tables_dir)))
+
+
+def delay_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas of the map in which delays concentrate, written as the hotspot table."""
+    out = new_run_dir(spark, "delay_hotspots") + "/hotspots"
+    cells = grid.heat_grid(grid.heat_points(_latest(spark, tables_dir)), grid.HOTSPOT_ZOOM)
+    sinks.write_table(grid.hotspots(cells), out)
+    return spark.read.parquet(out)
+
+
 def coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many stops have a latest result, and the oldest such window."""
     return coverage_report(_latest(spark, tables_dir))
