@@ -5,6 +5,7 @@ other candidate (a run of key-like characters with a digit) is judged by a
 convolutional network over the characters of the candidate and around it, in
 overlapping windows.  The network is trained on labelled findings: the values
 that the rules confirm, against candidates of kinds known to be harmless.
+Made-up keys and identifiers join both.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,11 @@ KEY_CHARS = re.compile(r"[A-Za-z0-9+/_.=:@-]*")
 KEY_BEFORE = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=:@-")
 REDRAWN = 3  # times that each credential serves with other characters
 KEY_ALPHABET = string.ascii_letters + string.digits
+KEY_ALPHABETS = (KEY_ALPHABET, KEY_ALPHABET, string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+                 KEY_ALPHABET + "+/", KEY_ALPHABET + "-_")
+GENERATED = 3000  # made-up keys to learn from, and as many identifiers that look like keys
+SYLLABLES = "ba co den fi gor ha jin ker lo mar net or pex qua ris sto tu ver wyn zip".split()
+EMBEDDED = "base64,"  # what follows is an image or the like within a text
 MIN_CANDIDATE = 12
 # Whole candidates that are no credentials: mail addresses, dates and times, IP addresses, and
 # links.  None may hold a long part that mixes letters and digits, as a key does.
@@ -69,7 +76,7 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
         start, end = digit.start(), KEY_CHARS.match(text, digit.start()).end()
         while start and text[start - 1] in KEY_BEFORE:
             start -= 1
-        if end - start >= MIN_CANDIDATE:
+        if end - start >= MIN_CANDIDATE and not text.endswith(EMBEDDED, 0, start):
             yield start, end
 
 
@@ -80,8 +87,11 @@ def findings(text: str) -> list[dict]:
     assignment comes after the keyword.
     """
     found = rule_findings(text)
-    taken = [(start, stop) for _, start, stop in found]
-    found += [(3, a, b) for a, b in candidates(text) if all(b <= x or y <= a for x, y in taken)]
+    taken = sorted((start, stop) for _, start, stop in found)
+    starts = [start for start, _ in taken]
+    reach = list(accumulate((stop for _, stop in taken), max, initial=0))
+    # A candidate is free if all findings that start before its end also end before its start.
+    found += [(3, a, b) for a, b in candidates(text) if reach[bisect_left(starts, b)] <= a]
     listed = []
     for kind, a, b in sorted(found, key=lambda f: (f[1], f[0])):
         value = ASSIGN.match(text, a).start(2) if kind == 0 else a
@@ -218,6 +228,57 @@ def redrawn(context: str, rng: random.Random) -> str:
     return context[:BEFORE] + value + context[end:]
 
 
+def made_up_identifier(rng: random.Random) -> str:
+    """Something that mixes letters and digits but opens nothing: ids, links, file names, numbers."""
+    def word() -> str:
+        return "".join(rng.choices(SYLLABLES, k=rng.randint(1, 4)))
+
+    def drawn(size: int, chars: str = string.digits) -> str:
+        return "".join(rng.choices(chars, k=size))
+
+    version = ".".join(drawn(rng.randint(1, 2)) for _ in range(rng.randint(2, 3)))
+    year, month = rng.randint(1990, 2035), rng.randint(1, 12)
+    host = f"{rng.choice(['', 'www.', f'{word()}.'])}{word()}.{rng.choice(['org', 'com', 'net', 'io', 'de'])}"
+    kind = rng.randrange(9)
+    if kind < 2:
+        chars = "0123456789abcdef" if rng.random() < 0.8 else "0123456789ABCDEF"
+        return "-".join(drawn(size, chars) for size in (8, 4, 4, 4, 12))
+    if kind == 2:
+        return (f"{rng.choice(['https://', 'http://', ''])}{host}/{word()}/{year % 100:02}{month:02}.{drawn(5)}"
+                f"{rng.choice(['', f'v{rng.randint(1, 9)}', '.pdf'])}")
+    if kind == 3:
+        system = rng.choice(["linux", "darwin", "windows", "win", "macos", "any", "src"])
+        chip = rng.choice(["x86_64", "amd64", "arm64", "i686", "aarch64", "py3", "noarch"])
+        return f"{word()}{rng.choice('-_')}{version}-{system}-{chip}.{rng.choice(['tar.gz', 'zip', 'whl', 'deb', 'tar.xz', 'rpm'])}"
+    if kind == 4:
+        return f"{'/'.join(word() for _ in range(rng.randint(1, 5)))}/{word()}_{year}-{month:02}-{drawn(2)}.{rng.choice(['csv', 'png', 'json', 'txt'])}"
+    if kind == 5:
+        return f"https://{host}/{'/'.join(word() for _ in range(rng.randint(1, 4)))}/{drawn(rng.randint(1, 9))}{rng.choice(['', '-' + word(), '.html'])}"
+    if kind == 6:
+        return (f"{drawn(rng.randint(2, 4), string.ascii_uppercase)}{rng.choice('_-')}{year}{month:02}{drawn(2)}"
+                f"{rng.choice('_-')}{drawn(rng.randint(4, 6))}{rng.choice(['', '.jpg', '.JPG', '.mp4', '.pdf'])}")
+    return rng.choice(["-", ".", "", ""]).join(drawn(4) for _ in range(rng.randint(3, 5)))
+
+
+def made_up_key(rng: random.Random) -> str:
+    value = "".join(rng.choices(rng.choice(KEY_ALPHABETS), k=rng.choice([rng.randint(16, 24), rng.randint(20, 64)])))
+    return value if DIGIT.search(value) else value[:-1] + "7"
+
+
+def generated(contexts: list[str], rng: random.Random) -> Iterator[tuple[str, bool]]:
+    """Made-up keys and identifiers in surroundings taken from ``contexts``, in made-up ones, in links, or alone."""
+    def words() -> str:
+        return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 3))) for _ in range(4))
+
+    for n in range(2 * GENERATED):
+        around, is_key = rng.choice(contexts), bool(n % 2)
+        before = [around[:BEFORE], "", words() + rng.choice([" ", ": ", " (", ' "', "\n", ". "])]
+        before += [f"{made_up_identifier(rng)}/"] * is_key
+        after = [around[KEY_CHARS.match(around, BEFORE).end():], "", rng.choice([" ", ", ", ") ", '" ', "\n"]) + words()]
+        value = made_up_key(rng) if is_key else made_up_identifier(rng)
+        yield rng.choice(before)[-BEFORE:].rjust(BEFORE) + value + rng.choice(after)[:AFTER], is_key
+
+
 def fitted(contexts: list[str], secret: list[bool]) -> CharacterNetwork | None:
     """A network fitted to labelled contexts; None without enough of both labels."""
     if len(secret) < 20 or all(secret) or not any(secret):
@@ -226,6 +287,8 @@ def fitted(contexts: list[str], secret: list[bool]) -> CharacterNetwork | None:
     rng = random.Random(5)
     examples = list(zip(contexts, secret))
     examples += [(redrawn(context, rng), True) for context, label in examples if label for _ in range(REDRAWN)]
+    # Few corpora hold all kinds of identifiers, so made-up ones show what is no credential.
+    examples += generated(contexts, rng)
     x, y = [], []
     for context, label in examples:
         # Either label also comes without what stands around it, keywords included.
