@@ -13,6 +13,9 @@ DataFrame out) and one query that applies it to a folder of tables:
     contamination      benchmark passages by a generalised suffix automaton
     secrets            credentials by rules and a character network
     mixing             source mixing by weighted fair queueing
+    spelling           spelling variants by an FM-index of the vocabulary
+    language           language of documents by a convolutional network over bytes
+    token_alignment    how the tokens of two tokenizers line up
 
 ``arrays`` and ``repeats`` are shared helpers.
 """
