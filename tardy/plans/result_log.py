@@ -15,18 +15,19 @@ from tardy.tables import FRAMES, RESULT_LOG, table_path
 RESULT_DDL = "ARRAY<STRUCT<stopId: STRING, window_start: STRING, avg_arrival_delay: DOUBLE>>"
 
 
-def past_results(log: DataFrame) -> DataFrame:
+def past_results(log: DataFrame, *more: str) -> DataFrame:
     """``stopId``, ``window_start`` and ``avg_arrival_delay`` of the results in the log.
 
     Records that are no single JSON object, or lack a text ``stopId``, a window
-    start or a numeric delay, are ignored.  Results may repeat.
+    start or a numeric delay, are ignored.  Results may repeat.  The columns
+    ``more`` of the log follow.
     """
     wrapped = F.concat(F.lit("["), F.col("value"), F.lit("]"))
     return (log.where(F.col("value").rlike(r'"stopId"\s*:\s*"'))
-            .select(F.from_json(wrapped, RESULT_DDL).alias("results")).where("size(results) = 1")
-            .select(F.explode("results").alias("r"))
+            .select(F.from_json(wrapped, RESULT_DDL).alias("results"), *more).where("size(results) = 1")
+            .select(F.explode("results").alias("r"), *more)
             .select("r.stopId", parse_result_time(F.col("r.window_start")).alias("window_start"),
-                    "r.avg_arrival_delay")
+                    "r.avg_arrival_delay", *more)
             .where("stopId IS NOT NULL AND avg_arrival_delay IS NOT NULL AND window_start IS NOT NULL"))
 
 
