@@ -26,6 +26,8 @@ MIN_SEPARATORS_PER_WORD = 0.3  # as in "Home | News | Sport |"
 BOILERPLATE = (r"(?i)\b(all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of "
                r"(use|service)|enable javascript|click here|sign up (now|for)|log in to|read more|"
                r"share (this|on)|subscribe to|lorem ipsum)\b")
+# Such phrases are boilerplate where they make up this share of a line's characters; prose may mention them.
+MIN_BOILERPLATE_SHARE = 0.5
 
 
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -60,7 +62,8 @@ def line_fails(line: Column) -> Column:
     separators = F.regexp_count(line, F.lit(r"[|»›•]"))
     return ((words > 0) & ((marks > words * MAX_MARKS_PER_WORD)
                            | ((separators > 1) & (separators > words * MIN_SEPARATORS_PER_WORD))
-                           | ((words <= 20) & line.rlike(BOILERPLATE))))
+                           | (line.rlike(BOILERPLATE) & (F.length(F.regexp_replace(line, BOILERPLATE, ""))
+                                                         <= F.length(line) * (1 - MIN_BOILERPLATE_SHARE)))))
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
