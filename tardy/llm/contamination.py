@@ -3,7 +3,12 @@
 The automaton accepts every word sequence that occurs in a test item.
 Training documents stream through it word by word; the automaton keeps the
 length of the longest match that ends at each word.  Where that length
-reaches a window, the window's words are hit.
+reaches a window, the window's words are hit, and the automaton's state tells
+which items they come from.
+
+A benchmark too large for one automaton is cut into blocks.  One pass over
+the documents then sets aside those that may hold a window of any block, and
+only these meet the blocks' automata.
 """
 
 from __future__ import annotations
@@ -13,11 +18,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy.llm.arrays import Rolling, buffer_of, mix, text_blocks
 from tardy.llm.columns import free_name
-from tardy.llm.repeats import covered
+from tardy.llm.repeats import covered, word_hashes
 from tardy.llm.staging import stage
 from tardy.session import ship_package
 from tardy.tables import table_path
@@ -26,6 +33,8 @@ WINDOW_WORDS = 13
 # Test items are scanned for in blocks of about this many words, so that one
 # automaton stays below about 200 MB whatever the size of the benchmark.
 BLOCK_WORDS = 200_000
+# The filter for benchmarks of several blocks: bits for each window, their limit (128 MB), and probes.
+FILTER_BITS, MAX_FILTER_BITS, PROBES = 32, 1 << 30, 6
 
 # Lower-cases A-Z and blanks out all ASCII but letters and digits.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isdigit() or 97 <= c <= 122 else 32
@@ -78,8 +87,8 @@ class SuffixAutomaton:
             self.link[new] = self._split(last, word)
         return new
 
-    def matches(self, words: list[bytes]) -> Iterator[int]:
-        """For each word the length of the longest match that ends there."""
+    def matches(self, words: list[bytes], limit: int) -> Iterator[tuple[int, int]]:
+        """For each word the longest match that ends there, of ``limit`` words at most: its state and length."""
         state = size = 0
         for word in words:
             while state and word not in self.next[state]:
@@ -88,43 +97,105 @@ class SuffixAutomaton:
             if word in self.next[state]:
                 state = self.next[state][word]
                 size += 1
-            yield size
+                if size > limit:
+                    size = limit
+                    while self.length[self.link[state]] >= limit:
+                        state = self.link[state]
+            yield state, size
 
 
 class Passages:
     """Windows of test items, and where they occur in a document."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
-        texts = [(item, normal_words(text)) for item, text in items]
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
+        texts = [(item, words) for item, text in items if (words := normal_words(text))]
         self.automaton = SuffixAutomaton(words for _, words in texts)
-        self.items: dict[tuple[bytes, ...], set[str]] = {}
+        self.window = window
+        self.least = min((min(window, len(words)) for _, words in texts), default=0)
+        # Items by the state that a window of theirs ends in, and by the window's length.
+        self.ends: dict[int, dict[int, set[str | None]]] = {}
         for item, words in texts:
-            size = min(window, len(words))
-            for at in range(len(words) - size + 1 if size else 0):
-                self.items.setdefault(tuple(words[at:at + size]), set()).add(item)
-        self.sizes = sorted({len(w) for w in self.items})
+            width = min(window, len(words))
+            for state, size in self.automaton.matches(words, width):
+                if size == width:
+                    self.ends.setdefault(state, {}).setdefault(width, set()).add(item)
+        # The nearest state with windows among a state and those of its shorter suffixes; 0 if none.
+        self.nearest = [0] * len(self.automaton.length)
+        for state in sorted(range(1, len(self.nearest)), key=self.automaton.length.__getitem__):
+            self.nearest[state] = state if state in self.ends else self.nearest[self.automaton.link[state]]
         self.known = set(self.automaton.next[0])
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Spans of hit words and the items whose windows occur."""
         spans: list[tuple[int, int]] = []
-        found: set[str] = set()
-        if not self.sizes:
-            return spans, found
+        found: set[str | None] = set()
         # Only stretches of words that items use, long enough for a window, can match.
         known = np.fromiter(map(self.known.__contains__, words), bool, len(words))
         edges = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]]).astype(np.int8)))
         for start, stop in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if stop - start < self.sizes[0]:
+            if stop - start < self.least:
                 continue
-            for end, size in enumerate(self.automaton.matches(words[start:stop]), start + 1):
-                for width in self.sizes:
-                    if width > size:
-                        break
-                    if items := self.items.get(tuple(words[end - width:end])):
-                        found |= items
-                        spans.append((end - width, end))
-        return spans, found
+            for end, (state, size) in enumerate(self.automaton.matches(words[start:stop], self.window), start + 1):
+                while state := self.nearest[state]:
+                    for width, items in self.ends[state].items():
+                        if width <= size:
+                            found |= items
+                            spans.append((end - width, end))
+                    state = self.automaton.link[state]
+        return spans, found - {None}
+
+
+class WindowFilter:
+    """Tells which texts may hold a window of test items: a Bloom filter of the windows' hashes."""
+
+    hashes = Rolling(31)
+
+    def __init__(self, windows: float, window: int):
+        self.window = window
+        self.bits = int(min(max(windows * FILTER_BITS, 1 << 16), MAX_FILTER_BITS) - 1).bit_length()
+        self.table = np.zeros(1 << self.bits >> 3, np.uint8)
+        self.widths: set[int] = set()
+
+    def _windows(self, texts: pa.Array):
+        """Number of words by text, and a function from a width to the hashes of all windows and their texts."""
+        data, ends = buffer_of(texts)
+        words, _, _, rows = word_hashes(np.frombuffer(NORMAL, np.uint8)[data], ends)
+        prefix = self.hashes.prefix(words)
+
+        def of_width(width: int) -> tuple[np.ndarray, np.ndarray]:
+            hashes = self.hashes.windows(prefix, width)
+            owner = np.searchsorted(rows, np.arange(len(hashes)), "right") - 1
+            inside = np.arange(len(hashes)) + width <= rows[owner + 1]
+            return hashes[inside], owner[inside]
+
+        return np.diff(rows), of_width
+
+    def _place(self, hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        """Byte and bit of each hash in the table."""
+        at = mix(hashes ^ np.uint64(probe + 1)) >> np.uint64(64 - self.bits)
+        return at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+
+    def add(self, items: pa.Array) -> None:
+        counts, of_width = self._windows(items)
+        widths = np.minimum(counts, self.window)
+        for width in set(widths.tolist()) - {0}:
+            hashes, owner = of_width(width)
+            for probe in range(PROBES):
+                np.bitwise_or.at(self.table, *self._place(hashes[widths[owner] == width], probe))
+            self.widths.add(width)
+
+    def sift(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of words by text, and whether a window may occur."""
+        counts, of_width = self._windows(texts)
+        maybe = np.zeros(len(counts), bool)
+        for width in self.widths:
+            hashes, owner = of_width(width)
+            for probe in range(PROBES):
+                place, bit = self._place(hashes, probe)
+                there = self.table[place] & bit != 0
+                hashes, owner = hashes[there], owner[there]
+            maybe[owner] = True
+        return counts, maybe
 
 
 def _scan(passages: Callable[[], Passages]):
@@ -147,6 +218,17 @@ def _scan(passages: Callable[[], Passages]):
     return run
 
 
+def _sift(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            counts, maybe = shared.value.sift(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("version"), pa.array(counts, pa.int64()),
+                 pc.if_else(pa.array(maybe), batch.column("text"), None)],
+                ["doc_id", "version", "n_words", "text"])
+    return run
+
+
 def _union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = [[{"start": a, "stop": b} for a, b in covered(s.as_py())] for s in batch.column("spans")]
@@ -162,32 +244,44 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     words of an item, or all words of a shorter one.  Returns ``doc_id``,
     ``version`` (hash of the text), ``n_words``, ``spans`` (disjoint runs of
     hit words) and ``items`` (ids as strings, sorted).  Null and empty texts
-    have no words; items without words or id never occur.  Documents without
-    hits return empty arrays.
+    have no words; items without words never occur, and items without an id hit
+    words but are not listed.  Documents without hits return empty arrays;
+    rows that repeat an id and text each return the same result.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    items = items.where("item_id IS NOT NULL AND text IS NOT NULL")
+    items = items.where("text IS NOT NULL")
     words = items.agg(F.sum(F.length("text") / 2)).first()[0] or 0
     blocks = int(words // block_words) + 1
     schema = ("doc_id bigint, version bigint, n_words bigint, "
               "spans array<struct<start: int, stop: int>>, items array<string>")
-    found = None
-    for block in range(blocks):
+
+    def rows_of(block: int) -> list[tuple[str | None, str]]:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = [(str(r["item_id"]), r["text"]) for r in part.toLocalIterator()]
+        return list(map(tuple, part.select(F.col("item_id").cast("string"), "text").toLocalIterator()))
+
+    def scan(texts: DataFrame, rows: list[tuple[str | None, str]]) -> DataFrame:
         shared = spark.sparkContext.broadcast(rows)
-        hits = texts.mapInArrow(_scan(lambda shared=shared: Passages(shared.value, window)), schema)
-        found = hits if found is None else found.unionByName(hits)
-    if blocks > 1:
-        found = (found.groupBy("doc_id", "version", "n_words")
-                 .agg(F.flatten(F.collect_list("spans")).alias("spans"),
-                      F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-                      (F.count("*") / blocks).cast("int").alias("rows"))
-                 .withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
-                 .mapInArrow(_union, schema))
-    return found
+        return texts.mapInArrow(_scan(lambda: Passages(shared.value, window)), schema)
+
+    if blocks == 1:
+        return scan(texts, rows_of(0))
+    windows = WindowFilter(words, window)
+    for block in range(blocks):
+        windows.add(pa.array([text for _, text in rows_of(block)], pa.string()))
+    sifted = stage(texts.mapInArrow(_sift(spark.sparkContext.broadcast(windows)),
+                                    "doc_id bigint, version bigint, n_words bigint, text string"), "benchmark-sifted")
+    found = sifted.selectExpr("doc_id", "version", "n_words", "1 AS rows", "NULL AS spans", "NULL AS items")
+    for block in range(blocks):
+        hits = scan(sifted.where("text IS NOT NULL").select("doc_id", "version", "text"), rows_of(block))
+        found = found.unionByName(hits.where("size(spans) > 0").withColumn("rows", F.lit(0)))
+    return (found.groupBy("doc_id", "version", "n_words")
+            .agg(F.flatten(F.collect_set("spans")).alias("spans"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+                 F.sum("rows").alias("rows"))
+            .withColumn("rows", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("rows")
+            .mapInArrow(_union, schema))
 
 
 def contamination_report(hits: DataFrame) -> DataFrame:

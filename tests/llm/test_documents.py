@@ -36,13 +36,14 @@ def test_near_duplicates_match_brute_force(corpus):
 def test_contamination_matches_brute_force(spark, corpus):
     texts = [r.text for r in corpus.where("length(text) > 300").orderBy("doc_id").collect()]
     items = [(1, " ".join(texts[0].split()[5:25])), (2, "One, TWO"), (3, ""), (4, None), (None, "ab"),
-             (5, " ".join(texts[1].split()[:13]) + " other words")]
+             (5, " ".join(texts[1].split()[:13]) + " other words"), (6, " ".join(texts[0].split()[7:21])),
+             (7, " ".join(texts[0].split()[9:12])), (None, " ".join(texts[2].split()[:20]))]
     table = spark.createDataFrame(items, "item_id bigint, text string")
     windows = defaultdict(set)
     for item, text in items:
         words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
-        for i in range(max(len(words) - 12, 1) if words and item else 0):
-            windows[tuple(words[i:i + 13])].add(str(item))
+        for i in range(max(len(words) - 12, 1) if words else 0):
+            windows[tuple(words[i:i + 13])] |= {str(item)} if item else set()
     expected = Counter()
     for row in corpus.collect():
         words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (row.text or "").lower())
@@ -71,19 +72,35 @@ def test_benchmark_passages_are_cut_from_long_documents(spark):
     assert rows == {1: (f"{before}. ! {after}", 7), 3: (before, 7), 4: (None, 7)}
 
 
-def test_line_rules_match_brute_force(corpus):
+def test_line_rules_match_brute_force(spark, corpus):
+    # Lines made up for the test: repeated, with symbols, and of repeated words only.
+    lines = ["a # line\n\nb\na # line\n \n b\nb\n<$%> |&*", "one two three four five six " * 3, "x " * 9, "x y " * 5]
+    extra = [(1000 + i, text, "en", "s", None, None) for i, text in enumerate(lines)]
+    docs = corpus.unionByName(spark.createDataFrame(extra, corpus.schema))
     expected = Counter()
-    for row in corpus.collect():
-        words = WORD.findall(row.text or "")
+    for row in docs.collect():
+        text = row.text or ""
+        words = WORD.findall(text)
         grams = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
         counts, hit = Counter(grams), set()
         for i, gram in enumerate(grams):
             hit.update(range(i, i + 5) if counts[gram] > 1 else ())
-        expected[row.doc_id, len(words), sum(map(len, words)), len(hit)] += 1
-    got = clean_lines(corpus).select("doc_id", "n_words", "word_chars", "n_repeat_words").collect()
+        full = [line for line in text.split("\n") if WORD.search(line)]
+        expected[row.doc_id, len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text),
+                 len(full) - len(set(full)), len(hit), len(words) < 10 or 100 * len(hit) > 20 * len(words)] += 1
+    got = clean_lines(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                   "base_failed").collect()
     assert Counter(map(tuple, got)) == expected
 
 
+def test_boilerplate_phrases_may_stand_in_prose(spark):
+    prose = ["Read more widely before you judge the poem, my old teacher used to say.",
+             "She asked him to click here and there until the lamp came on."]
+    notices = ["Read more", "Click here now", "Accept all cookies", "© 2020 Mill. All rights reserved."]
+    docs = spark.createDataFrame([(1, "\n".join(prose + notices))], "doc_id long, text string")
+    assert clean_lines(docs).first().clean_text == "\n".join(prose)
+
+
 def test_line_rules_drop_lines_then_documents(spark):
     prose = ("The river runs past an old mill.\nNobody has lived there since the flood, they say.\n"
              "In spring, children climb over its wall to pick apples.")
