@@ -278,6 +278,10 @@ def snapshots_to_stop_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- ingest: snapshots to the update log ------------------------------------
 
+# Folder of the log that lists the snapshots taken; Spark skips such names when it reads the log.
+INGESTED = "_ingested"
+
+
 def update_log_records(decoded: DataFrame) -> DataFrame:
     """Update-log records: snapshot path, header time and the update's JSON form."""
     u = usable_updates(decoded)
@@ -289,6 +293,24 @@ def update_log_records(decoded: DataFrame) -> DataFrame:
                     ).select("path", "ts", stop_time_update_json().alias("value"))
 
 
+def ingested_paths(spark: SparkSession, log_path: str, quarantine_path: str) -> DataFrame | None:
+    """Paths of the snapshots that earlier ingests took; None before the first.
+
+    Every run lists its snapshots below ``<log_path>/_ingested`` when it is
+    done.  Only runs that stopped before that are looked up in their records.
+    """
+    listed = f"{log_path}/{INGESTED}"
+    done = fs.child_names(spark, listed)
+    folders = [listed] if done else []
+    for table in (log_path, quarantine_path):
+        folders += [f"{table}/{run}" for run in fs.child_names(spark, table)
+                    if run.startswith("run=") and run not in done]
+    if not folders:
+        return None
+    return (spark.read.schema("path string").option("recursiveFileLookup", "true").parquet(*folders)
+            .distinct())
+
+
 def run_ingest_job(spark: SparkSession, source: str, log_path: str, quarantine_path: str) -> None:
     """Snapshots to the update log.
 
@@ -296,20 +318,20 @@ def run_ingest_job(spark: SparkSession, source: str, log_path: str, quarantine_p
     to ``quarantine_path`` and appends one record per stop-time update to
     the update log at ``log_path``: Parquet with the record time ``ts``, the
     update's JSON ``value`` and a ``payload`` that repeats the time.  Snapshots
-    whose path the log or the quarantine already holds are skipped, so a
-    re-run adds only what has landed since, and what it added before stays.
+    whose path an earlier run has taken are skipped, so a re-run adds only what
+    has landed since, and what it added before stays.
     """
     snaps = _snapshots(spark, source)
-    for table in (log_path, quarantine_path):
-        if any(name.startswith("run=") for name in fs.child_names(spark, table)):
-            known = spark.read.schema("path string").parquet(table).distinct()
-            snaps = snaps.join(known, "path", "left_anti")
+    known = ingested_paths(spark, log_path, quarantine_path)
+    if known is not None:
+        snaps = snaps.join(known, "path", "left_anti")
     decoded = staged(snap.decode_entities(snaps), "decoded")
     key = f"run={uuid.uuid4().hex[:16]}"
     sinks.append_table(quarantined_snapshots(decoded), quarantine_path, key)
     records = update_log_records(decoded)
     sinks.append_table(records.select("path", "ts", "value", log_payload().alias("payload")),
                        log_path, key)
+    sinks.append_table(decoded.select("path").distinct(), f"{log_path}/{INGESTED}", key)
 
 
 def read_ingested_log(spark: SparkSession, log_path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Malformed input must be set aside, and repeated or empty runs must not lose or block anything."""
 import datetime as dt
+import shutil
 
 from tardy.functions.geo import plain_decimal
 from tardy.plans import feed
@@ -59,6 +60,23 @@ def test_ingest_keeps_earlier_records(spark, tmp_path):
         (n, '{"delay":60}') for n in "abc"]
 
 
+def test_runs_that_stopped_early_are_not_ingested_twice(spark, tmp_path):
+    log, bad, landing = (f"{tmp_path}/{name}" for name in ("log", "bad", "landing.parquet"))
+    feeds = {"a": feed_bytes(stop="a"), "empty": feed_bytes(trips=0), "no_time": feed_bytes(timestamp=None)}
+    snapshot_table(spark, feeds).write.parquet(landing)
+    feed.run_ingest_job(spark, landing, log, bad)
+    assert {r.path for r in feed.ingested_paths(spark, log, bad).collect()} == set(feeds)
+    # The records of a run that ended before it listed its snapshots.
+    stopped = f"{tmp_path}/stopped"
+    shutil.copytree(log, stopped, ignore=shutil.ignore_patterns("_ingested"))
+    assert {r.path for r in feed.ingested_paths(spark, stopped, bad).collect()} == {"a", "no_time"}
+    for table in (log, stopped):
+        feed.run_ingest_job(spark, landing, table, bad)
+        assert [r.path for r in spark.read.parquet(table).collect()] == ["a"]
+    assert spark.read.parquet(bad).count() == 1
+    assert feed.ingested_paths(spark, f"{tmp_path}/none", f"{tmp_path}/none") is None
+
+
 def test_only_single_json_objects_are_records(spark):
     good = '{"stopId": "A"}'
     values = [good, f" {good}\n", good + good, good + " x}", good + "}", "{'stopId':'A'}", '{"x":NaN}', "", "[]",
