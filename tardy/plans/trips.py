delay_change_log: shuffle the updates of a trip once

Symptom: Finding the changes between snapshots shuffled every stop update twice, first by call and header time, then by call.
Evidence: On 246 snapshots (0.01 GB) the job shuffled 62 MB: 28 and 14 MB for these two steps, 19 MB to deal the small input over the cores. Combining before the first shuffle still left 613,773 of 615,721 rows.
Fix: Updates with a trip id are sorted and shuffled once by call, which serves both steps; sorted rows also compress better. Updates without a trip id can pile up on one call and are still combined before they are shuffled.
Effect: at 1 GB of input CPU 308 -> 303 s, shuffle 0.75 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.27 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 935 -> 755 s, shuffle 3.28 -> 1.17 GB, spill 0.89 -> 0.19 GB, read 1.04 -> 1.41 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 264 -> 265 s, shuffle 0.75 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.27 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -22,28 +22,40 @@ STATE = ["arrival_delay", "departure_delay", "schedule_relationship"]
 
 # --- changes between snapshots ------------------------------------------------
 
+def _changes(updates: DataFrame) -> DataFrame:
+    states = updates.groupBy(*CALL, "ts").agg(
+        F.max_by(F.struct(*STATE), F.struct("path", "entity_index", "update_index")).alias("state"))
+    before = F.lag("state").over(Window.partitionBy(*CALL).orderBy("ts"))
+    return (states.withColumn("before", before)
+            .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("state")))
+            .select(*CALL, "ts", *[f"state.{c}" for c in STATE]))
+
+
 def delay_changes(decoded: DataFrame) -> DataFrame:
     """One row whenever the reported state of a trip's call at a stop changes.
 
     A call is a trip at a stop (NULL equal to NULL); its state is both delays
     and the schedule relationship.  The first report of a call is a change.
     Of several reports with one header time, the last one of the greatest
-    path counts.  These are combined first, so even a call that many updates
-    share has one row per header time when the calls are put in order.
+    path counts.
+
+    A snapshot lists each trip with an id once, so there is little to combine
+    before the shuffle: one shuffle by call serves both steps.  Sorted before
+    it, the reports of a call lie together and compress well.  Updates without
+    a trip id can pile up on one call.  These are combined first, so the call
+    has one row per header time when the calls are put in order.  Both kinds
+    of update read ``decoded``, so stage it first.
     """
     updates = usable_updates(decoded).select(
         "path", "entity_index", "update_index", "trip_id", "start_date", "start_time",
         F.col("u.stop_sequence").alias("stop_sequence"), F.col("u.stop_id").alias("stop_id"),
         F.col("feed_ts").alias("ts"),
-        F.struct(F.col("u.arrival.delay").alias("arrival_delay"),
-                 F.col("u.departure.delay").alias("departure_delay"),
-                 F.col("u.schedule_relationship").alias("schedule_relationship")).alias("state"))
-    states = updates.groupBy(*CALL, "ts").agg(
-        F.max_by("state", F.struct("path", "entity_index", "update_index")).alias("state"))
-    before = F.lag("state").over(Window.partitionBy(*CALL).orderBy("ts"))
-    return (states.withColumn("before", before)
-            .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("state")))
-            .select(*CALL, "ts", *[f"state.{c}" for c in STATE]))
+        F.col("u.arrival.delay").alias("arrival_delay"),
+        F.col("u.departure.delay").alias("departure_delay"),
+        F.col("u.schedule_relationship").alias("schedule_relationship"))
+    with_id = updates.where("trip_id <> ''").sortWithinPartitions(*CALL, "ts").repartition(*CALL)
+    without_id = updates.where("trip_id IS NULL OR trip_id = ''")
+    return _changes(with_id).unionByName(_changes(without_id))
 
 
 def run_change_log_job(snapshots: DataFrame, out_dir: str) -> dict[str, str]:

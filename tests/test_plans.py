@@ -4,10 +4,11 @@ import json
 import random
 
 from tardy.operators.latest import latest_per_stop
-from tardy.plans import update_log
+from tardy.plans import trips, update_log
 from tardy.schemas import UPDATE_LOG_SCHEMA
 from tardy.sources import frames as fr
 from tardy.sources import registry as reg
+from tardy.sources import snapshots as snap
 from tardy.sources import update_log as ul
 
 
@@ -37,6 +38,15 @@ def test_serving_parses_each_payload_once(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_change_log_shuffles_trips_once(spark, tmp_path):
+    spark.createDataFrame([], snap.DECODED_DDL + ", feed_ts TIMESTAMP").write.parquet(str(tmp_path / "decoded"))
+    plan = physical(trips.delay_changes(spark.read.parquet(str(tmp_path / "decoded"))))
+    with_id, _, without_id = plan.partition("\n   +- ")  # the two sides of the union
+    assert with_id.count("Exchange hashpartitioning") == 1, plan
+    # updates that may share a call are combined before any shuffle
+    assert without_id.rindex("Exchange hashpartitioning") < without_id.index("partial_max_by"), plan
+
+
 def python_delay(event):
     """Independent statement of the delay rule for one parsed arrival member."""
     if not isinstance(event, dict):

@@ -62,6 +62,18 @@ def test_changes_between_snapshots(spark):
                    ("t", 1, at(45), 60, None), ("t", 1, at(60), None, None), (None, 1, at(0), None, None)}
 
 
+def test_changes_of_calls_that_updates_share(spark):
+    shared = [update(trip(), call(1, event(5))), update(trip(), call(1, event(6)), call(1, event(7)))]
+    empty_id = [update(trip(""), call(1, event(5))), update(trip(""), call(1, event(8)))]
+    named = [update(trip("t"), call(1, event(1))), update(trip("t"), call(1, event(2)))]
+    feed = decoded(spark, [("a", 0, shared + empty_id + named), ("b", 0, named[:1]),
+                           ("c", 15, shared[::-1] + empty_id + named[:1]), ("c", 15, shared[::-1] + empty_id + named[:1]),
+                           ("d", 30, named), ("e", 45, [update(trip("t")), update(trip())]), ("f", 60, [])])
+    got = sorted((str(r.trip_id), r.ts, r.arrival_delay) for r in trips.delay_changes(feed).collect())
+    assert got == sorted([("None", at(0), 7), ("None", at(15), 5), ("", at(0), 8), ("t", at(0), 1), ("t", at(30), 2)])
+    assert trips.delay_changes(feed.where("path = 'f'")).collect() == []
+
+
 def test_prediction_errors(spark):
     feed = decoded(spark, [
         ("a", 0, [update(trip("t"), call(1, event(time=T0 + 100)), call(2, event(time=T0 + 900)))]),
